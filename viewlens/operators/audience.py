@@ -116,19 +116,15 @@ def viewer_profile(rows: DataFrame, packages: DataFrame) -> DataFrame:
 
     def favourite(col: str, alias: str) -> DataFrame:
         counts = rows.where(F.col(col).isNotNull()).groupBy("userID", col).agg(view_count().alias("n"))
-        return counts.groupBy("userID").agg(
+        return counts.groupBy(F.col("userID").alias(f"_{alias}_user")).agg(
             F.min_by(F.col(col), F.struct((-F.col("n")).alias("n"), F.col(col))).alias(alias)
         )
 
-    genre = favourite("category", "top_genre")
-    device = favourite("device", "top_device")
-    out = (
-        main.join(genre, main["userID"].eqNullSafe(genre["userID"]), "left")
-        .drop(genre["userID"])
-        .join(device, main["userID"].eqNullSafe(device["userID"]), "left")
-        .drop(device["userID"])
-        .join(packages.select("userID", "basicPackage"), "userID", "left")
-    )
+    out = main
+    for fav in (favourite("category", "top_genre"), favourite("device", "top_device")):
+        key = fav.columns[0]
+        out = out.join(fav, out["userID"].eqNullSafe(fav[key]), "left").drop(key)
+    out = out.join(packages.select("userID", "basicPackage"), "userID", "left")
     return out.select(
         "userID",
         "first_view",

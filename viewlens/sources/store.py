@@ -108,6 +108,13 @@ def upsert(spark: SparkSession, new_rows: DataFrame, table: str, keys) -> DataFr
     return spark.read.parquet(target)
 
 
+def replace(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:
+    """Write ``rows`` as the table's new version, replacing all previous content atomically."""
+    target = version_path(table, _next_version(spark, table))
+    rows.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
 def insert_new(spark: SparkSession, new_rows: DataFrame, table: str, keys) -> DataFrame:
     """Append only the rows whose key is not in the table yet; returns the table."""
     keys = [keys] if isinstance(keys, str) else list(keys)
