@@ -90,6 +90,13 @@ def _align(df: DataFrame, like: DataFrame) -> DataFrame:
     return df.select(*[df[c].cast(like.schema[c].dataType) for c in like.columns])
 
 
+def _anti(left: DataFrame, right: DataFrame, keys) -> DataFrame:
+    """Rows of ``left`` whose key is absent from ``right``; NULL key parts match each other."""
+    r = right.select(*[right[k].alias(f"_k{i}") for i, k in enumerate(keys)]).distinct()
+    cond = [left[k].eqNullSafe(r[f"_k{i}"]) for i, k in enumerate(keys)]
+    return left.join(r, cond, "left_anti")
+
+
 def upsert(spark: SparkSession, new_rows: DataFrame, table: str, keys) -> DataFrame:
     """Replace whole rows that share a key with ``new_rows`` and keep all others.
 
@@ -101,7 +108,7 @@ def upsert(spark: SparkSession, new_rows: DataFrame, table: str, keys) -> DataFr
     if old is None:
         merged = new_rows
     else:
-        kept = old.join(new_rows.select(*keys).distinct(), keys, "left_anti")
+        kept = _anti(old, new_rows, keys)
         merged = kept.unionByName(_align(new_rows, old))
     target = version_path(table, _next_version(spark, table))
     merged.write.mode("errorifexists").parquet(target)
@@ -125,6 +132,6 @@ def insert_new(spark: SparkSession, new_rows: DataFrame, table: str, keys) -> Da
         return spark.read.parquet(target)
     target = version_path(table, v)
     old = spark.read.parquet(target)
-    fresh = new_rows.join(old.select(*keys), keys, "left_anti")
+    fresh = _anti(new_rows, old, keys)
     _align(fresh, old).write.mode("append").parquet(target)
     return spark.read.parquet(target)
