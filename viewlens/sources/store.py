@@ -40,6 +40,7 @@ def store_root(spark: SparkSession, root: str) -> str:
 
 
 def _fs(spark: SparkSession, path: str):
+    """Hadoop file system and path object for ``path`` (any scheme the cluster supports)."""
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
