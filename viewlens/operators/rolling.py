@@ -4,9 +4,9 @@ Daily distinct counts do not add up to weekly ones, and Spark has no distinct
 count over a sliding window. Views are first reduced to one row per
 (user, day) -- a map-side pre-aggregated shuffle that a hot user cannot skew --
 and each such row is then fanned out to the at most seven week ends whose week
-holds it. Grouping by (week end, user) dedups, and the same rows shifted by
-seven days give the previous week, so churn is a flag comparison per user, not
-a join.
+holds it, and to the seven after those, whose previous week holds it. Grouping
+by (week end, user) dedups and yields both flags, so churn is a flag
+comparison per user, not a join.
 
 Sign-ups are counted per day and turned into trailing-week and running totals
 with windows over the calendar, which is already aggregated to one row per day.
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlens.functions.periods import as_date, at_midnight, in_open_range, to_pydate
-from viewlens.operators.audience import churn
+from viewlens.functions.columns import safe_ratio
 from viewlens.operators.periods import ONE_DAY, calendar
 
 
@@ -38,9 +38,23 @@ def user_days(views: DataFrame, first_day, last_day, lookback_days: int = 13) ->
 
 
 def week_memberships(days: DataFrame) -> DataFrame:
-    """(day, userID) rows for every week end ``day`` whose week holds one of the user's views."""
+    """(day, userID, current, previous) flags for every week end ``day`` touched by a user-day.
+
+    A user-day ``d`` is in the weeks ending ``d .. d+reach`` (``reach`` is 6, or
+    5 when its only views start at exactly 00:00) and therefore in the
+    *previous* week of the week ends ``d+7 .. d+7+reach``. One explode of
+    offsets 0..reach+7 emits both, so the user-days are read once.
+    """
     reach = F.when(F.col("inner") == 1, F.lit(6)).otherwise(F.lit(5))
-    return days.select(F.explode(F.sequence("d", F.date_add("d", reach))).alias("day"), "userID")
+    exploded = days.select(
+        "userID", "d", reach.alias("reach"), F.explode(F.sequence(F.lit(0), reach + 7)).alias("offset")
+    )
+    return exploded.select(
+        F.date_add("d", F.col("offset")).alias("day"),
+        "userID",
+        (F.col("offset") <= F.col("reach")).cast("int").alias("current"),
+        (F.col("offset") >= 7).cast("int").alias("previous"),
+    ).where((F.col("current") == 1) | (F.col("previous") == 1))
 
 
 def rolling_week_audience(views: DataFrame, first_day, last_day) -> DataFrame:
@@ -49,18 +63,18 @@ def rolling_week_audience(views: DataFrame, first_day, last_day) -> DataFrame:
     Columns: day, weekly_active_users, previous_viewers, lapsed, hibernation.
     """
     first, last = to_pydate(first_day), to_pydate(last_day)
-    weeks = week_memberships(user_days(views, first, last)).where(
-        F.col("day").between(as_date(first - 7 * ONE_DAY), as_date(last))
+    flags = (
+        week_memberships(user_days(views, first, last))
+        .where(F.col("day").between(as_date(first), as_date(last)))
+        .groupBy("day", "userID")
+        .agg(F.max("current").alias("in_c"), F.max("previous").alias("in_p"))
     )
-    previous = weeks.select(F.date_add("day", 7).alias("day"), "userID")
-    out = churn(previous, weeks, by=["day"]).where(F.col("day").between(as_date(first), as_date(last)))
-    return out.select(
-        "day",
-        F.col("current_viewers").alias("weekly_active_users"),
-        "previous_viewers",
-        "lapsed",
-        "hibernation",
+    out = flags.groupBy("day").agg(
+        F.sum("in_c").cast("bigint").alias("weekly_active_users"),
+        F.sum("in_p").cast("bigint").alias("previous_viewers"),
+        F.count_if((F.col("in_p") == 1) & (F.col("in_c") == 0)).cast("bigint").alias("lapsed"),
     )
+    return out.withColumn("hibernation", safe_ratio("lapsed", "previous_viewers"))
 
 
 def signup_totals(users: DataFrame, first_day, last_day) -> DataFrame:

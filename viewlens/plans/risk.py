@@ -10,6 +10,7 @@ all user-weeks -- and scores the viewers of the last week.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -90,7 +91,7 @@ def user_weeks(
 
 def fit_model(train: DataFrame, reg_param: float = 0.01):
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=50)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=30)
     return Pipeline(stages=[assembler, lr]).fit(train)
 
 
@@ -121,6 +122,9 @@ def hibernation_risk_scores(
         first_week_end,
         last_week_end,
     )
+    # The feature rows feed every training iteration and the scoring pass; keep
+    # them in executor storage (recomputed from lineage if an executor is lost).
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     last = as_date(last_week_end)
     model = fit_model(rows.where(F.col("week_end") < last))
     scored = score(model, rows.where(F.col("week_end") == last))
