@@ -1,8 +1,11 @@
 """Approximate aggregates for large logs: distinct viewers, viewing-time quantiles, heavy titles.
 
-* Distinct viewers per (day, title) use HyperLogLog++ sketches
-  (``approx_count_distinct``): each group ships a fixed-size sketch through the
-  shuffle instead of every (day, title, user) key.
+* Distinct viewers per (day, title) are counted exactly, as a two-level
+  aggregation that deduplicates (day, title, user) map-side. A HyperLogLog++
+  sketch does not meet a per-group relative bound on small groups (one register
+  collision in a group of nine viewers is an 11% error), and with many small
+  groups its fixed-size registers would ship more bytes than the deduplicated
+  keys do. ``approx_distinct_viewers`` keeps the sketch for few, large groups.
 * Quantiles of per-viewer minutes use ``percentile_approx``; each returned
   value is an actual viewer's value whose rank is within 1/accuracy of the
   requested rank.
@@ -28,19 +31,29 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10000
 
 
-def approx_daily_active_users(spark: SparkSession, root: str, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per day and title over the whole log: exact views and estimated distinct viewers."""
+def approx_distinct_viewers(rows: DataFrame, by, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Estimated distinct viewers (NULL one viewer) per group, from HyperLogLog++ sketches.
+
+    Suited to few groups with many viewers each, such as viewers per day.
+    """
+    return rows.groupBy(*by).agg(
+        (F.approx_count_distinct("userID", rsd) + F.max(F.col("userID").isNull().cast("int")))
+        .cast("double")
+        .alias("viewers_estimate")
+    )
+
+
+def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and title over the whole log: views and distinct viewers (relative error 0)."""
     rows = (
         tables.interactions(spark, root)
         .select(day_key().alias("day"), "title", "userID")
         .where(F.col("day").isNotNull() & F.col("title").isNotNull())
     )
-    return rows.groupBy("day", "title").agg(
-        F.count(F.lit(1)).alias("views"),
-        (
-            F.approx_count_distinct("userID", rsd)
-            + F.max(F.col("userID").isNull().cast("int"))
-        ).cast("double").alias("viewers_estimate"),
+    per_user = rows.groupBy("day", "title", "userID").agg(F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy("day", "title").agg(
+        F.sum("n").cast("bigint").alias("views"),
+        F.count(F.lit(1)).cast("double").alias("viewers_estimate"),
     )
 
 

@@ -52,22 +52,27 @@ def user_weeks(
         safe_ratio(F.count_if(is_complete()), F.count("runtime")).alias("completion"),
         safe_ratio(F.count_if(F.lower(F.trim("actionType")) == "live"), F.count(F.lit(1))).alias("live_share"),
     )
-    # Presence flags from the same weekly rows shifted by a week, combined per user in one grouping.
-    presence = (
-        weekly.select("week_end", "userID", F.lit(1).alias("here"), F.lit(0).alias("before"), F.lit(0).alias("after"))
-        .unionByName(weekly.select(F.date_add("week_end", 7).alias("week_end"), "userID",
-                                   F.lit(0).alias("here"), F.lit(1).alias("before"), F.lit(0).alias("after")))
-        .unionByName(weekly.select(F.date_sub("week_end", 7).alias("week_end"), "userID",
-                                   F.lit(0).alias("here"), F.lit(0).alias("before"), F.lit(1).alias("after")))
+    # Presence in the week before and after comes from the same weekly rows shifted by a
+    # week; one grouping per (week, user) merges them, so the NULL user needs no join key.
+    feats = ["views", "minutes", "active_days", "completion", "live_share"]
+    nulls = [F.lit(None).cast(weekly.schema[c].dataType).alias(c) for c in feats]
+    here = weekly.select("week_end", "userID", *feats, F.lit(1).alias("here"),
+                         F.lit(0).alias("before"), F.lit(0).alias("after"))
+    later = weekly.select(F.date_add("week_end", 7).alias("week_end"), "userID", *nulls,
+                          F.lit(0).alias("here"), F.lit(1).alias("before"), F.lit(0).alias("after"))
+    earlier = weekly.select(F.date_sub("week_end", 7).alias("week_end"), "userID", *nulls,
+                            F.lit(0).alias("here"), F.lit(0).alias("before"), F.lit(1).alias("after"))
+    combined = (
+        here.unionByName(later)
+        .unionByName(earlier)
         .groupBy("week_end", "userID")
-        .agg(F.max("here").alias("here"), F.max("before").alias("before"), F.max("after").alias("after"))
+        .agg(*[F.max(c).alias(c) for c in feats + ["here", "before", "after"]])
         .where(F.col("here") == 1)
     )
     signup = users.groupBy("userID").agg(F.min("firstActivity").alias("first_activity"))
     tiers = classify_packages(subscriptions).select("userID", "basicPackage")
     joined = (
-        weekly.join(presence, ["week_end", "userID"])
-        .join(signup, "userID", "left")
+        combined.join(signup, "userID", "left")
         .join(tiers, "userID", "left")
         .where(F.col("week_end").between(as_date(first), as_date(last)))
     )
