@@ -61,9 +61,12 @@ def in_open_range(ts, start, end) -> Column:
     return cond
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
 def at_midnight(ts="firstEvent") -> Column:
-    t = _col(ts)
-    return F.date_trunc("day", t) == t
+    """True when ``ts`` is exactly 00:00:00.000000 (integer arithmetic in a UTC session)."""
+    return F.pmod(F.unix_micros(_col(ts)), F.lit(MICROS_PER_DAY)) == 0
 
 
 def day_key(ts="firstEvent") -> Column:

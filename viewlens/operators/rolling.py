@@ -18,62 +18,100 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlens.functions.periods import as_date, at_midnight, in_open_range, to_pydate
-from viewlens.functions.columns import safe_ratio
+from viewlens.functions.columns import is_complete, safe_ratio
 from viewlens.operators.periods import ONE_DAY, calendar
 
 
-def user_days(views: DataFrame, first_day, last_day, lookback_days: int = 13) -> DataFrame:
+def user_days(views: DataFrame, first_day, last_day, lookback_days: int = 13, with_totals: bool = False):
     """One row per (day, userID) from ``lookback_days`` before ``first_day`` to ``last_day``.
 
     ``inner`` is 1 when the user has a view on that day other than at exactly
-    00:00, which decides whether the day reaches six or seven week ends.
+    00:00, which decides whether the day reaches six or seven week ends. With
+    ``with_totals`` the row also carries the user's partial daily totals over
+    those inner views (views, seconds, known durations, complete views, views
+    with runtime), from which per-day totals and distinct viewers follow
+    without another scan or a distinct aggregation.
     """
     lo = to_pydate(first_day) - lookback_days * ONE_DAY
     hi = to_pydate(last_day) + ONE_DAY
+    inner = ~at_midnight("firstEvent")
+    aggs = [F.max(inner.cast("int")).alias("inner")]
+    if with_totals:
+        aggs += [
+            F.count_if(inner).alias("views"),
+            F.sum(F.when(inner, F.col("duration"))).alias("seconds"),
+            F.count_if(inner & is_complete()).alias("complete_views"),
+            F.count_if(inner & F.col("runtime").isNotNull()).alias("views_with_runtime"),
+        ]
     return (
         views.where(in_open_range("firstEvent", lo, hi))
         .groupBy(F.to_date("firstEvent").alias("d"), "userID")
-        .agg(F.max((~at_midnight("firstEvent")).cast("int")).alias("inner"))
+        .agg(*aggs)
     )
 
 
+TOTALS = ("views", "seconds", "complete_views", "views_with_runtime")
+
+
 def week_memberships(days: DataFrame) -> DataFrame:
-    """(day, userID, current, previous) flags for every week end ``day`` touched by a user-day.
+    """(day, userID, current, previous, today) rows for every week end ``day`` touched by a user-day.
 
     A user-day ``d`` is in the weeks ending ``d .. d+reach`` (``reach`` is 6, or
     5 when its only views start at exactly 00:00) and therefore in the
     *previous* week of the week ends ``d+7 .. d+7+reach``. One explode of
-    offsets 0..reach+7 emits both, so the user-days are read once.
+    offsets 0..reach+7 emits both, so the user-days are read once; ``today``
+    marks offset 0, the user-day's own day.
     """
     reach = F.when(F.col("inner") == 1, F.lit(6)).otherwise(F.lit(5))
+    carried = [c for c in TOTALS if c in days.columns]
     exploded = days.select(
-        "userID", "d", reach.alias("reach"), F.explode(F.sequence(F.lit(0), reach + 7)).alias("offset")
+        "userID", "d", *carried, reach.alias("reach"), F.explode(F.sequence(F.lit(0), reach + 7)).alias("offset")
     )
     return exploded.select(
         F.date_add("d", F.col("offset")).alias("day"),
         "userID",
         (F.col("offset") <= F.col("reach")).cast("int").alias("current"),
         (F.col("offset") >= 7).cast("int").alias("previous"),
+        (F.col("offset") == 0).alias("today"),
+        *carried,
     ).where((F.col("current") == 1) | (F.col("previous") == 1))
 
 
-def rolling_week_audience(views: DataFrame, first_day, last_day) -> DataFrame:
+def rolling_week_audience(views: DataFrame, first_day, last_day, with_totals: bool = False) -> DataFrame:
     """Per day: viewers of the trailing week, of the week before, lapsed viewers and churn.
 
     Columns: day, weekly_active_users, previous_viewers, lapsed, hibernation.
+    With ``with_totals`` the same pipeline also yields the day's own totals --
+    started_views, daily_active_users, seconds, complete_views,
+    views_with_runtime -- carried on each user-day's offset-0 row, so the whole
+    daily audience comes from one scan and one chain of pre-aggregated shuffles.
     """
     first, last = to_pydate(first_day), to_pydate(last_day)
+    days = user_days(views, first, last, with_totals=with_totals)
+    today = F.col("today")
+    aggs = [F.max("current").alias("in_c"), F.max("previous").alias("in_p")]
+    if with_totals:
+        aggs += [F.sum(F.when(today, F.col(c))).alias(c) for c in TOTALS]
     flags = (
-        week_memberships(user_days(views, first, last))
+        week_memberships(days)
         .where(F.col("day").between(as_date(first), as_date(last)))
         .groupBy("day", "userID")
-        .agg(F.max("current").alias("in_c"), F.max("previous").alias("in_p"))
+        .agg(*aggs)
     )
-    out = flags.groupBy("day").agg(
+    per_day = [
         F.sum("in_c").cast("bigint").alias("weekly_active_users"),
         F.sum("in_p").cast("bigint").alias("previous_viewers"),
         F.count_if((F.col("in_p") == 1) & (F.col("in_c") == 0)).cast("bigint").alias("lapsed"),
-    )
+    ]
+    if with_totals:
+        per_day += [
+            F.coalesce(F.sum("views"), F.lit(0)).cast("bigint").alias("started_views"),
+            F.count_if(F.col("views") > 0).cast("bigint").alias("daily_active_users"),
+            F.coalesce(F.sum("seconds"), F.lit(0)).cast("bigint").alias("seconds"),
+            F.coalesce(F.sum("complete_views"), F.lit(0)).cast("bigint").alias("complete_views"),
+            F.coalesce(F.sum("views_with_runtime"), F.lit(0)).cast("bigint").alias("views_with_runtime"),
+        ]
+    out = flags.groupBy("day").agg(*per_day)
     return out.withColumn("hibernation", safe_ratio("lapsed", "previous_viewers"))
 
 

@@ -40,23 +40,35 @@ def _table(spark, root, store_dir, name):
     return f"{store_dir or store.store_root(spark, root)}/{name}"
 
 
+def hourly_counts(rows: DataFrame, by) -> DataFrame:
+    """Per group of ``by``: 24 view counts by start hour, as an array (hour 0 first).
+
+    Counted as (by, hour) rows first -- a narrow aggregation that reads only the
+    timestamp and the keys -- then folded into one array per group.
+    """
+    per_hour = rows.groupBy(*by, F.hour("firstEvent").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    return per_hour.groupBy(*by).agg(
+        F.array(*[F.coalesce(F.sum(F.when(F.col("hour") == h, F.col("n"))), F.lit(0)).cast("bigint")
+                  for h in range(24)]).alias("views_by_hour")
+    )
+
+
 def service_kpis(views: DataFrame, users: DataFrame, first_day, last_day) -> DataFrame:
-    """Per calendar day, empty days included: the service's daily KPI row."""
+    """Per calendar day, empty days included: the service's daily KPI row.
+
+    One (day, user) summary, fanned out to the week ends it belongs to, gives
+    the trailing-week audiences and the day's own totals in one pipeline (each
+    user-day with views is one viewer, so no distinct aggregation is needed);
+    the hourly profile is a separate narrow count.
+    """
     spark = views.sparkSession
-    daily = days_rows(views, first_day, last_day).groupBy("day").agg(
-        view_count().alias("started_views"),
-        distinct_viewers().alias("daily_active_users"),
-        seconds_watched().alias("seconds"),
-        completed_views().alias("complete_views"),
-        views_with_runtime().alias("views_with_runtime"),
-        hour_histogram().alias("views_by_hour"),
-    )
-    rolling = rolling_week_audience(views, first_day, last_day)
+    rolling = rolling_week_audience(views, first_day, last_day, with_totals=True)
+    hours = hourly_counts(days_rows(views, first_day, last_day), ["day"])
     signups = signup_totals(users, first_day, last_day)
     joined = (
         calendar(spark, first_day, last_day)
-        .join(daily, "day", "left")
         .join(rolling, "day", "left")
+        .join(hours, "day", "left")
         .join(signups, "day", "left")
     )
     z = entities.zero()
@@ -94,20 +106,26 @@ def daily_service_kpis(
 
 
 def tag_kpis(views: DataFrame, tag: str, first_day, last_day) -> DataFrame:
-    """Per day and non-NULL value of ``tag`` seen that day: views, completion, viewers, seconds, hours."""
-    agg = (
-        days_rows(views, first_day, last_day)
-        .where(F.col(tag).isNotNull())
-        .groupBy("day", F.col(tag).alias("tag_value"))
-        .agg(
-            view_count().alias("started_views"),
-            completed_views().alias("complete_views"),
-            views_with_runtime().alias("views_with_runtime"),
-            distinct_known_viewers().alias("active_users"),
-            seconds_watched().alias("playtime_seconds"),
-            hour_histogram().alias("views_by_hour"),
-        )
+    """Per day and non-NULL value of ``tag`` seen that day: views, completion, viewers, seconds, hours.
+
+    Totals come from a (day, tag, user) summary -- each non-NULL user row is one
+    viewer -- and the hourly profile from a separate narrow (day, tag, hour) count.
+    """
+    rows = days_rows(views, first_day, last_day).where(F.col(tag).isNotNull()).withColumnRenamed(tag, "tag_value")
+    per_user = rows.groupBy("day", "tag_value", "userID").agg(
+        view_count().alias("views"),
+        F.sum("duration").alias("seconds"),
+        completed_views().alias("complete_views"),
+        views_with_runtime().alias("views_with_runtime"),
+    )
+    totals = per_user.groupBy("day", "tag_value").agg(
+        F.sum("views").cast("bigint").alias("started_views"),
+        F.sum("complete_views").cast("bigint").alias("complete_views"),
+        F.sum("views_with_runtime").cast("bigint").alias("views_with_runtime"),
+        F.count("userID").cast("bigint").alias("active_users"),
+        F.coalesce(F.sum("seconds"), F.lit(0)).cast("bigint").alias("playtime_seconds"),
     )
+    agg = totals.join(hourly_counts(rows, ["day", "tag_value"]), ["day", "tag_value"])
     slug = tag_slug("tag_value")
     return agg.select(
         "day",
