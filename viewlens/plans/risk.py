@@ -127,11 +127,12 @@ def hibernation_risk_scores(
         first_week_end,
         last_week_end,
     )
-    # The feature rows feed every training iteration and the scoring pass; keep
-    # them in executor storage (recomputed from lineage if an executor is lost).
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     last = as_date(last_week_end)
-    model = fit_model(rows.where(F.col("week_end") < last))
+    # The training rows feed every optimizer iteration; keep them in executor
+    # storage while fitting (recomputed from lineage if an executor is lost).
+    train = rows.where(F.col("week_end") < last).persist(StorageLevel.MEMORY_AND_DISK)
+    model = fit_model(train)
+    train.unpersist()
     scored = score(model, rows.where(F.col("week_end") == last))
     return scored.select(
         "userID", "week_end", "views", "minutes", "active_days", "watched_week_before", "risk"
