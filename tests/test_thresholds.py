@@ -36,3 +36,15 @@ def test_other_tag_columns_match_sql(spark, data_dir, tag):
         (weekly.top_tag_by_user_viewtime, weekly.TOP_TAG_BY_USER_VIEWTIME_SQL),
     ):
         assert assert_matches_sql(job(spark, root, tag=tag), root, sql.replace("category", tag)) > 0
+
+
+def test_completion_boards_with_lower_threshold(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    total = 0
+    for job, sql in (
+        (discovery.top_content_completion, discovery.TOP_CONTENT_COMPLETION_SQL),
+        (discovery.top_genre_completion, discovery.TOP_GENRE_COMPLETION_SQL),
+        (discovery.top_channel_completion, discovery.TOP_CHANNEL_COMPLETION_SQL),
+    ):
+        total += assert_matches_sql(job(spark, root, min_complete=5), root, sql.replace("> 100", "> 5"))
+    assert total > 0

@@ -7,11 +7,13 @@ functions, so it stays inside whole-stage code generation.
 from viewlens.functions.columns import (
     completed_views_bucket,
     floor_minutes,
+    hours_label,
     is_complete,
     package_label,
     report_id,
     safe_ratio,
     seconds_watched,
+    section_id,
     tag_slug,
     viewtime_bucket,
 )
@@ -34,6 +36,7 @@ __all__ = [
     "completed_views_bucket",
     "day_key",
     "floor_minutes",
+    "hours_label",
     "hour_of_day",
     "in_open_range",
     "is_complete",
@@ -42,6 +45,7 @@ __all__ = [
     "report_id",
     "safe_ratio",
     "seconds_watched",
+    "section_id",
     "tag_slug",
     "viewtime_bucket",
     "week_end_key",

@@ -38,6 +38,11 @@ def floor_minutes(seconds) -> Column:
     return F.floor(_col(seconds) / 60).cast("bigint")
 
 
+def hours_label(seconds) -> Column:
+    """Seconds as a whole-hours label, e.g. 7300 -> '2 hours' (floored)."""
+    return F.format_string("%d hours", F.floor(_col(seconds) / 3600).cast("bigint"))
+
+
 # Completed-view buckets: label and ordinal for n complete views of one user.
 # Under 5 is '5' (ordinal -1); 5-9 '10' (0); 10-19 '20' (1); ... 50-59 '60' (5);
 # 60 and more 'more than 60' (6).
@@ -118,3 +123,11 @@ def tag_slug(tag) -> Column:
 def report_id(day, suffix, sep: str = "-") -> Column:
     """Report row id: the day as yyyy-MM-dd, a separator, then ``suffix``."""
     return F.concat(F.date_format(_col(day), "yyyy-MM-dd"), F.lit(sep), _col(suffix))
+
+
+def section_id(*parts) -> Column:
+    """Id of a report section: parts joined by '-', with '/' in them turned into '-'.
+
+    ``section_id(lit('drama/comedy'), lit('hour-of-day'))`` gives 'drama-comedy-hour-of-day'.
+    """
+    return F.translate(F.concat_ws("-", *[_col(p) for p in parts]), "/", "-")

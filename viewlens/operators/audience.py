@@ -88,6 +88,22 @@ def pool_overlap(pool: DataFrame, anchor_users: DataFrame, prefix: str) -> DataF
     return agg.withColumn(f"{prefix}_ratio", safe_ratio(f"{prefix}_overlap", f"{prefix}_pool"))
 
 
+def audience_overlap(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Users in both audiences (the NULL user matches itself), one row each."""
+    both = (
+        a.select("userID", F.lit(1).alias("in_a"), F.lit(0).alias("in_b"))
+        .unionByName(b.select("userID", F.lit(0).alias("in_a"), F.lit(1).alias("in_b")))
+        .groupBy("userID")
+        .agg(F.max("in_a").alias("in_a"), F.max("in_b").alias("in_b"))
+    )
+    return both.where((F.col("in_a") == 1) & (F.col("in_b") == 1)).select("userID")
+
+
+def slice_by_tag(rows: DataFrame, tag: str, values) -> DataFrame:
+    """Views whose ``tag`` is one of ``values`` (exact text)."""
+    return rows.where(F.col(tag).isin(*list(values)))
+
+
 def active_users(rows: DataFrame) -> DataFrame:
     """Distinct users with their number of views (NULL user one row)."""
     return rows.groupBy("userID").agg(view_count().alias("views"))

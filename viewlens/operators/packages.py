@@ -46,6 +46,27 @@ def classify_packages(subscriptions: DataFrame) -> DataFrame:
     return flags.select("userID", tier.alias("basicPackage"), label.alias("additionalPackage"))
 
 
+def user_package_lists(subscriptions: DataFrame) -> DataFrame:
+    """One row per userID with the sorted, distinct list of its package codes."""
+    return subscriptions.groupBy("userID").agg(F.sort_array(F.collect_set("package")).alias("packages"))
+
+
+def with_user_packages(df: DataFrame, packages: DataFrame) -> DataFrame:
+    """Attach each row's tier and premium label by ``userID``; unknown users get T1 and 'None'.
+
+    ``packages`` holds one row per user, so the join neither drops nor repeats
+    rows of ``df``. It grows with the user base and is shuffle-joined.
+    """
+    joined = df.join(
+        packages.select("userID", F.col("basicPackage").alias("_tier"), F.col("additionalPackage").alias("_label")),
+        "userID",
+        "left",
+    )
+    return joined.withColumn("basicPackage", F.coalesce("_tier", F.lit("T1"))).withColumn(
+        "additionalPackage", F.coalesce("_label", F.lit("None"))
+    ).drop("_tier", "_label")
+
+
 def users_by_basic_package(users: DataFrame) -> DataFrame:
     return users.groupBy("basicPackage").agg(view_count().alias("users"))
 
@@ -74,10 +95,7 @@ def _spine(rows: DataFrame, name: str, values) -> DataFrame:
 def viewtime_by_package(rows: DataFrame, packages: DataFrame, column: str, values) -> DataFrame:
     """Mean minutes per viewer for each package value; viewers with only NULL durations are left out."""
     per_user = rows.groupBy("userID").agg(F.sum("duration").alias("s")).where(F.col("s").isNotNull())
-    default = "T1" if column == "basicPackage" else "None"
-    joined = per_user.join(packages.select("userID", column), "userID", "left").select(
-        F.coalesce(F.col(column), F.lit(default)).alias(column), "s"
-    )
+    joined = with_user_packages(per_user, packages).select(column, "s")
     means = joined.groupBy(column).agg((F.avg("s") / 60.0).alias("minutes_per_viewer"))
     spine = _spine(rows, column, values)
     return spine.join(means, column, "left").select(

@@ -322,3 +322,84 @@ SELECT * FROM interactions
 WHERE firstEvent >= TIMESTAMP '2026-02-01 00:00:00' AND firstEvent < TIMESTAMP '2026-08-01 00:00:00'
   AND userID IN (SELECT userID FROM users WHERE basicPackage = 'T3')
 """
+
+
+def exit_users(
+    spark: SparkSession, root: str, start=EXIT_START, end=EXIT_END, min_views: int = 2, min_duration: int = 1800
+) -> DataFrame:
+    """For every title, users with more than ``min_views`` long views inside a later date range."""
+    rows = tables.interactions(spark, root).where(in_open_range("firstEvent", start, end))
+    return audience.engaged_pool(rows.select("title", "userID", "duration"), min_views, min_duration)
+
+
+def rolling_weekly_users(
+    spark: SparkSession, root: str, first_day=defaults.FIRST_DAY, last_day=defaults.LAST_DAY
+) -> DataFrame:
+    """For every day: viewers of the trailing seven days, of the seven before, lapsed viewers and churn."""
+    from viewlens.operators.rolling import rolling_week_audience
+
+    out = rolling_week_audience(tables.interactions(spark, root), first_day, last_day)
+    cal = calendar(spark, first_day, last_day)
+    joined = cal.join(out, "day", "left")
+    z = F.lit(0).cast("bigint")
+    return joined.select(
+        "day",
+        F.coalesce("weekly_active_users", z).alias("weekly_active_users"),
+        F.coalesce("previous_viewers", z).alias("previous_viewers"),
+        F.coalesce("lapsed", z).alias("lapsed"),
+        F.coalesce("hibernation", F.lit(0.0)).alias("hibernation"),
+    )
+
+
+def running_user_total(
+    spark: SparkSession, root: str, first_day=defaults.FIRST_DAY, last_day=defaults.LAST_DAY
+) -> DataFrame:
+    """For every day: user rows signed up in the trailing week and all user rows signed up so far."""
+    from viewlens.operators.rolling import signup_totals
+
+    return signup_totals(tables.users(spark, root), first_day, last_day)
+
+
+EXIT_USERS_SQL = """
+SELECT title, userID, CAST(count(*) AS BIGINT) AS views FROM interactions
+WHERE firstEvent > TIMESTAMP '2026-07-21 00:00:00' AND firstEvent < TIMESTAMP '2026-08-01 00:00:00'
+  AND title IS NOT NULL AND duration > 1800
+GROUP BY 1, 2 HAVING count(*) > 2
+"""
+
+ROLLING_WEEKLY_USERS_SQL = """
+WITH cal AS (
+  SELECT CAST(range AS DATE) AS day
+  FROM range(TIMESTAMP '2026-02-01 00:00:00', TIMESTAMP '2026-08-01 00:00:00', INTERVAL 1 DAY)
+),
+v AS (
+  SELECT userID, firstEvent FROM interactions
+  WHERE firstEvent > TIMESTAMP '2026-01-19 00:00:00' AND firstEvent < TIMESTAMP '2026-08-01 00:00:00'
+),
+cu AS (SELECT DISTINCT cal.day, v.userID FROM cal JOIN v ON v.firstEvent > cal.day - 6 AND v.firstEvent < cal.day + 1),
+pu AS (SELECT DISTINCT cal.day, v.userID FROM cal JOIN v ON v.firstEvent > cal.day - 13 AND v.firstEvent < cal.day - 6),
+wau AS (SELECT day, count(*) AS n FROM cu GROUP BY 1),
+hb AS (
+  SELECT pu.day, count(*) AS prev,
+         count(*) FILTER (WHERE NOT EXISTS (
+           SELECT 1 FROM cu WHERE cu.day = pu.day AND cu.userID IS NOT DISTINCT FROM pu.userID)) AS lapsed
+  FROM pu GROUP BY 1
+)
+SELECT cal.day, CAST(coalesce(wau.n, 0) AS BIGINT) AS weekly_active_users,
+       CAST(coalesce(hb.prev, 0) AS BIGINT) AS previous_viewers,
+       CAST(coalesce(hb.lapsed, 0) AS BIGINT) AS lapsed,
+       CASE WHEN coalesce(hb.prev, 0) = 0 THEN 0.0 ELSE hb.lapsed / hb.prev END AS hibernation
+FROM cal LEFT JOIN wau ON wau.day = cal.day LEFT JOIN hb ON hb.day = cal.day
+"""
+
+RUNNING_USER_TOTAL_SQL = """
+WITH cal AS (
+  SELECT CAST(range AS DATE) AS day
+  FROM range(TIMESTAMP '2026-02-01 00:00:00', TIMESTAMP '2026-08-01 00:00:00', INTERVAL 1 DAY)
+)
+SELECT cal.day,
+       CAST((SELECT count(*) FROM users WHERE firstActivity > cal.day - 6 AND firstActivity < cal.day + 1) AS BIGINT)
+         AS new_users,
+       CAST((SELECT count(*) FROM users WHERE firstActivity < cal.day + 1) AS BIGINT) AS cumulative_users
+FROM cal
+"""

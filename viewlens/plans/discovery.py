@@ -285,3 +285,98 @@ SELECT CAST(row_number() OVER (ORDER BY completion_ratio, channelID) AS INTEGER)
        channelID, channelName, lifetime_views, completion_ratio
 FROM s WHERE completion_ratio > 0.55
 """
+
+
+def _weekly_board(spark, root, week_end, column, name, kind, k, min_complete):
+    week = week_rows(tables.interactions(spark, root), week_end)
+    if kind == "completion":
+        ranked = rankings.tag_completion(week, column, k, min_complete)
+    else:
+        ranked = rankings.tag_user_viewtime(week, column, k)
+    out = ranked.withColumnRenamed("tag_value", name)
+    if column == "channelID":
+        names = channel_map(tables.channels(spark, root))
+        out = out.join(bounded_broadcast(names), "channelID", "left")
+        cols = ["rank", "channelID", "channelName"]
+    else:
+        cols = ["rank", name]
+    rest = ["complete_views", "views_with_runtime", "completion_ratio"] if kind == "completion" else [
+        "viewers", "minutes_per_viewer"]
+    return out.select(*cols, *rest)
+
+
+def top_content_completion(spark: SparkSession, root: str, week_end=defaults.WEEK_END, k: int = 10,
+                           min_complete: int = 100) -> DataFrame:
+    """Titles of the week with the highest completion ratio, given enough complete views."""
+    return _weekly_board(spark, root, week_end, "title", "title", "completion", k, min_complete)
+
+
+def top_content_user_viewtime(spark: SparkSession, root: str, week_end=defaults.WEEK_END, k: int = 10) -> DataFrame:
+    """Titles of the week whose viewers watch most minutes each."""
+    return _weekly_board(spark, root, week_end, "title", "title", "user_viewtime", k, 0)
+
+
+def top_genre_completion(spark: SparkSession, root: str, week_end=defaults.WEEK_END, k: int = 10,
+                         min_complete: int = 100) -> DataFrame:
+    """Genres of the week with the highest completion ratio, given enough complete views."""
+    return _weekly_board(spark, root, week_end, "category", "genre", "completion", k, min_complete)
+
+
+def top_genre_user_viewtime(spark: SparkSession, root: str, week_end=defaults.WEEK_END, k: int = 10) -> DataFrame:
+    """Genres of the week whose viewers watch most minutes each."""
+    return _weekly_board(spark, root, week_end, "category", "genre", "user_viewtime", k, 0)
+
+
+def top_channel_completion(spark: SparkSession, root: str, week_end=defaults.WEEK_END, k: int = 10,
+                           min_complete: int = 100) -> DataFrame:
+    """Channels of the week with the highest completion ratio, with current names."""
+    return _weekly_board(spark, root, week_end, "channelID", "channelID", "completion", k, min_complete)
+
+
+def top_channel_user_viewtime(spark: SparkSession, root: str, week_end=defaults.WEEK_END, k: int = 10) -> DataFrame:
+    """Channels of the week whose viewers watch most minutes each, with current names."""
+    return _weekly_board(spark, root, week_end, "channelID", "channelID", "user_viewtime", k, 0)
+
+
+def _board_sql(column: str, name: str, kind: str, min_complete: int = 100) -> str:
+    week = (
+        "w AS (SELECT * FROM interactions WHERE firstEvent > TIMESTAMP '2026-07-20 00:00:00' "
+        "AND firstEvent < TIMESTAMP '2026-07-27 00:00:00')"
+    )
+    if kind == "completion":
+        body = f"""
+c AS (
+  SELECT {column} AS k,
+         count(*) FILTER (WHERE duration * 10 > runtime * 9) AS complete_views, count(*) AS views_with_runtime
+  FROM w WHERE {column} IS NOT NULL AND runtime IS NOT NULL GROUP BY 1
+),
+q AS (SELECT *, complete_views / views_with_runtime AS m FROM c WHERE complete_views > {min_complete}),
+r AS (SELECT *, row_number() OVER (ORDER BY m DESC, k) AS rank FROM q QUALIFY rank <= 10)"""
+        rest = ("CAST(r.complete_views AS BIGINT) AS complete_views, "
+                "CAST(r.views_with_runtime AS BIGINT) AS views_with_runtime, r.m AS completion_ratio")
+    else:
+        body = f"""
+u AS (SELECT {column} AS k, userID, sum(duration) AS s FROM w
+      WHERE {column} IS NOT NULL GROUP BY 1, 2 HAVING sum(duration) IS NOT NULL),
+c AS (SELECT k, count(*) AS viewers, avg(s) / 60 AS m FROM u GROUP BY 1),
+r AS (SELECT *, row_number() OVER (ORDER BY m DESC, k) AS rank FROM c QUALIFY rank <= 10)"""
+        rest = "CAST(r.viewers AS BIGINT) AS viewers, r.m AS minutes_per_viewer"
+    if column == "channelID":
+        return f"""
+WITH {week}, {body},
+mp AS (SELECT channelID, arg_max(channelName, line_no) AS channelName FROM channels GROUP BY 1)
+SELECT CAST(r.rank AS INTEGER) AS rank, r.k AS channelID, mp.channelName, {rest}
+FROM r LEFT JOIN mp ON mp.channelID = r.k
+"""
+    return f"""
+WITH {week}, {body}
+SELECT CAST(r.rank AS INTEGER) AS rank, r.k AS {name}, {rest} FROM r
+"""
+
+
+TOP_CONTENT_COMPLETION_SQL = _board_sql("title", "title", "completion")
+TOP_CONTENT_USER_VIEWTIME_SQL = _board_sql("title", "title", "user_viewtime")
+TOP_GENRE_COMPLETION_SQL = _board_sql("category", "genre", "completion")
+TOP_GENRE_USER_VIEWTIME_SQL = _board_sql("category", "genre", "user_viewtime")
+TOP_CHANNEL_COMPLETION_SQL = _board_sql("channelID", "channelID", "completion")
+TOP_CHANNEL_USER_VIEWTIME_SQL = _board_sql("channelID", "channelID", "user_viewtime")
