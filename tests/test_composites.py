@@ -82,3 +82,30 @@ def test_daily_summary_matches_daily_kpis(spark, root):
             assert abs(sum(g.share for g in r.top_genres) - 1.0) < 1e-9
         assert abs(sum(a.share for a in r.action_shares) - 1.0) < 1e-9
         assert len(r.top_programs) <= 10
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("tag", ["category", "device", "channelName", "title"])
+def test_one_pass_leaderboards_equal_single_boards(spark, data_dir, dataset, tag):
+    from viewlens.operators import rankings
+    from viewlens.operators.periods import week_rows
+
+    week = week_rows(tables.interactions(spark, f"{data_dir}/{dataset}"), "2026-07-26")
+    boards = rankings.tag_leaderboards(
+        week, tag, "t", {"views": 10, "viewtime": 7, "completion": 5, "user_viewtime": 10}, min_complete=3
+    )
+    got = {}
+    for r in boards.collect():
+        got.setdefault(r.section, []).append((r.rank, r.label, round(r.value, 9)))
+    expected = {
+        "t_by_views": [(r.rank, r.tag_value, round(r.share, 9)) for r in rankings.tag_views(week, tag, 10).collect()],
+        "t_by_viewtime": [(r.rank, r.tag_value, float(r.minutes)) for r in rankings.tag_viewtime(week, tag, 7).collect()],
+        "t_by_completion": [
+            (r.rank, r.tag_value, round(r.completion_ratio, 9)) for r in rankings.tag_completion(week, tag, 5, 3).collect()
+        ],
+        "t_by_user_viewtime": [
+            (r.rank, r.tag_value, round(r.minutes_per_viewer, 9)) for r in rankings.tag_user_viewtime(week, tag, 10).collect()
+        ],
+    }
+    for section, rows in expected.items():
+        assert sorted(got.get(section, [])) == sorted(rows), section

@@ -171,3 +171,92 @@ def late_night_favorites(rows: DataFrame, k: int = 10, hours=LATE_NIGHT_HOURS) -
         F.col("best.name").alias("channelName"),
         F.col("views").cast("bigint"),
     )
+
+
+def tag_summary(rows: DataFrame, tag: str) -> DataFrame:
+    """Per value of ``tag`` (NULL included): everything the four tag leaderboards rank on.
+
+    Columns: tag_value, views, seconds, complete_views, views_with_runtime,
+    viewers (users with a known duration) and minutes_per_viewer. Built as a
+    (tag, user) aggregation followed by a per-tag one, both pre-aggregated
+    map-side.
+    """
+    from viewlens.functions.columns import is_complete
+
+    per_user = rows.groupBy(F.col(tag).alias("tag_value"), "userID").agg(
+        view_count().alias("n"),
+        F.sum("duration").alias("s"),
+        F.count_if(is_complete()).alias("c"),
+        F.count("runtime").alias("r"),
+    )
+    return per_user.groupBy("tag_value").agg(
+        F.sum("n").cast("bigint").alias("views"),
+        F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("seconds"),
+        F.sum("c").cast("bigint").alias("complete_views"),
+        F.sum("r").cast("bigint").alias("views_with_runtime"),
+        F.count("s").cast("bigint").alias("viewers"),
+        (F.avg("s") / 60.0).alias("minutes_per_viewer"),
+    )
+
+
+LEADERBOARDS = ("views", "viewtime", "completion", "user_viewtime")
+
+
+def tag_leaderboards(
+    rows: DataFrame,
+    tag: str,
+    prefix: str,
+    k: dict,
+    min_complete: int = 100,
+) -> DataFrame:
+    """Several leaderboards of one tag column from a single summary, as long rows.
+
+    ``k`` maps a board in ``LEADERBOARDS`` to its size. Returns (section, rank,
+    label, value) where section is ``<prefix>_by_<board>``; values are the view
+    share (of all views, NULL tags included), whole minutes, completion ratio and
+    minutes per viewer. Ranks and ties follow the single-board operators; all
+    boards come from one window pass over the per-tag rows and one explode, so
+    the view log is aggregated once however many boards are asked for.
+    """
+    summary = tag_summary(rows, tag)
+    with_total = summary.withColumn("total_views", F.sum("views").over(Window.partitionBy()))
+    named = with_total.where(F.col("tag_value").isNotNull())
+    qualifies = F.col("complete_views") > min_complete
+    ratio = safe_ratio("complete_views", "views_with_runtime")
+    order = {
+        "views": [F.col("views").desc(), F.col("tag_value")],
+        "viewtime": [F.col("seconds").desc(), F.col("tag_value")],
+        "completion": [(~qualifies).cast("int"), ratio.desc(), F.col("tag_value")],
+        "user_viewtime": [F.col("minutes_per_viewer").isNull().cast("int"), F.col("minutes_per_viewer").desc(),
+                          F.col("tag_value")],
+    }
+    valid = {
+        "views": F.lit(True),
+        "viewtime": F.lit(True),
+        "completion": qualifies,
+        "user_viewtime": F.col("minutes_per_viewer").isNotNull(),
+    }
+    value = {
+        "views": safe_ratio("views", "total_views"),
+        "viewtime": floor_minutes("seconds").cast("double"),
+        "completion": ratio,
+        "user_viewtime": F.col("minutes_per_viewer"),
+    }
+    ranked = named
+    for board in k:
+        ranked = ranked.withColumn(f"_rank_{board}", F.row_number().over(Window.orderBy(*order[board])))
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(f"{prefix}_by_{board}").alias("section"),
+                F.when(valid[board] & (F.col(f"_rank_{board}") <= size), F.col(f"_rank_{board}"))
+                .cast("int")
+                .alias("rank"),
+                F.col("tag_value").alias("label"),
+                value[board].cast("double").alias("value"),
+            )
+            for board, size in k.items()
+        ]
+    )
+    boards = ranked.select(F.explode(entries).alias("e")).select("e.*")
+    return boards.where(F.col("rank").isNotNull())

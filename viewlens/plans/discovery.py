@@ -167,23 +167,25 @@ def discovery_report(
                "popular_uncompleted_channels", "channelID", "channelName", "completion_ratio", "ratio"),
         _board(unpopular_completed_channels(spark, root, grid_start, week_end),
                "unpopular_completed_channels", "channelID", "channelName", "completion_ratio", "ratio"),
-        _board(rankings.tag_completion(week, "title", 10, min_complete), "top_content_completion",
-               "tag_value", null, "completion_ratio", "ratio"),
-        _board(rankings.tag_user_viewtime(week, "title", 10), "top_content_user_viewtime",
-               "tag_value", null, "minutes_per_viewer", "minutes"),
-        _board(rankings.tag_completion(week, "category", 10, min_complete), "top_genre_completion",
-               "tag_value", null, "completion_ratio", "ratio"),
-        _board(rankings.tag_user_viewtime(week, "category", 10), "top_genre_user_viewtime",
-               "tag_value", null, "minutes_per_viewer", "minutes"),
     ]
-    for metric, ranked, value, unit in (
-        ("completion", rankings.tag_completion(week, "channelID", 10, min_complete), "completion_ratio", "ratio"),
-        ("user_viewtime", rankings.tag_user_viewtime(week, "channelID", 10), "minutes_per_viewer", "minutes"),
-    ):
-        named = ranked.withColumnRenamed("tag_value", "channelID").join(
-            bounded_broadcast(names), "channelID", "left"
+    # Completion and minutes-per-viewer boards: one summary per entity column.
+    for column, board_prefix in (("title", "top_content"), ("category", "top_genre"), ("channelID", "top_channel")):
+        weekly_boards = rankings.tag_leaderboards(
+            week, column, board_prefix, {"completion": 10, "user_viewtime": 10}, min_complete
+        ).select(
+            F.regexp_replace("section", "_by_", "_").alias("board"),
+            "rank",
+            F.col("label").alias("entity"),
+            "value",
+            F.when(F.col("section").endswith("completion"), F.lit("ratio")).otherwise(F.lit("minutes")).alias("unit"),
         )
-        boards.append(_board(named, f"top_channel_{metric}", "channelID", "channelName", value, unit))
+        if column == "channelID":
+            weekly_boards = weekly_boards.join(
+                bounded_broadcast(names.withColumnRenamed("channelID", "entity")), "entity", "left"
+            ).withColumnRenamed("channelName", "detail")
+        else:
+            weekly_boards = weekly_boards.withColumn("detail", null)
+        boards.append(weekly_boards.select(*BOARD_COLUMNS))
     top_programs = catalogue_jobs.all_time_top_programs(spark, root)
     boards.append(_board(top_programs, "all_time_top_programs", "title", "channelName", "minutes", "minutes"))
     boards.append(

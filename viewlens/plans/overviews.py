@@ -89,18 +89,16 @@ def service_overview_content(
     action-type time shares, as (section, series, rank, label, value) rows."""
     week = week_rows(tables.interactions(spark, root), week_end)
     parts = _profile_sections(week, counts=False)
-    parts += [
-        _section(rankings.tag_views(week, "category", 20), "genres_by_views", "tag_value", "share"),
-        _section(rankings.tag_viewtime(week, "category", 20), "genres_by_viewtime", "tag_value", "minutes"),
-        _section(rankings.tag_completion(week, "category", 20, min_complete), "genres_by_completion",
-                 "tag_value", "completion_ratio"),
-        _section(rankings.tag_user_viewtime(week, "category", 20), "genres_by_user_viewtime",
-                 "tag_value", "minutes_per_viewer"),
-        _section(rankings.tag_views(week, "device", 10), "devices_by_views", "tag_value", "share"),
-        _section(rankings.tag_completion(week, "device", 10, min_complete), "devices_by_completion",
-                 "tag_value", "completion_ratio"),
-        _section(rankings.tag_views(week, "city", 10), "cities_by_views", "tag_value", "share"),
+    boards = [
+        rankings.tag_leaderboards(
+            week, "category", "genres", {"views": 20, "viewtime": 20, "completion": 20, "user_viewtime": 20},
+            min_complete,
+        ),
+        rankings.tag_leaderboards(week, "device", "devices", {"views": 10, "completion": 10}, min_complete),
+        rankings.tag_leaderboards(week, "city", "cities", {"views": 10}, min_complete),
     ]
+    parts += [b.select(*[F.lit(None).cast("string").alias("series") if c == "series" else c for c in SECTION_COLUMNS])
+              for b in boards]
     parts += _bucket_sections(week)
     parts.append(_section(distributions.action_time_shares(week), "action_time_shares", "actionType", "share"))
     return _union(parts)
@@ -114,19 +112,17 @@ def service_overview_channels(
     views = tables.interactions(spark, root)
     week = week_rows(views, week_end)
     parts = _profile_sections(week, counts=True)
-    parts += [
-        _section(rankings.tag_views(week, "channelName", 20), "channels_by_views", "tag_value", "share"),
-        _section(rankings.tag_viewtime(week, "channelName", 20), "channels_by_viewtime", "tag_value", "minutes"),
-        _section(rankings.tag_completion(week, "channelName", 20, min_complete), "channels_by_completion",
-                 "tag_value", "completion_ratio"),
-        _section(rankings.tag_user_viewtime(week, "channelName", 20), "channels_by_user_viewtime",
-                 "tag_value", "minutes_per_viewer"),
-        _section(rankings.tag_viewtime(week, "category", 20), "genres_by_viewtime", "tag_value", "minutes"),
-        _section(rankings.tag_completion(week, "category", 20, min_complete), "genres_by_completion",
-                 "tag_value", "completion_ratio"),
-        _section(rankings.tag_user_viewtime(week, "category", 20), "genres_by_user_viewtime",
-                 "tag_value", "minutes_per_viewer"),
+    boards = [
+        rankings.tag_leaderboards(
+            week, "channelName", "channels", {"views": 20, "viewtime": 20, "completion": 20, "user_viewtime": 20},
+            min_complete,
+        ),
+        rankings.tag_leaderboards(
+            week, "category", "genres", {"viewtime": 20, "completion": 20, "user_viewtime": 20}, min_complete
+        ),
     ]
+    parts += [b.select(*[F.lit(None).cast("string").alias("series") if c == "series" else c for c in SECTION_COLUMNS])
+              for b in boards]
     top = rankings.tag_views(week, "category", 20)
     docs = epg_genre_documents(tables.epg_programs(spark, root))
     supply = top.join(docs, top["tag_value"] == docs["genre"], "left").select(
