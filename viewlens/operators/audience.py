@@ -120,27 +120,71 @@ def half_open(df: DataFrame, column: str, start, end) -> DataFrame:
 
 
 def viewer_profile(rows: DataFrame, packages: DataFrame) -> DataFrame:
-    """One lifetime row per viewer, with favourite genre and device and the basic tier."""
-    main = rows.groupBy("userID").agg(
-        F.min("firstEvent").alias("first_view"),
-        F.max("firstEvent").alias("last_view"),
-        view_count().alias("views"),
-        (seconds_watched() / 60.0).alias("minutes"),
-        completed_views().alias("complete_views"),
-        views_with_runtime().alias("_with_runtime"),
-    )
+    """One lifetime row per viewer, with favourite genre and device and the basic tier.
 
-    def favourite(col: str, alias: str) -> DataFrame:
-        counts = rows.where(F.col(col).isNotNull()).groupBy("userID", col).agg(view_count().alias("n"))
-        return counts.groupBy(F.col("userID").alias(f"_{alias}_user")).agg(
-            F.min_by(F.col(col), F.struct((-F.col("n")).alias("n"), F.col(col))).alias(alias)
+    One chain over the views: a (user, genre, device) pre-aggregate, exploded
+    into per-user "facet" rows (one per genre, one per device, one for the
+    totals), summed per (user, facet, value), then folded per user. The
+    favourites are the facet values with most views (smallest on ties). Each
+    user has at most genres + devices + 1 facet rows, so no group is unbounded.
+    """
+    cells = rows.groupBy("userID", "category", "device").agg(
+        view_count().alias("n"),
+        F.sum("duration").alias("s"),
+        completed_views().alias("c"),
+        views_with_runtime().alias("r"),
+        F.min("firstEvent").alias("first"),
+        F.max("firstEvent").alias("last"),
+    )
+    null_s, null_l, null_t = F.lit(None).cast("string"), F.lit(None).cast("bigint"), F.lit(None).cast("timestamp")
+
+    def facet(name, value, full):
+        return F.struct(
+            F.lit(name).alias("facet"),
+            value.alias("value"),
+            F.col("n").alias("n"),
+            (F.col("s") if full else null_l).alias("s"),
+            (F.col("c") if full else null_l).alias("c"),
+            (F.col("r") if full else null_l).alias("r"),
+            (F.col("first") if full else null_t).alias("first"),
+            (F.col("last") if full else null_t).alias("last"),
         )
 
-    out = main
-    for fav in (favourite("category", "top_genre"), favourite("device", "top_device")):
-        key = fav.columns[0]
-        out = out.join(fav, out["userID"].eqNullSafe(fav[key]), "left").drop(key)
-    out = out.join(packages.select("userID", "basicPackage"), "userID", "left")
+    facets = cells.select(
+        "userID",
+        F.explode(
+            F.array(
+                facet("total", null_s, True),
+                facet("genre", F.col("category"), False),
+                facet("device", F.col("device"), False),
+            )
+        ).alias("f"),
+    ).select("userID", "f.*")
+    per_value = facets.groupBy("userID", "facet", "value").agg(
+        F.sum("n").alias("n"),
+        F.sum("s").alias("s"),
+        F.sum("c").alias("c"),
+        F.sum("r").alias("r"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+    )
+    total = F.col("facet") == "total"
+
+    def favourite(name):
+        pick = (F.col("facet") == name) & F.col("value").isNotNull()
+        return F.min_by(F.when(pick, F.col("value")), F.when(pick, F.struct((-F.col("n")).alias("n"), "value")))
+
+    per_user = per_value.groupBy("userID").agg(
+        F.min(F.when(total, F.col("first"))).alias("first_view"),
+        F.max(F.when(total, F.col("last"))).alias("last_view"),
+        F.sum(F.when(total, F.col("n"))).cast("bigint").alias("views"),
+        (F.coalesce(F.sum(F.when(total, F.col("s"))), F.lit(0)) / 60.0).alias("minutes"),
+        F.sum(F.when(total, F.col("c"))).cast("bigint").alias("complete_views"),
+        F.sum(F.when(total, F.col("r"))).alias("_with_runtime"),
+        favourite("genre").alias("top_genre"),
+        favourite("device").alias("top_device"),
+    )
+    out = per_user.join(packages.select("userID", "basicPackage"), "userID", "left")
     return out.select(
         "userID",
         "first_view",
