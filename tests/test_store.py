@@ -41,13 +41,15 @@ def test_null_keys_match_each_other_on_upsert(spark, scratch_dir):
 def test_uncommitted_version_is_invisible(spark, scratch_dir):
     table = os.path.join(scratch_dir, "t")
     store.replace(spark, _rows(spark, [("1", 1)]), table)
-    # A write that stopped before its commit leaves a folder without the _SUCCESS marker.
+    # A write that stopped before its commit leaves a folder that the version log never names.
     os.makedirs(os.path.join(table, "v1", "_temporary"))
+    with open(os.path.join(table, "v1", "part-00000.parquet"), "wb") as out:
+        out.write(b"made-up partial file for the test")
     assert store.current_version(spark, table) == 0
     assert _table(store.read_report(spark, table)) == [("1", 1)]
     out = store.upsert(spark, _rows(spark, [("2", 2)]), table, ["id"])
     assert _table(out) == [("1", 1), ("2", 2)]
-    assert store.current_version(spark, table) == 2
+    assert store.current_version(spark, table) == 1
 
 
 def test_missing_table_reads_as_none(spark, scratch_dir):

@@ -1,15 +1,19 @@
 """Keyed report tables on plain Parquet.
 
-A report table is a folder of versions, ``<table>/v<N>``. A version is visible
-once Spark's job commit has written its ``_SUCCESS`` marker, and readers take
-the greatest visible version, so a table is switched atomically and a failed
-write leaves the previous version in place.
+A report table is a folder of versions, ``<table>/v<N>``, plus a version log,
+``<table>/_log``. A write first commits the rows of version N (Spark's job
+commit makes them appear all at once) and then appends N to the log, which is
+itself a committed Spark write; readers take the greatest logged version. A
+table therefore switches atomically, and a write that fails leaves the
+previous version in place -- its half-written folder is never logged, and the
+next write reuses the number and overwrites it.
 
 * ``upsert`` writes the merged rows (old rows whose key is not in the new rows,
   plus all new rows) as version N+1. Reading version N while writing N+1 is
   safe because they are different folders.
 * ``insert_new`` appends only rows whose key is absent to the current version;
   existing files are never rewritten.
+* ``replace`` writes a whole new version.
 
 Older versions are kept; removing them is an operator's decision, not the
 job's. One writer per table at a time is assumed.
@@ -19,46 +23,41 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v(\d+)$")
+LOG_SCHEMA = "version long, rows_written string"
 
 
 def store_root(spark: SparkSession, root: str) -> str:
     """Default folder of the report tables made from the dataset at ``root``.
 
-    It lies under the session's warehouse folder, which a cluster points at
-    shared storage, and is named after the dataset so that two datasets never
-    share report tables.
+    It lies under the shared folder the cluster names in ``spark.checkpoint.dir``
+    when that is set, else under the session's warehouse folder, and is named
+    after the dataset so that two datasets never share report tables.
     """
-    base = spark.conf.get("spark.sql.warehouse.dir")
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     name = os.path.basename(os.path.normpath(str(root))) or "dataset"
     digest = hashlib.sha1(os.path.abspath(str(root)).encode()).hexdigest()[:10]
     return f"{base.rstrip('/')}/viewlens/{name}-{digest}"
 
 
-def _fs(spark: SparkSession, path: str):
-    """Hadoop file system and path object for ``path`` (any scheme the cluster supports)."""
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
+def _log_path(table: str) -> str:
+    return f"{table.rstrip('/')}/_log"
+
+
+def version_path(table: str, version: int) -> str:
+    return f"{table.rstrip('/')}/v{version}"
 
 
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    """Versions of ``table`` whose write has been committed, ascending."""
-    fs, p = _fs(spark, table)
-    if not fs.exists(p):
+    """Versions of ``table`` whose write has been committed and logged, ascending."""
+    try:
+        log = spark.read.schema(LOG_SCHEMA).json(_log_path(table))
+        return sorted(r.version for r in log.select("version").distinct().collect())
+    except AnalysisException:
         return []
-    found = []
-    for status in fs.listStatus(p):
-        m = _VERSION.match(status.getPath().getName())
-        if status.isDirectory() and m:
-            marker = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                found.append(int(m.group(1)))
-    return sorted(found)
 
 
 def current_version(spark: SparkSession, table: str) -> int | None:
@@ -66,25 +65,22 @@ def current_version(spark: SparkSession, table: str) -> int | None:
     return versions[-1] if versions else None
 
 
-def version_path(table: str, version: int) -> str:
-    return f"{table.rstrip('/')}/v{version}"
-
-
 def read_report(spark: SparkSession, table: str) -> DataFrame | None:
     """The current version of a report table, or None when it has none."""
     v = current_version(spark, table)
     return None if v is None else spark.read.parquet(version_path(table, v))
 
 
+def _commit(spark: SparkSession, rows: DataFrame, table: str, version: int, mode: str) -> DataFrame:
+    target = version_path(table, version)
+    rows.write.mode(mode).parquet(target)
+    spark.createDataFrame([(version, "ok")], LOG_SCHEMA).coalesce(1).write.mode("append").json(_log_path(table))
+    return spark.read.parquet(target)
+
+
 def _next_version(spark: SparkSession, table: str) -> int:
-    fs, p = _fs(spark, table)
-    taken = [-1]
-    if fs.exists(p):
-        for status in fs.listStatus(p):
-            m = _VERSION.match(status.getPath().getName())
-            if m:
-                taken.append(int(m.group(1)))
-    return max(taken) + 1
+    v = current_version(spark, table)
+    return 0 if v is None else v + 1
 
 
 def _align(df: DataFrame, like: DataFrame) -> DataFrame:
@@ -98,6 +94,11 @@ def _anti(left: DataFrame, right: DataFrame, keys) -> DataFrame:
     return left.join(r, cond, "left_anti")
 
 
+def replace(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:
+    """Write ``rows`` as the table's new version, replacing all previous content atomically."""
+    return _commit(spark, rows, table, _next_version(spark, table), "overwrite")
+
+
 def upsert(spark: SparkSession, new_rows: DataFrame, table: str, keys) -> DataFrame:
     """Replace whole rows that share a key with ``new_rows`` and keep all others.
 
@@ -109,18 +110,8 @@ def upsert(spark: SparkSession, new_rows: DataFrame, table: str, keys) -> DataFr
     if old is None:
         merged = new_rows
     else:
-        kept = _anti(old, new_rows, keys)
-        merged = kept.unionByName(_align(new_rows, old))
-    target = version_path(table, _next_version(spark, table))
-    merged.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
-
-
-def replace(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:
-    """Write ``rows`` as the table's new version, replacing all previous content atomically."""
-    target = version_path(table, _next_version(spark, table))
-    rows.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+        merged = _anti(old, new_rows, keys).unionByName(_align(new_rows, old))
+    return _commit(spark, merged, table, _next_version(spark, table), "overwrite")
 
 
 def insert_new(spark: SparkSession, new_rows: DataFrame, table: str, keys) -> DataFrame:
@@ -128,11 +119,20 @@ def insert_new(spark: SparkSession, new_rows: DataFrame, table: str, keys) -> Da
     keys = [keys] if isinstance(keys, str) else list(keys)
     v = current_version(spark, table)
     if v is None:
-        target = version_path(table, _next_version(spark, table))
-        new_rows.write.mode("errorifexists").parquet(target)
-        return spark.read.parquet(target)
+        return _commit(spark, new_rows, table, 0, "overwrite")
     target = version_path(table, v)
     old = spark.read.parquet(target)
-    fresh = _anti(new_rows, old, keys)
-    _align(fresh, old).write.mode("append").parquet(target)
+    _align(_anti(new_rows, old, keys), old).write.mode("append").parquet(target)
     return spark.read.parquet(target)
+
+
+__all__ = [
+    "committed_versions",
+    "current_version",
+    "insert_new",
+    "read_report",
+    "replace",
+    "store_root",
+    "upsert",
+    "version_path",
+]

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlens.sources.schemas import INTERACTIONS
-from viewlens.sources.store import _fs
 from viewlens.sources.tables import use_utc
 
 
@@ -17,9 +16,11 @@ def view_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 16)
     """
     use_utc(spark)
     reader = spark.readStream.schema(INTERACTIONS).option("maxFilesPerTrigger", max_files_per_trigger)
-    fs, p = _fs(spark, path)
-    if fs.exists(p) and fs.getFileStatus(p).isFile():
-        return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    files = spark.read.schema(INTERACTIONS).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").rsplit("/", 1)[-1] == name:
+        folder = path.rstrip("/").rsplit("/", 1)[0]
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
