@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlens import defaults
-from viewlens.functions.periods import as_date, at_midnight, to_pydate, week_end_key
+from viewlens.functions.periods import as_date, to_pydate, week_end_key
 from viewlens.operators import audience
 from viewlens.operators.metrics import view_count
 from viewlens.operators.packages import classify_packages
@@ -165,11 +165,18 @@ def new_users_in_range(spark: SparkSession, root: str, start="2015-01-01 00:00:0
 def views_of_users_in_range(
     spark: SparkSession, root: str, start=RANGE_START, end=RANGE_END, tier: str = "T3"
 ) -> DataFrame:
-    """Every view in ``start <= firstEvent < end`` by users on ``tier``, each view once."""
+    """Every view in ``start <= firstEvent < end`` by users on ``tier``, each view once.
+
+    The member set grows with the user base: it is broadcast only while a
+    bounded count shows it small, else the semi join shuffles both sides and
+    adaptive execution splits a hot user's partition.
+    """
+    from viewlens.operators.dimensions import bounded_broadcast
+
     views = tables.interactions(spark, root)
     rows = audience.half_open(views, "firstEvent", start, end)
-    members = tables.users(spark, root).where(F.col("basicPackage") == tier).select("userID")
-    return rows.join(members, "userID", "left_semi").select(*views.columns)
+    members = tables.users(spark, root).where(F.col("basicPackage") == tier).select("userID").distinct()
+    return rows.join(bounded_broadcast(members), "userID", "left_semi").select(*views.columns)
 
 
 _BOUNDS = "firstEvent > TIMESTAMP '2026-02-01 00:00:00' AND firstEvent < TIMESTAMP '2026-08-01 00:00:00'"

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from viewlens import defaults
 from viewlens.functions.columns import floor_minutes, safe_ratio, seconds_watched
-from viewlens.functions.periods import to_pydate
-from viewlens.operators import distributions, entities, packages, rankings
+from viewlens.operators import distributions, packages, rankings
 from viewlens.operators.audience import churn
 from viewlens.operators.dimensions import bounded_broadcast, channel_map, epg_genre_documents
 from viewlens.operators.metrics import (
@@ -26,7 +25,7 @@ from viewlens.operators.metrics import (
     view_count,
     weekday_histogram,
 )
-from viewlens.operators.periods import ONE_DAY, days_rows, previous_week_rows, week_rows
+from viewlens.operators.periods import days_rows, previous_week_rows, week_rows
 from viewlens.operators.rankings import top_k
 from viewlens.plans.reports import service_kpis
 from viewlens.sources import tables

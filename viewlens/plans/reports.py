@@ -16,15 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlens import defaults
-from viewlens.functions.columns import report_id, safe_ratio, seconds_watched, tag_slug
-from viewlens.functions.periods import as_date, to_pydate
+from viewlens.functions.columns import report_id, safe_ratio, tag_slug
+from viewlens.functions.periods import as_date
 from viewlens.operators import entities
 from viewlens.operators.dimensions import channel_map
 from viewlens.operators.metrics import (
     completed_views,
-    distinct_known_viewers,
-    distinct_viewers,
-    hour_histogram,
     view_count,
     views_with_runtime,
 )
