@@ -24,7 +24,7 @@ from viewlens.functions.columns import is_complete, safe_ratio
 from viewlens.functions.periods import as_date, to_pydate
 from viewlens.operators.packages import classify_packages
 from viewlens.operators.periods import ONE_DAY, week_grid_rows
-from viewlens.sources import tables
+from viewlens.sources import store, tables
 
 FEATURES = [
     "views",
@@ -118,22 +118,29 @@ def hibernation_risk_scores(
     root: str,
     first_week_end=defaults.FIRST_WEEK_END,
     last_week_end=defaults.LAST_WEEK_END,
+    store_dir: str | None = None,
 ) -> DataFrame:
-    """Risk that each viewer of the last grid week does not watch in the following week."""
+    """Risk that each viewer of the last grid week does not watch in the following week.
+
+    The feature rows feed every optimizer iteration and the scoring pass, so
+    they are kept in executor storage (recomputed from lineage if an executor
+    is lost) until the scores are written to the ``hibernation_risk`` table;
+    the job returns that table.
+    """
     rows = user_weeks(
         tables.interactions(spark, root),
         tables.users(spark, root),
         tables.subscriptions(spark, root),
         first_week_end,
         last_week_end,
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     last = as_date(last_week_end)
-    # The training rows feed every optimizer iteration; keep them in executor
-    # storage while fitting (recomputed from lineage if an executor is lost).
-    train = rows.where(F.col("week_end") < last).persist(StorageLevel.MEMORY_AND_DISK)
-    model = fit_model(train)
-    train.unpersist()
-    scored = score(model, rows.where(F.col("week_end") == last))
-    return scored.select(
-        "userID", "week_end", "views", "minutes", "active_days", "watched_week_before", "risk"
-    )
+    try:
+        model = fit_model(rows.where(F.col("week_end") < last))
+        scored = score(model, rows.where(F.col("week_end") == last)).select(
+            "userID", "week_end", "views", "minutes", "active_days", "watched_week_before", "risk"
+        )
+        table = f"{store_dir or store.store_root(spark, root)}/hibernation_risk"
+        return store.replace(spark, scored, table)
+    finally:
+        rows.unpersist()
