@@ -18,13 +18,8 @@ from viewlens.functions.columns import (
     safe_ratio,
     seconds_watched,
 )
-from viewlens.functions.periods import (
-    as_timestamp,
-    day_key,
-    hour_of_day,
-    in_open_range,
-    to_pydate,
-)
+from viewlens.functions.periods import hour_of_day
+from viewlens.operators.periods import days_rows
 
 
 def view_count() -> Column:
@@ -93,26 +88,9 @@ def derived_ratios(df: DataFrame) -> DataFrame:
     )
 
 
-def days_between(df: DataFrame, first_day, last_day) -> DataFrame:
-    """Views of the days ``first_day..last_day`` with a ``day`` key column.
-
-    The timestamp range reaches the Parquet scan; exact midnights belong to no
-    day and are dropped by the NULL key.
-    """
-    import datetime as _dt
-
-    lo = to_pydate(first_day)
-    hi = to_pydate(last_day) + _dt.timedelta(days=1)
-    return (
-        df.where(in_open_range("firstEvent", lo, hi))
-        .withColumn("day", day_key())
-        .where(F.col("day").isNotNull())
-    )
-
-
 def view_metrics_by_day(df: DataFrame, first_day, last_day) -> DataFrame:
     """Per day with views: counts, viewers, minutes and completion ratios."""
-    agg = days_between(df, first_day, last_day).groupBy("day").agg(*base_aggregates())
+    agg = days_rows(df, first_day, last_day).groupBy("day").agg(*base_aggregates())
     out = derived_ratios(agg)
     return out.select(
         "day",
@@ -132,7 +110,7 @@ def view_metrics_by_day(df: DataFrame, first_day, last_day) -> DataFrame:
 def short_views_by_day(df: DataFrame, first_day, last_day, limit_seconds: int = 180) -> DataFrame:
     """Per day with views: all views and views shorter than ``limit_seconds``."""
     agg = (
-        days_between(df, first_day, last_day)
+        days_rows(df, first_day, last_day)
         .groupBy("day")
         .agg(view_count().alias("views"), short_view_count(limit_seconds).alias("short_views"))
     )
@@ -146,10 +124,8 @@ def period_metrics(df: DataFrame, by=()) -> DataFrame:
 
 
 __all__ = [
-    "as_timestamp",
     "base_aggregates",
     "completed_views",
-    "days_between",
     "derived_ratios",
     "distinct_known_viewers",
     "distinct_viewers",
