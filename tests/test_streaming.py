@@ -29,12 +29,15 @@ def test_ingest_and_counts_survive_restarts(spark, small, scratch_dir):
     parts = _split(os.path.join(small, "interactions.parquet"), staging, 4)
     base = os.path.join(scratch_dir, "store")
     # First run sees two files, the restart sees all four, a third run sees nothing new.
-    for batch in (parts[:2], parts[2:], []):
+    for step, batch in enumerate((parts[:2], parts[2:], [])):
         for p in batch:
             os.rename(p, os.path.join(incoming, os.path.basename(p)))
         ingested = stream_ingest.run_ingest(spark, incoming, base, max_files_per_trigger=1)
         daily = counts.run_daily_counts(spark, incoming, base)
         hourly = counts.run_hourly_channel_views(spark, incoming, base)
+        if step == 0:
+            # Fold the first run's partials into a snapshot; later batches add on top of it.
+            counts.compact(spark, os.path.join(base, "daily_service_counts"), ["day"])
     assert_matches_sql(ingested, small, streams.STREAM_INTERACTIONS_INGEST_SQL)
     assert_matches_sql(daily, small, streams.STREAM_DAILY_SERVICE_COUNTS_SQL)
     assert_matches_sql(hourly, small, streams.STREAM_HOURLY_CHANNEL_VIEWS_SQL)

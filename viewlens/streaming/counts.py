@@ -7,6 +7,12 @@ overwrite. Replaying a batch after a failure rewrites the same folder, which
 makes the sink exactly-once. The result table is the aggregate of all
 partials: first per (key, user), then per key, where each user group counts
 once toward viewers.
+
+``compact`` folds the partials into one (key, user) snapshot, stored as a
+versioned table next to the partials together with the last batch it covers;
+the result then reads the snapshot plus only the newer batches, so reading it
+does not grow with the stream's age. Old batch folders stay until an operator
+removes them.
 """
 
 from __future__ import annotations
@@ -16,6 +22,7 @@ from pyspark.sql import functions as F
 
 from viewlens.functions.columns import is_complete
 from viewlens.functions.periods import day_key
+from viewlens.sources import store
 from viewlens.streaming.source import checkpoint_path, view_stream
 
 
@@ -51,18 +58,39 @@ def start_partials(
     return writer.start()
 
 
+PARTIAL_COLUMNS = ("views", "seconds", "known_durations", "complete_views", "views_with_runtime")
+
+
+def _snapshot_table(table: str) -> str:
+    return f"{table.rstrip('/')}_compacted"
+
+
 def read_partials(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table)
+    """All partials not yet folded into the latest snapshot, plus that snapshot."""
+    batches = spark.read.parquet(table)
+    snapshot = store.read_report(spark, _snapshot_table(table))
+    if snapshot is None:
+        return batches.drop("batch_id")
+    upto = snapshot.agg(F.max("upto_batch")).first()[0]
+    newer = batches.where(F.col("batch_id") > F.lit(upto)).drop("batch_id")
+    return snapshot.drop("upto_batch").unionByName(newer)
+
+
+def _per_user(partials: DataFrame, keys) -> DataFrame:
+    return partials.groupBy(*keys, "userID").agg(*[F.sum(c).alias(c) for c in PARTIAL_COLUMNS])
+
+
+def compact(spark: SparkSession, table: str, keys) -> DataFrame:
+    """Fold every partial written so far into one (key, user) snapshot; returns the snapshot."""
+    batches = spark.read.parquet(table)
+    upto = batches.agg(F.max("batch_id")).first()[0]
+    merged = _per_user(read_partials(spark, table), keys).withColumn("upto_batch", F.lit(upto).cast("long"))
+    return store.replace(spark, merged, _snapshot_table(table))
 
 
 def combine(partials: DataFrame, keys) -> DataFrame:
     """Per key: views, viewers (NULL user one viewer), seconds, complete views, views with runtime."""
-    per_user = partials.groupBy(*keys, "userID").agg(
-        F.sum("views").alias("views"),
-        F.sum("seconds").alias("seconds"),
-        F.sum("complete_views").alias("complete_views"),
-        F.sum("views_with_runtime").alias("views_with_runtime"),
-    )
+    per_user = _per_user(partials, keys)
     return per_user.groupBy(*keys).agg(
         F.sum("views").cast("bigint").alias("views"),
         F.count(F.lit(1)).cast("bigint").alias("viewers"),
