@@ -53,66 +53,124 @@ def user_days(views: DataFrame, first_day, last_day, lookback_days: int = 13, wi
 TOTALS = ("views", "seconds", "complete_views", "views_with_runtime")
 
 
-def week_memberships(days: DataFrame) -> DataFrame:
-    """(day, userID, current, previous, today) rows for every week end ``day`` touched by a user-day.
-
-    A user-day ``d`` is in the weeks ending ``d .. d+reach`` (``reach`` is 6, or
-    5 when its only views start at exactly 00:00) and therefore in the
-    *previous* week of the week ends ``d+7 .. d+7+reach``. One explode of
-    offsets 0..reach+7 emits both, so the user-days are read once; ``today``
-    marks offset 0, the user-day's own day.
+def _covered_runs(days: DataFrame) -> DataFrame:
+    """Mark, per user, the maximal runs of week ends whose week holds one of the user's views.
+
+    A user-day ``d`` covers the week ends ``d .. e`` with ``e = d + 6`` (or
+    ``d + 5`` when its only views start at exactly 00:00). Ordered by day
+    within each user, a row opens a new run when it starts after the running
+    maximum of ``e`` plus one; on the last row of a run the running values give
+    the run's first week end ``s``, its last ``t``, and the next run's first
+    day. One shuffle by user feeds every window here, and a user has at most
+    a few hundred days in a range, so no partition is hot.
     """
-    reach = F.when(F.col("inner") == 1, F.lit(6)).otherwise(F.lit(5))
-    carried = [c for c in TOTALS if c in days.columns]
-    exploded = days.select(
-        "userID", "d", *carried, reach.alias("reach"), F.explode(F.sequence(F.lit(0), reach + 7)).alias("offset")
+    by_user = Window.partitionBy("userID").orderBy("d")
+    before = by_user.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = by_user.rowsBetween(Window.unboundedPreceding, 0)
+    e = F.date_add("d", F.when(F.col("inner") == 1, F.lit(6)).otherwise(F.lit(5)))
+    runs = (
+        days.withColumn("e", e)
+        .withColumn("_prev_e", F.max("e").over(before))
+        .withColumn("_opens", F.col("_prev_e").isNull() | (F.col("d") > F.date_add("_prev_e", 1)))
+        .withColumn("s", F.max(F.when(F.col("_opens"), F.col("d"))).over(so_far))
+        .withColumn("t", F.max("e").over(so_far))
+        .withColumn("_next_d", F.lead("d").over(by_user))
+        .withColumn("_next_opens", F.lead("_opens").over(by_user))
     )
-    return exploded.select(
-        F.date_add("d", F.col("offset")).alias("day"),
-        "userID",
-        (F.col("offset") <= F.col("reach")).cast("int").alias("current"),
-        (F.col("offset") >= 7).cast("int").alias("previous"),
-        (F.col("offset") == 0).alias("today"),
-        *carried,
-    ).where((F.col("current") == 1) | (F.col("previous") == 1))
+    return runs.withColumn("closes", F.col("_next_d").isNull() | F.col("_next_opens"))
 
 
 def rolling_week_audience(views: DataFrame, first_day, last_day, with_totals: bool = False) -> DataFrame:
     """Per day: viewers of the trailing week, of the week before, lapsed viewers and churn.
 
-    Columns: day, weekly_active_users, previous_viewers, lapsed, hibernation.
-    With ``with_totals`` the same pipeline also yields the day's own totals --
+    Columns: day, weekly_active_users, previous_viewers, lapsed, hibernation
+    (only days with any count). A user with a run of covered week ends
+    ``[s, t]`` is a trailing-week viewer on ``s..t``, a previous-week viewer on
+    ``s+7..t+7``, and lapsed on ``max(s+7, t+1)..min(t+7, next-1)``, the days
+    after the run and before the user's next one. Each run therefore becomes
+    at most six +1/-1 events, summed per day and run up over the calendar:
+    work grows with the number of user-days, not seven or fourteen times it.
+
+    With ``with_totals`` the same rows also carry each user-day's own totals --
     started_views, daily_active_users, seconds, complete_views,
-    views_with_runtime -- carried on each user-day's offset-0 row, so the whole
-    daily audience comes from one scan and one chain of pre-aggregated shuffles.
+    views_with_runtime -- so the day's audience comes from one scan.
     """
     first, last = to_pydate(first_day), to_pydate(last_day)
     days = user_days(views, first, last, with_totals=with_totals)
-    today = F.col("today")
-    aggs = [F.max("current").alias("in_c"), F.max("previous").alias("in_p")]
-    if with_totals:
-        aggs += [F.sum(F.when(today, F.col(c))).alias(c) for c in TOTALS]
-    flags = (
-        week_memberships(days)
-        .where(F.col("day").between(as_date(first), as_date(last)))
-        .groupBy("day", "userID")
-        .agg(*aggs)
+    runs = _covered_runs(days)
+    closes = F.col("closes")
+    lapse_from = F.greatest(F.date_add("s", 7), F.date_add("t", 1))
+    lapse_to = F.least(
+        F.date_add("t", 7), F.coalesce(F.date_sub("_next_d", 1), F.date_add("t", 7))
     )
-    per_day = [
-        F.sum("in_c").cast("bigint").alias("weekly_active_users"),
-        F.sum("in_p").cast("bigint").alias("previous_viewers"),
-        F.count_if((F.col("in_p") == 1) & (F.col("in_c") == 0)).cast("bigint").alias("lapsed"),
+    zero = F.lit(0).cast("bigint")
+    null = F.lit(None).cast("bigint")
+    carried = [c for c in TOTALS if with_totals]
+
+    def event(day, active=0, previous=0, lapsed=0, when=None, today=False):
+        fields = [
+            day.alias("day"),
+            F.lit(active).cast("bigint").alias("active"),
+            F.lit(previous).cast("bigint").alias("previous"),
+            F.lit(lapsed).cast("bigint").alias("lapsed"),
+            (when if when is not None else F.lit(True)).alias("keep"),
+        ]
+        fields += [(F.col(c).cast("bigint") if today else null).alias(c) for c in carried]
+        if with_totals:
+            fields.append((F.lit(1) if today else F.lit(0)).cast("bigint").alias("viewer"))
+        return F.struct(*fields)
+
+    events = [
+        event(F.col("s"), active=1, when=closes),
+        event(F.date_add("t", 1), active=-1, when=closes),
+        event(F.date_add("s", 7), previous=1, when=closes),
+        event(F.date_add("t", 8), previous=-1, when=closes),
+        event(lapse_from, lapsed=1, when=closes & (lapse_from <= lapse_to)),
+        event(F.date_add(lapse_to, 1), lapsed=-1, when=closes & (lapse_from <= lapse_to)),
     ]
     if with_totals:
-        per_day += [
-            F.coalesce(F.sum("views"), F.lit(0)).cast("bigint").alias("started_views"),
-            F.count_if(F.col("views") > 0).cast("bigint").alias("daily_active_users"),
-            F.coalesce(F.sum("seconds"), F.lit(0)).cast("bigint").alias("seconds"),
-            F.coalesce(F.sum("complete_views"), F.lit(0)).cast("bigint").alias("complete_views"),
-            F.coalesce(F.sum("views_with_runtime"), F.lit(0)).cast("bigint").alias("views_with_runtime"),
+        # The user-day's own totals, on its own day: one viewer when it has views off midnight.
+        in_range = (F.col("views") > 0) & F.col("d").between(as_date(first), as_date(last))
+        events.append(event(F.col("d"), when=in_range, today=True))
+    extra = [F.col(f"ev.{c}") for c in carried] + ([F.col("ev.viewer")] if with_totals else [])
+    deltas = (
+        runs.select(F.explode(F.array(*events)).alias("ev"))
+        .where(F.col("ev.keep") & (F.col("ev.day") <= as_date(last)))
+        .select(
+            F.greatest(F.col("ev.day"), as_date(first)).alias("day"),
+            "ev.active",
+            "ev.previous",
+            "ev.lapsed",
+            *extra,
+        )
+        .groupBy("day")
+        .agg(
+            F.sum("active").alias("active"),
+            F.sum("previous").alias("previous"),
+            F.sum("lapsed").alias("lapsed_delta"),
+            *[F.sum(c).alias(c) for c in carried],
+            *([F.sum("viewer").alias("viewer")] if with_totals else []),
+        )
+    )
+    spark = views.sparkSession
+    ordered = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    totals = []
+    if with_totals:
+        totals = [
+            F.coalesce("views", zero).alias("started_views"),
+            F.coalesce("viewer", zero).alias("daily_active_users"),
+            F.coalesce("seconds", zero).alias("seconds"),
+            F.coalesce("complete_views", zero).alias("complete_views"),
+            F.coalesce("views_with_runtime", zero).alias("views_with_runtime"),
         ]
-    out = flags.groupBy("day").agg(*per_day)
-    return out.withColumn("hibernation", safe_ratio("lapsed", "previous_viewers"))
+    rolled = calendar(spark, first, last).join(deltas, "day", "left").select(
+        "day",
+        F.sum(F.coalesce("active", zero)).over(ordered).cast("bigint").alias("weekly_active_users"),
+        F.sum(F.coalesce("previous", zero)).over(ordered).cast("bigint").alias("previous_viewers"),
+        F.sum(F.coalesce("lapsed_delta", zero)).over(ordered).cast("bigint").alias("lapsed"),
+        *totals,
+    )
+    return rolled.withColumn("hibernation", safe_ratio("lapsed", "previous_viewers"))
 
 
 def signup_totals(users: DataFrame, first_day, last_day) -> DataFrame:
