@@ -2,11 +2,12 @@
 
 Daily distinct counts do not add up to weekly ones, and Spark has no distinct
 count over a sliding window. Views are first reduced to one row per
-(user, day) -- a map-side pre-aggregated shuffle that a hot user cannot skew --
-and each such row is then fanned out to the at most seven week ends whose week
-holds it, and to the seven after those, whose previous week holds it. Grouping
-by (week end, user) dedups and yields both flags, so churn is a flag
-comparison per user, not a join.
+(user, day) -- a map-side pre-aggregated shuffle that a hot user cannot skew.
+Per user, the days ordered in time form maximal runs of covered week ends;
+each run turns into at most six +1/-1 events (trailing-week viewer, previous-
+week viewer, lapsed), which are summed per day and run up over the calendar.
+Work grows with the number of user-days, and the only wide shuffle after the
+first is by user, where no group exceeds the days of the range.
 
 Sign-ups are counted per day and turned into trailing-week and running totals
 with windows over the calendar, which is already aggregated to one row per day.
