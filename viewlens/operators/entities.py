@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlens.functions.columns import safe_ratio
+from viewlens.functions.columns import safe_ratio, seconds_watched
 from viewlens.operators.dimensions import bounded_broadcast
 from viewlens.operators.metrics import (
     completed_views,
@@ -21,10 +21,11 @@ from viewlens.operators.metrics import (
     views_with_runtime,
     weekday_histogram,
 )
-from viewlens.functions.columns import seconds_watched
 from viewlens.operators.rankings import top_k
 
+
 def zero():
+    """A bigint 0, for filling counts of entities without views."""
     return F.lit(0).cast("bigint")
 
 

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewlens.functions.columns import floor_minutes, safe_ratio, seconds_watched
-from viewlens.operators.metrics import view_count
+from viewlens.functions.columns import floor_minutes, is_complete, safe_ratio, seconds_watched
+from viewlens.operators.metrics import completed_views, view_count, views_with_runtime
 
 
 def _order(metric_desc, keys_asc):
@@ -68,8 +68,6 @@ def tag_viewtime(rows: DataFrame, tag: str, k: int = 10, by=()) -> DataFrame:
 
 def tag_completion(rows: DataFrame, tag: str, k: int = 10, min_complete: int = 100, by=()) -> DataFrame:
     """Completion ratio per tag value among values with more than ``min_complete`` complete views."""
-    from viewlens.operators.metrics import completed_views, views_with_runtime
-
     by = list(by)
     agg = (
         rows.where(F.col(tag).isNotNull() & F.col("runtime").isNotNull())
@@ -181,8 +179,6 @@ def tag_summary(rows: DataFrame, tag: str) -> DataFrame:
     (tag, user) aggregation followed by a per-tag one, both pre-aggregated
     map-side.
     """
-    from viewlens.functions.columns import is_complete
-
     per_user = rows.groupBy(F.col(tag).alias("tag_value"), "userID").agg(
         view_count().alias("n"),
         F.sum("duration").alias("s"),
