@@ -36,3 +36,37 @@ def test_rolling_week_audience_matches_brute_force(spark):
         expected = _brute(rows, day)
         assert got.get(day, (0, 0, 0)) == expected, (day, got.get(day), expected)
         day += dt.timedelta(days=1)
+
+
+def test_rolling_entity_weeks_equal_copying_views_to_each_week(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from viewlens.operators import entities
+    from viewlens.operators.periods import rolling_week_rows
+    from viewlens.operators.rolling import rolling_entity_weeks
+    from viewlens.sources import tables
+
+    cols = ["week_end", "title", "started_views", "active_users", "seconds", "complete_views", "views_with_runtime"]
+    for dataset in ("sf0.001", "odd"):
+        v = tables.interactions(spark, f"{data_dir}/{dataset}")
+        for step in (1, 3):
+            fast = rolling_entity_weeks(v, "title", "2026-03-01", "2026-03-31", step).select(*cols)
+            copied = rolling_week_rows(v.where(F.col("title").isNotNull()), "2026-03-01", "2026-03-31", step)
+            slow = entities.weekly_entity_metrics(copied, "title").select(*cols)
+            assert sorted(map(tuple, fast.collect()), key=str) == sorted(map(tuple, slow.collect()), key=str)
+
+
+def test_daily_title_weeks_in_backfill(spark, small, scratch_dir):
+    import os
+
+    from viewlens.plans import backfill
+    from viewlens.sources import store
+
+    base = os.path.join(scratch_dir, "store")
+    out = backfill.backfill_daily_reports(
+        spark, small, "2026-03-01", "2026-03-05", step_days=1, store_dir=base, kinds=("content",)
+    )
+    titles = spark.read.parquet(f"{small}/titles.parquet").count()
+    assert sorted(r.rows for r in out.collect()) == [titles] * 5
+    table = store.read_report(spark, f"{base}/content_by_week_step1")
+    assert table.count() == table.select("id").distinct().count() == 5 * titles

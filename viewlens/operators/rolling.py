@@ -205,3 +205,109 @@ def signup_totals(users: DataFrame, first_day, last_day) -> DataFrame:
     return days.select(
         "day", trailing.cast("bigint").alias("new_users"), running.cast("bigint").alias("cumulative_users")
     ).where(F.col("day") >= as_date(first))
+
+
+ADDITIVE = ("views", "seconds", "complete_views", "views_with_runtime")
+
+
+def rolling_entity_weeks(views: DataFrame, key: str, first_week_end, last_week_end, step_days: int = 1) -> DataFrame:
+    """Per week end ``first + step*n <= last`` and value of ``key``: the week's views, distinct
+    viewers (NULL user one viewer), seconds, complete views and views with runtime.
+
+    For overlapping weeks (a step under seven days) without copying views to
+    every week that holds them: additive totals become +x/-x events over the
+    range of week ends each day reaches (seven, or six for views at exactly
+    00:00), distinct viewers become run events per (key, user) as in
+    ``rolling_week_audience``, and one running sum per key, evaluated at the
+    week ends, turns the events into weekly values. Keys without views are
+    absent.
+    """
+    first, last = to_pydate(first_week_end), to_pydate(last_week_end)
+    lo, hi = first - 6 * ONE_DAY, last + ONE_DAY
+    inner = ~at_midnight("firstEvent")
+    keyed = views.where(in_open_range("firstEvent", lo, hi) & F.col(key).isNotNull())
+    parts = keyed.groupBy(key, F.to_date("firstEvent").alias("d"), "userID").agg(
+        F.max(inner.cast("int")).alias("inner"),
+        *[
+            agg
+            for side, cond in (("in", inner), ("mid", ~inner))
+            for agg in (
+                F.count_if(cond).alias(f"views_{side}"),
+                F.coalesce(F.sum(F.when(cond, F.col("duration"))), F.lit(0)).alias(f"seconds_{side}"),
+                F.count_if(cond & is_complete()).alias(f"complete_views_{side}"),
+                F.count_if(cond & F.col("runtime").isNotNull()).alias(f"views_with_runtime_{side}"),
+            )
+        ],
+    )
+    by_user = Window.partitionBy(key, "userID").orderBy("d")
+    before = by_user.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = by_user.rowsBetween(Window.unboundedPreceding, 0)
+    e = F.date_add("d", F.when(F.col("inner") == 1, F.lit(6)).otherwise(F.lit(5)))
+    runs = (
+        parts.withColumn("e", e)
+        .withColumn("_prev_e", F.max("e").over(before))
+        .withColumn("_opens", F.col("_prev_e").isNull() | (F.col("d") > F.date_add("_prev_e", 1)))
+        .withColumn("s", F.max(F.when(F.col("_opens"), F.col("d"))).over(so_far))
+        .withColumn("t", F.max("e").over(so_far))
+        .withColumn("_next_opens", F.lead("_opens").over(by_user))
+        .withColumn("closes", F.lead("d").over(by_user).isNull() | F.col("_next_opens"))
+    )
+    null = F.lit(None).cast("bigint")
+
+    def event(day, viewers=None, values=None, when=None):
+        return F.struct(
+            day.alias("day"),
+            (viewers if viewers is not None else null).cast("bigint").alias("viewers"),
+            *[(values[m] if values is not None else null).cast("bigint").alias(m) for m in ADDITIVE],
+            (when if when is not None else F.lit(True)).alias("keep"),
+        )
+
+    def side(sign, suffix):
+        return {m: F.col(f"{m}_{suffix}") * sign for m in ADDITIVE}
+
+    closes = F.col("closes")
+    events = F.array(
+        event(F.col("s"), viewers=F.lit(1), when=closes),
+        event(F.date_add("t", 1), viewers=F.lit(-1), when=closes),
+        event(F.col("d"), values={m: F.col(f"{m}_in") + F.col(f"{m}_mid") for m in ADDITIVE}),
+        event(F.date_add("d", 7), values=side(-1, "in")),
+        event(F.date_add("d", 6), values=side(-1, "mid")),
+    )
+    deltas = (
+        runs.select(key, F.explode(events).alias("ev"))
+        .where(F.col("ev.keep") & (F.col("ev.day") <= as_date(last)))
+        .groupBy(key, F.col("ev.day").alias("day"))
+        .agg(
+            F.sum("ev.viewers").alias("viewers"),
+            *[F.sum(f"ev.{m}").alias(m) for m in ADDITIVE],
+        )
+        .withColumn("_at", F.lit(False))
+    )
+    anchors = (
+        deltas.select(key)
+        .distinct()
+        .select(
+            key,
+            F.explode(F.sequence(as_date(first), as_date(last), F.expr(f"INTERVAL {int(step_days)} DAYS"))).alias("day"),
+        )
+    )
+    zero = F.lit(0).cast("bigint")
+    marked = anchors.select(
+        key, "day", *[zero.alias(c) for c in ("viewers",) + ADDITIVE], F.lit(True).alias("_at")
+    )
+    running = Window.partitionBy(key).orderBy("day", "_at").rowsBetween(Window.unboundedPreceding, 0)
+    summed = deltas.unionByName(marked).select(
+        key,
+        "day",
+        "_at",
+        *[F.sum(F.coalesce(c, zero)).over(running).alias(c) for c in ("viewers",) + ADDITIVE],
+    )
+    return summed.where(F.col("_at") & (F.col("views") > 0)).select(
+        F.col("day").alias("week_end"),
+        key,
+        F.col("views").cast("bigint").alias("started_views"),
+        F.col("viewers").cast("bigint").alias("active_users"),
+        F.col("seconds").cast("bigint").alias("seconds"),
+        F.col("complete_views").cast("bigint").alias("complete_views"),
+        F.col("views_with_runtime").cast("bigint").alias("views_with_runtime"),
+    )

@@ -26,7 +26,7 @@ from viewlens.operators.metrics import (
     views_with_runtime,
 )
 from viewlens.operators.periods import calendar, days_rows, week_grid_rows, week_rows
-from viewlens.operators.rolling import rolling_week_audience, signup_totals
+from viewlens.operators.rolling import rolling_entity_weeks, rolling_week_audience, signup_totals
 from viewlens.sources import store, tables
 
 def _zeros(n: int):
@@ -170,9 +170,12 @@ def content_weeks(views: DataFrame, titles: DataFrame, first_week_end, last_week
     Keeps the week's summed ``seconds`` as well, from which lifetime whole
     minutes are later summed.
     """
-    spark = views.sparkSession
-    keyed = week_grid_rows(entities.in_catalogue(views, titles, "title"), first_week_end, last_week_end, step_days)
-    agg = entities.weekly_entity_metrics(keyed, "title")
+    catalogued = entities.in_catalogue(views, titles, "title")
+    if step_days < 7:
+        # Overlapping weeks: range and run events instead of copying views to every week.
+        agg = rolling_entity_weeks(catalogued, "title", first_week_end, last_week_end, step_days)
+    else:
+        agg = entities.weekly_entity_metrics(week_grid_rows(catalogued, first_week_end, last_week_end, step_days), "title")
     spine = titles.select(
         "title",
         "inventoryID",
