@@ -29,6 +29,7 @@ def test_subscription_lines_round_trip(spark, small, scratch_dir):
 
 def test_channel_file_last_line_wins(spark, scratch_dir):
     path = os.path.join(scratch_dir, "channels.txt")
+    # Made-up channel-file lines for the test: one id renamed on a later line.
     with open(path, "w") as out:
         out.write("Net A;Old Name;1;C1\n")
         out.write("Net B;Other;2;C2\n")
