@@ -64,3 +64,14 @@ def test_report_documents_keep_rank_order(spark):
     docs = {r.id: json.loads(r.data) for r in export.report_documents(sections).collect()}
     assert docs["hours"] == [{"label": "0", "value": 0.25}, {"label": "1", "value": 0.5}]
     assert docs["mix-T1"] == [{"label": "a", "value": 1.0}]
+
+
+def test_registered_views_answer_sql(spark, small):
+    names = tables.register_views(spark, small, ["interactions", "channels"])
+    assert names == ["interactions", "channels"]
+    row = spark.sql(
+        "SELECT count(*) AS n, count(DISTINCT channelID) AS c FROM interactions "
+        "WHERE channelID IN (SELECT channelID FROM channels)"
+    ).first()
+    direct = tables.interactions(spark, small).join(tables.channels(spark, small).select("channelID").distinct(), "channelID")
+    assert row.n == direct.count()

@@ -56,3 +56,15 @@ def content_metadata(spark: SparkSession, root: str) -> DataFrame:
 
 def epg_programs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "epg_programs")
+
+
+def register_views(spark: SparkSession, root: str, names=None) -> list[str]:
+    """Register the dataset's tables as temporary views for ``spark.sql``; returns their names.
+
+    Each view reads ``<root>/<name>.parquet`` with the declared schema, so SQL
+    over them gets the same types, pruning and pushdown as the jobs.
+    """
+    chosen = list(names) if names else list(schemas.BY_NAME)
+    for name in chosen:
+        read_table(spark, root, name).createOrReplaceTempView(name)
+    return chosen
