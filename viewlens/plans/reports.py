@@ -282,6 +282,22 @@ def weekly_channel_kpis(
     )
 
 
+def _missing_weeks(spark, table: str, grid_start, week_end) -> list:
+    """Grid week ends from ``grid_start`` to ``week_end`` that the stored weekly table lacks.
+
+    Reads only the distinct stored week ends (one per week, so the list is
+    bounded by the length of the grid).
+    """
+    from viewlens.operators.periods import period_dates
+
+    grid = period_dates(grid_start, week_end, 7)
+    stored = store.read_report(spark, table)
+    if stored is None:
+        return grid
+    have = {r.week_end for r in stored.select("week_end").distinct().collect()}
+    return [w for w in grid if w not in have]
+
+
 def _lifetime(stored: DataFrame, key: str, grid_start, week_end) -> DataFrame:
     g = as_date(grid_start)
     on_grid = F.col("week_end").between(g, as_date(week_end)) & (
@@ -301,10 +317,18 @@ def content_overview(
     store_dir: str | None = None,
 ) -> DataFrame:
     """Per catalogue title at a week end: lifetime views and minutes from the stored weekly table,
-    this week's audience, completion, hour and weekday shares and top devices."""
+    this week's audience, completion, hour and weekday shares and top devices.
+
+    Grid weeks missing from ``content_by_week`` are computed and stored first;
+    weeks already stored are read, not recomputed.
+    """
     views, titles = tables.interactions(spark, root), tables.titles(spark, root)
-    weekly_content_kpis(spark, root, grid_start, week_end, store_dir)
-    stored = store.read_report(spark, _table(spark, root, store_dir, "content_by_week"))
+    weekly = _table(spark, root, store_dir, "content_by_week")
+    missing = _missing_weeks(spark, weekly, grid_start, week_end)
+    if missing:
+        # Only the grid weeks the table lacks are computed; stored weeks are read back.
+        weekly_content_kpis(spark, root, min(missing), max(missing), store_dir)
+    stored = store.read_report(spark, weekly)
     lifetime = _lifetime(stored, "title", grid_start, week_end)
     week = entities.in_catalogue(week_rows(views, week_end), titles, "title")
     profile = entities.week_profile(week, "title")
@@ -352,11 +376,18 @@ def channel_overview(
     store_dir: str | None = None,
 ) -> DataFrame:
     """Per mapped channel at a week end: lifetime views and minutes from the stored weekly table,
-    this week's audience, completion and hour and weekday counts."""
+    this week's audience, completion and hour and weekday counts.
+
+    Grid weeks missing from ``channel_by_week`` are computed and inserted
+    first; weeks already stored are read, not recomputed.
+    """
     views = tables.interactions(spark, root)
     names = channel_map(tables.channels(spark, root))
-    weekly_channel_kpis(spark, root, grid_start, week_end, store_dir)
-    stored = store.read_report(spark, _table(spark, root, store_dir, "channel_by_week"))
+    weekly = _table(spark, root, store_dir, "channel_by_week")
+    missing = _missing_weeks(spark, weekly, grid_start, week_end)
+    if missing:
+        weekly_channel_kpis(spark, root, min(missing), max(missing), store_dir)
+    stored = store.read_report(spark, weekly)
     lifetime = _lifetime(stored, "channelID", grid_start, week_end)
     week = entities.in_catalogue(week_rows(views, week_end), names, "channelID")
     profile = entities.week_profile(week, "channelID")
