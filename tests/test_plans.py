@@ -1,5 +1,7 @@
 """Physical-plan checks: pushdown and pruning reach the scan, and no job runs Python per row."""
 
+import contextlib
+import io
 import os
 
 import pytest
@@ -17,7 +19,11 @@ from viewlens.sources.scans import scan_range
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The formatted physical plan, as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 def test_range_predicate_and_columns_reach_the_parquet_scan(spark, small):
