@@ -38,8 +38,10 @@ def store_root(spark: SparkSession, root: str) -> str:
     after the dataset so that two datasets never share report tables.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-    name = os.path.basename(os.path.normpath(str(root))) or "dataset"
-    digest = hashlib.sha1(os.path.abspath(str(root)).encode()).hexdigest()[:10]
+    text = str(root).rstrip("/")
+    name = text.rsplit("/", 1)[-1] or "dataset"
+    where = text if "://" in text else os.path.abspath(text)
+    digest = hashlib.sha1(where.encode()).hexdigest()[:10]
     return f"{base.rstrip('/')}/viewlens/{name}-{digest}"
 
 
