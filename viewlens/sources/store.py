@@ -53,8 +53,18 @@ def version_path(table: str, version: int) -> str:
     return f"{table.rstrip('/')}/v{version}"
 
 
+def _surely_missing(path: str) -> bool:
+    """True when ``path`` is on the local file system and does not exist (no read attempted)."""
+    if "://" in path and not path.startswith("file:"):
+        return False
+    local = path[len("file:"):] if path.startswith("file:") else path
+    return not os.path.exists(local.replace("///", "/", 1) if local.startswith("///") else local)
+
+
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
     """Versions of ``table`` whose write has been committed and logged, ascending."""
+    if _surely_missing(_log_path(table)):
+        return []
     try:
         log = spark.read.schema(LOG_SCHEMA).json(_log_path(table))
         return sorted(r.version for r in log.select("version").distinct().collect())
