@@ -33,11 +33,16 @@ LOG_SCHEMA = "version long, rows_written string"
 def store_root(spark: SparkSession, root: str) -> str:
     """Default folder of the report tables made from the dataset at ``root``.
 
-    It lies under the shared folder the cluster names in ``spark.checkpoint.dir``
-    when that is set, else under the session's warehouse folder, and is named
-    after the dataset so that two datasets never share report tables.
+    It lies under ``viewlens.store.dir`` when the session sets it, else under
+    the shared folder the cluster names in ``spark.checkpoint.dir``, else under
+    the session's warehouse folder, and is named after the dataset so that two
+    datasets never share report tables.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    base = (
+        spark.conf.get("viewlens.store.dir", None)
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
     text = str(root).rstrip("/")
     name = text.rsplit("/", 1)[-1] or "dataset"
     where = text if "://" in text else os.path.abspath(text)
