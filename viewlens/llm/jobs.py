@@ -8,7 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.llm import packing
+from viewlens.llm import packing, quality, toxicity
+from viewlens.llm.storage import settled
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -24,3 +25,23 @@ def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None =
     """Every document cut into pieces and packed into sequences of 1024 tokens, with a checksum of each piece's ids."""
     pieces = packing.pack(table(spark, root, "documents"), rank_file(tokenizer_dir))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+HELD_OUT = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity score. A third of the ids, by checksum, is held out: its labels are never learned from."""
+    docs = table(spark, root, "documents")
+    model = toxicity.fit(docs, table(spark, root, "labels").where(~HELD_OUT))
+    scored = docs.select("doc_id", HELD_OUT.alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality score. A third of the ids, by checksum, is held out: its labels are never learned from."""
+    docs = table(spark, root, "documents")
+    measured = settled(docs.select("doc_id", quality.statistics_of("text").alias("statistics")))
+    model = quality.fit(measured.join(table(spark, root, "labels").where(~HELD_OUT).select("doc_id", "quality"), "doc_id"))
+    scored = measured.select("doc_id", HELD_OUT.alias("held_out"), model.score(F.col("statistics")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
