@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.llm import packing, quality, toxicity
+from viewlens.llm import packing, quality, simhash, toxicity
 from viewlens.llm.storage import settled
 
 
@@ -45,3 +45,9 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     model = quality.fit(measured.join(table(spark, root, "labels").where(~HELD_OUT).select("doc_id", "quality"), "doc_id"))
     scored = measured.select("doc_id", HELD_OUT.alias("held_out"), model.score(F.col("statistics")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's SimHash of three-word shingles, and the smallest id among its near copies (two bits at most)."""
+    groups = simhash.near_groups(table(spark, root, "documents"))
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
