@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.llm import packing, quality, simhash, toxicity
+from viewlens.llm import packing, quality, secrets, sharding, simhash, toxicity
 from viewlens.llm.storage import settled
 
 
@@ -51,3 +51,22 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document's SimHash of three-word shingles, and the smallest id among its near copies (two bits at most)."""
     groups = simhash.near_groups(table(spark, root, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def shuffled_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents dealt to 40 shards in random order, with the size and checksum of each text as written."""
+    dealt = sharding.shuffled(table(spark, root, "documents"), 40)
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + sharding.OVERHEAD
+    return dealt.select(
+        "doc_id", size.alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def secret_ownership(spark: SparkSession, root: str) -> DataFrame:
+    """The secrets of every document, and how many of them look live: held by few sources instead of copied widely."""
+    found = secrets.scan(table(spark, root, "documents"))
+    written = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"), F.sha2(written, 256).alias("base_sha256"), written.alias("spans"), F.size("live").cast("long").alias("n_live")
+    )

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlens.llm.hashing import mixed, word_hashes
@@ -17,7 +17,10 @@ from viewlens.llm.storage import settled
 # Words and word pairs are counted in tables of fixed size, whatever the vocabulary.
 WORD_BITS = 18
 PAIR_BITS = 20
-DISCOUNT = 0.75
+WORD_DISCOUNT = 3.0
+PAIR_DISCOUNT = 5.0
+# A word speaks for toxicity when it does so by this many nats more than the text's median word.
+LEAST_EVIDENCE = 1.5
 
 _IS_WORD = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
 
@@ -43,19 +46,23 @@ class ToxicityModel:
     shift: float = 0.0
 
     def margin(self, text: str | None) -> float:
-        """Mean over the words of the toxic less the ordinary log-likelihood; NaN without words."""
+        """How much likelier the toxic model finds a text than the ordinary one, per word; NaN without words.
+
+        A text's language and topic shift the likelihood ratio of all its words. The median word shows that
+        shift, so only what exceeds it clearly is summed.
+        """
         slots = word_slots(text)
         if not len(slots):
             return float("nan")
         before, after = slots[:-1], slots[1:]
         pairs = pair_slots(before, after)
-        likely = [self.pairs[c, pairs] + self.left[c, before] * self.words[c, after] for c in (0, 1)]
-        first = np.log(self.words[1, slots[0]] / self.words[0, slots[0]])
-        return float((first + np.log(likely[1] / likely[0]).sum()) / len(slots))
+        likely = self.pairs[:, pairs] + self.left[:, before] * self.words[:, after]
+        ratios = np.log(np.append(self.words[1, slots[0]] / self.words[0, slots[0]], likely[1] / likely[0]))
+        return float(np.maximum(ratios - np.median(ratios) - LEAST_EVIDENCE, 0).mean())
 
     def score(self, text: Column) -> Column:
         """Probability, from 0 to 1, that a text is toxic. Texts without words get 0."""
-        model = text_session().sparkContext.broadcast(self)
+        model = SparkSession.active().sparkContext.broadcast(self)
 
         @F.pandas_udf("double")
         def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -67,12 +74,6 @@ class ToxicityModel:
         return scored(text)
 
 
-def text_session():
-    from pyspark.sql import SparkSession
-
-    return SparkSession.active()
-
-
 def backoff_counts(docs: DataFrame, text_col: str) -> np.ndarray:
     """For each word slot, how many of 64 classes of preceding words it follows, over all texts."""
 
@@ -91,41 +92,50 @@ def backoff_counts(docs: DataFrame, text_col: str) -> np.ndarray:
     return counts
 
 
-def class_counts(sample: DataFrame, text_col: str, label_col: str) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
-    """Counts per class of each word slot, and of the word pairs that occur more than once as (class, before, word, n)."""
+def class_counts(sample: DataFrame, text_col: str, label_col: str) -> DataFrame:
+    """For each class and word pair, how many different words precede it: (label, before, word, n).
+
+    As usual in Kneser-Ney models, these counts ignore how often a passage is copied.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            keys = [np.empty(0, np.int64)]
             for label, text in zip(rows.column(0).to_pylist(), rows.column(1)):
-                slots = word_slots(text.as_py())
-                keys.append((((np.append(0, slots[:-1]) << WORD_BITS) | slots) << 1 | int(label))[: len(slots)])
-            pairs, counts = np.unique(np.concatenate(keys), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts.astype(np.int64))], names=["pair", "n"])
-
-    counted = settled(sample.select(label_col, text_col).mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")))
-    single = counted.groupBy((F.col("pair").bitwiseAND((2 << WORD_BITS) - 1)).alias("word")).agg(F.sum("n").alias("n")).toArrow()
-    often = counted.where("n > 1").toArrow()
-    words = np.zeros((2, 1 << WORD_BITS))
-    at = single["word"].to_numpy()
-    words[at & 1, at >> 1] = single["n"].to_numpy()
-    pairs = often["pair"].to_numpy()
-    return words, (pairs & 1, pairs >> (1 + WORD_BITS), (pairs >> 1) & ((1 << WORD_BITS) - 1), often["n"].to_numpy())
-
-
-def smoothed(words: np.ndarray, pairs: tuple[np.ndarray, ...], backoff: np.ndarray) -> ToxicityModel:
-    """Kneser-Ney smoothing with absolute discounts: pairs back off to the class's words, and these to the shared counts."""
+                slots = word_slots(text.as_py()).astype(np.int32)
+                padded = np.append(np.zeros(2, np.int32), slots)
+                columns = [np.full(len(slots), label, np.int32), padded[: len(slots)], padded[1 : len(slots) + 1], slots]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["label", "earlier", "before", "word"])
+
+    runs = sample.select(label_col, text_col).mapInArrow(run, "label int, earlier int, before int, word int").distinct()
+    return settled(runs.groupBy("label", "before", "word").agg(F.count("*").alias("n")))
+
+
+def smoothed(pairs: DataFrame, backoff: np.ndarray) -> ToxicityModel:
+    """Kneser-Ney smoothing with absolute discounts: pairs back off to the class's words, and these to the shared counts.
+
+    What reaches the driver is bounded by the word slots and by the size of the labelled sample.
+    """
+
+    def table(df: DataFrame) -> np.ndarray:
+        counts = np.zeros((2, 1 << WORD_BITS))
+        got = df.toArrow()
+        counts[got["label"].to_numpy(), got["slot"].to_numpy()] = got["n"].to_numpy()
+        return counts
+
+    words = table(pairs.groupBy("label", F.col("word").alias("slot")).agg(F.count("*").alias("n")))
+    contexts = table(pairs.groupBy("label", F.col("before").alias("slot")).agg(F.sum("n").alias("n")))
     shared = (backoff + 0.5) / (backoff + 0.5).sum()
-    totals = np.maximum(words.sum(axis=1, keepdims=True), 1)
-    kept = np.maximum(words - DISCOUNT, 0) / totals
+    kept = np.maximum(words - WORD_DISCOUNT, 0) / np.maximum(words.sum(axis=1, keepdims=True), 1)
     single = kept + (1 - kept.sum(axis=1, keepdims=True)) * shared
-    label, before, word, n = pairs
-    share = (n - DISCOUNT) / np.maximum(words[label, before], n)
-    left = np.ones_like(words)
+
+    often = pairs.where(F.col("n") > PAIR_DISCOUNT).toArrow()
+    label, before, word, n = (often[c].to_numpy() for c in ("label", "before", "word", "n"))
+    share = (n - PAIR_DISCOUNT) / np.maximum(contexts[label, before], 1)
+    left = np.ones_like(contexts)
     np.subtract.at(left, (label, before), share)
-    table = np.zeros((2, 1 << PAIR_BITS))
-    np.add.at(table, (label, pair_slots(before, word)), share)
-    return ToxicityModel(single.astype(np.float32), np.maximum(left, 0.01).astype(np.float32), table.astype(np.float32))
+    seen = np.zeros((2, 1 << PAIR_BITS))
+    np.add.at(seen, (label, pair_slots(before.astype(np.int64), word.astype(np.int64))), share)
+    return ToxicityModel(single.astype(np.float32), left.astype(np.float32), seen.astype(np.float32))
 
 
 def logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -171,7 +181,7 @@ def fit(
         .join(F.broadcast(chosen), "_id")
         .select("_label", "_text", (F.pmod(F.xxhash64("_id", F.lit("calibrate")), F.lit(4)) == 0).alias("_calibrate"))
     )
-    model = smoothed(*class_counts(sample.where("not _calibrate"), "_text", "_label"), backoff_counts(docs, text_col))
+    model = smoothed(class_counts(sample.where("not _calibrate"), "_text", "_label"), backoff_counts(docs, text_col))
 
     @F.pandas_udf("double")
     def margin(texts: pd.Series) -> pd.Series:
