@@ -5,10 +5,10 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.llm import packing, quality, secrets, sharding, simhash, toxicity
+from viewlens.llm import decontamination, packing, quality, secrets, sharding, simhash, syncmers, toxicity
 from viewlens.llm.storage import settled
 
 
@@ -27,23 +27,25 @@ def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None =
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
-HELD_OUT = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+def held_out() -> Column:
+    """Whether the labels of a document are kept from learning: a third of the ids, by checksum."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's toxicity score. A third of the ids, by checksum, is held out: its labels are never learned from."""
+    """Every document's toxicity score. Labels of held-out documents are never learned from."""
     docs = table(spark, root, "documents")
-    model = toxicity.fit(docs, table(spark, root, "labels").where(~HELD_OUT))
-    scored = docs.select("doc_id", HELD_OUT.alias("held_out"), model.score(F.col("text")).alias("score"))
+    model = toxicity.fit(docs, table(spark, root, "labels").where(~held_out()))
+    scored = docs.select("doc_id", held_out().alias("held_out"), model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's quality score. A third of the ids, by checksum, is held out: its labels are never learned from."""
+    """Every document's quality score. Labels of held-out documents are never learned from."""
     docs = table(spark, root, "documents")
     measured = settled(docs.select("doc_id", quality.statistics_of("text").alias("statistics")))
-    model = quality.fit(measured.join(table(spark, root, "labels").where(~HELD_OUT).select("doc_id", "quality"), "doc_id"))
-    scored = measured.select("doc_id", HELD_OUT.alias("held_out"), model.score(F.col("statistics")).alias("score"))
+    model = quality.fit(measured.join(table(spark, root, "labels").where(~held_out()).select("doc_id", "quality"), "doc_id"))
+    scored = measured.select("doc_id", held_out().alias("held_out"), model.score(F.col("statistics")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -70,3 +72,27 @@ def secret_ownership(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", count("assign"), count("access"), count("hex"), F.sha2(written, 256).alias("base_sha256"), written.alias("spans"), F.size("live").cast("long").alias("n_live")
     )
+
+
+def last_quarter_replaced(text: str, following: str) -> str:
+    """`text` with its last quarter of characters replaced by as many from the start of `following`, or all it has."""
+    quarter = len(text) // 4
+    return text[: len(text) - quarter] + following[:quarter]
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's fingerprint, and how alike it is to that of an edited copy and that of the next document."""
+    return syncmers.compared(syncmers.followed(table(spark, root, "documents")), last_quarter_replaced)
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, its words inside 13-word passages of benchmark items, those items, and whether it counts as contaminated."""
+    found = decontamination.contamination(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        decontamination.contaminated().alias("contaminated"),
+    )
