@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Words are runs of digits, letters and non-ASCII characters.
 GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD_OF_EITHER_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def words_of(text: Column | str) -> Column:
@@ -79,7 +79,7 @@ def contamination(
         .agg(F.collect_set("span").alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
         .select("key", covered["n"].cast("long").alias("n_hit"), "items")
     )
-    counted = docs.select(key, F.regexp_count(F.coalesce(text_col, F.lit("")), F.lit(WORD)).cast("long").alias("n_words"))
+    counted = docs.select(key, F.regexp_count(F.coalesce(text_col, F.lit("")), F.lit(WORD_OF_EITHER_CASE)).cast("long").alias("n_words"))
     return counted.join(found, "key", "left").select(
         F.col(f"key.{id_col}").alias(id_col),
         F.col("key.col2").alias("text_hash"),
