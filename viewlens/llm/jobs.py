@@ -12,6 +12,10 @@ from viewlens.llm import decontamination, packing, quality, secrets, sharding, s
 from viewlens.llm.storage import settled
 
 
+# Texts that score at least this count as toxic.
+TOXIC = 0.7
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
@@ -37,7 +41,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents")
     model = toxicity.fit(docs, table(spark, root, "labels").where(~held_out()))
     scored = docs.select("doc_id", held_out().alias("held_out"), model.score(F.col("text")).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:

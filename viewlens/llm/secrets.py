@@ -87,20 +87,19 @@ def scan(
 
 def redacted(text: Column | str, spans: Column | str, mark: str = "<SECRET>") -> Column:
     """Each text with the values of `spans` replaced by `mark`; values that overlap are replaced together."""
-
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, found: pd.Series) -> pd.Series:
-        return pd.Series([redact(t, s, mark) for t, s in zip(texts, found)], dtype=object)
-
-    return cut(text, spans)
-
-
-def redact(text: str | None, spans, mark: str) -> str | None:
-    if text is None or spans is None or not len(spans):
-        return text
-    kept, done = [], 0
-    for start, end in sorted((s["value_start"], s["value_end"]) for s in spans):
-        if start >= done:
-            kept += [text[done:start], mark]
-        done = max(done, end)
-    return "".join(kept) + text[done:]
+    text, spans = (F.col(c) if isinstance(c, str) else c for c in (text, spans))
+    values = F.array_sort(F.transform(spans, lambda s: F.struct(s["value_start"].alias("start"), s["value_end"].alias("end"))))
+    cut = F.aggregate(
+        values,
+        F.struct(F.lit("").alias("kept"), F.lit(0).alias("done")),
+        lambda so_far, value: F.struct(
+            F.when(
+                value["start"] >= so_far["done"],
+                F.concat(so_far["kept"], F.substring(text, so_far["done"] + 1, value["start"] - so_far["done"]), F.lit(mark)),
+            )
+            .otherwise(so_far["kept"])
+            .alias("kept"),
+            F.greatest(so_far["done"], value["end"]).alias("done"),
+        ),
+    )
+    return F.when(F.size(spans) > 0, F.concat(cut["kept"], F.substring(text, cut["done"] + 1, F.length(text)))).otherwise(text)

@@ -101,13 +101,18 @@ def class_counts(sample: DataFrame, text_col: str, label_col: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             for label, text in zip(rows.column(0).to_pylist(), rows.column(1)):
-                slots = word_slots(text.as_py()).astype(np.int32)
-                padded = np.append(np.zeros(2, np.int32), slots)
-                columns = [np.full(len(slots), label, np.int32), padded[: len(slots)], padded[1 : len(slots) + 1], slots]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["label", "earlier", "before", "word"])
+                slots = word_slots(text.as_py())
+                padded = np.append(np.zeros(2, np.int64), slots)
+                earlier, before = padded[: len(slots)], padded[1 : len(slots) + 1]
+                packed = (((label << WORD_BITS | before) << WORD_BITS | slots) << WORD_BITS) | earlier
+                yield pa.RecordBatch.from_arrays([pa.array(np.unique(packed))], names=["run"])
+
+    def field(name: str, shift: int) -> Column:
+        return F.shiftright("pair", shift).bitwiseAND((1 << WORD_BITS) - 1).cast("int").alias(name)
 
-    runs = sample.select(label_col, text_col).mapInArrow(run, "label int, earlier int, before int, word int").distinct()
-    return settled(runs.groupBy("label", "before", "word").agg(F.count("*").alias("n")))
+    runs = sample.select(label_col, text_col).mapInArrow(run, "run long").distinct()
+    counts = runs.groupBy(F.shiftright("run", WORD_BITS).alias("pair")).agg(F.count("*").alias("n"))
+    return settled(counts.select(field("label", 2 * WORD_BITS), field("before", WORD_BITS), field("word", 0), "n"))
 
 
 def smoothed(pairs: DataFrame, backoff: np.ndarray) -> ToxicityModel:
@@ -161,7 +166,7 @@ def fit(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
-    max_labelled: int = 8000,
+    max_labelled: int = 6000,
 ) -> ToxicityModel:
     """Learn the models from `labels` (id and 0 or 1) and the texts of `docs`.
 
@@ -188,6 +193,6 @@ def fit(
         return pd.Series([shared.value.margin(t) for t in texts], dtype=float)
 
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    held = sample.where("_calibrate").select("_label", margin("_text").alias("margin")).where("not isnan(margin)").toArrow()
+    held = sample.where("_calibrate").select("_label", margin("_text").alias("margin")).where("margin is not null and not isnan(margin)").toArrow()
     model.slope, model.shift = logistic(held["margin"].to_numpy(), held["_label"].to_numpy())
     return model
