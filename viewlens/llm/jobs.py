@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.llm import decontamination, packing, quality, secrets, sharding, simhash, syncmers, toxicity
+from viewlens.llm import decontamination, packing, quality, secrets, sharding, simhash, substrings, syncmers, toxicity
 from viewlens.llm.storage import settled
 
 
@@ -100,3 +100,9 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         decontamination.contaminated().alias("contaminated"),
     )
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, how many of its words lie in passages of 35 words or more that the corpus repeats, and a checksum of the rest."""
+    found = substrings.without_repeats(table(spark, root, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
