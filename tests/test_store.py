@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from viewlens.sources import store
 
 
@@ -54,3 +56,35 @@ def test_uncommitted_version_is_invisible(spark, scratch_dir):
 
 def test_missing_table_reads_as_none(spark, scratch_dir):
     assert store.read_report(spark, os.path.join(scratch_dir, "nothing")) is None
+
+
+def test_added_columns_are_kept(spark, scratch_dir):
+    wide = spark.createDataFrame([("2", 2, "x"), ("3", 3, None)], "id string, v int, note string")
+    for write, want in ((store.upsert, [("1", 1, None), ("2", 2, "x"), ("3", 3, None)]), (store.insert_new, [("1", 1, None), ("2", 1, None), ("3", 3, None)])):
+        table = os.path.join(scratch_dir, write.__name__)
+        store.replace(spark, _rows(spark, [("1", 1), ("2", 1)]), table)
+        assert sorted(map(tuple, write(spark, wide, table, ["id"]).collect())) == want
+        again = write(spark, _rows(spark, [("1", 1)]), table, ["id"])
+        assert sorted(map(tuple, again.collect())) == want
+
+
+def test_replace_where_drops_what_the_condition_names(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "t")
+    store.replace(spark, _rows(spark, [("1", 1), ("2", 2), ("3", None)]), table)
+    assert _table(store.replace_where(spark, _rows(spark, [("4", 9)]), table, F.col("v") > 1)) == [("1", 1), ("3", None), ("4", 9)]
+    assert _table(store.replace_where(spark, _rows(spark, []), table, F.col("v") == 9)) == [("1", 1), ("3", None)]
+
+
+def test_existing_table_on_another_default_file_system(spark, scratch_dir):
+    """A path without a scheme belongs to the cluster's default file system, not to the local disk."""
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    before = hadoop.get("fs.defaultFS")
+    mounts = {f"fs.viewfs.mounttable.x.link.{m}": f"file://{t}" for m, t in (("/reports", scratch_dir), ("/tmp", "/tmp"))}
+    for key, value in {**mounts, "fs.defaultFS": "viewfs://x/"}.items():
+        hadoop.set(key, value)
+    try:
+        store.replace(spark, _rows(spark, [("1", 1), ("2", 2)]), "/reports/t")
+        assert _table(store.upsert(spark, _rows(spark, [("3", 3)]), "/reports/t", ["id"])) == [("1", 1), ("2", 2), ("3", 3)]
+        assert os.path.isdir(os.path.join(scratch_dir, "t", "v1"))
+    finally:
+        hadoop.set("fs.defaultFS", before)

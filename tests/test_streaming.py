@@ -1,6 +1,7 @@
 """Streams stopped and restarted over a growing folder end equal to the batch result."""
 
 import os
+import time
 
 import pyarrow.parquet as pq
 
@@ -38,6 +39,10 @@ def test_ingest_and_counts_survive_restarts(spark, small, scratch_dir):
         if step == 0:
             # Fold the first run's partials into a snapshot; later batches add on top of it.
             counts.compact(spark, os.path.join(base, "daily_service_counts"), ["day"])
+        if step == 0:
+            # Later files carry a time long before the ones already read.
+            for p in parts[2:]:
+                os.utime(p, (time.time() - 30 * 86400,) * 2)
     assert_matches_sql(ingested, small, streams.STREAM_INTERACTIONS_INGEST_SQL)
     assert_matches_sql(daily, small, streams.STREAM_DAILY_SERVICE_COUNTS_SQL)
     assert_matches_sql(hourly, small, streams.STREAM_HOURLY_CHANNEL_VIEWS_SQL)

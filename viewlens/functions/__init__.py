@@ -24,6 +24,7 @@ from viewlens.functions.periods import (
     day_key,
     hour_of_day,
     in_open_range,
+    rows_between,
     month_text,
     week_end_key,
     weekday_number,
@@ -39,6 +40,7 @@ __all__ = [
     "hours_label",
     "hour_of_day",
     "in_open_range",
+    "rows_between",
     "is_complete",
     "month_text",
     "package_label",

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -61,6 +61,20 @@ def in_open_range(ts, start, end) -> Column:
     return cond
 
 
+def in_months(df: DataFrame, start, end) -> DataFrame:
+    """On a table partitioned by ``month``, only the months that a range touches; any other table unchanged."""
+    if "month" in df.columns and start is not None:
+        df = df.where(F.col("month") >= _text(start)[:7])
+    if "month" in df.columns and end is not None:
+        df = df.where(F.col("month") <= _text(end)[:7])
+    return df
+
+
+def rows_between(df: DataFrame, start, end) -> DataFrame:
+    """Views with ``start < firstEvent < end``, from the months touched alone where the table has months."""
+    return in_months(df, start, end).where(in_open_range("firstEvent", start, end))
+
+
 MICROS_PER_DAY = 86_400_000_000
 
 

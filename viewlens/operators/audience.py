@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlens.functions.columns import is_complete, safe_ratio
-from viewlens.functions.periods import as_timestamp
+from viewlens.functions.periods import as_timestamp, in_months
 from viewlens.operators.metrics import completed_views, view_count, views_with_runtime
 
 
@@ -116,7 +116,7 @@ def half_open(df: DataFrame, column: str, start, end) -> DataFrame:
         cond = cond & (F.col(column) >= as_timestamp(start))
     if end is not None:
         cond = cond & (F.col(column) < as_timestamp(end))
-    return df.where(cond)
+    return in_months(df, start, end).where(cond) if column == "firstEvent" else df.where(cond)
 
 
 def viewer_profile(rows: DataFrame, packages: DataFrame) -> DataFrame:

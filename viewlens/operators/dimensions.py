@@ -1,9 +1,7 @@
 """Catalogue dimensions: channel names, titles, content metadata and guide genres.
 
-Catalogue tables are small and stay small as the view log grows, so joins to
-them are broadcast -- but only after a bounded count confirms the size, so a
-catalogue that unexpectedly grows falls back to a shuffle join instead of
-exhausting executor memory.
+Joins carry no hints: from the sizes it finds at run time, Spark broadcasts a
+small catalogue and shuffles one that has grown.
 """
 
 from __future__ import annotations
@@ -11,20 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that joins may broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap whatever
-    the table's size.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def channel_map(channels: DataFrame) -> DataFrame:
     """One row per channelID: the name on its line with the greatest ``line_no``, as stored."""
     return channels.groupBy("channelID").agg(
@@ -34,7 +18,7 @@ def channel_map(channels: DataFrame) -> DataFrame:
 
 def with_channel_names(df: DataFrame, names: DataFrame) -> DataFrame:
     """Left-join current channel names on ``channelID``; unknown ids get NULL."""
-    return df.join(bounded_broadcast(names), "channelID", "left")
+    return df.join(names, "channelID", "left")
 
 
 def epg_genre_documents(epg: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlens.functions.columns import safe_ratio, seconds_watched
-from viewlens.operators.dimensions import bounded_broadcast
 from viewlens.operators.metrics import (
     completed_views,
     distinct_viewers,
@@ -31,7 +30,7 @@ def zero():
 
 def in_catalogue(rows: DataFrame, catalogue: DataFrame, key: str) -> DataFrame:
     """Views whose ``key`` is in the catalogue (exact match)."""
-    return rows.join(bounded_broadcast(catalogue.select(key).distinct()), key, "left_semi")
+    return rows.join(catalogue.select(key).distinct(), key, "left_semi")
 
 
 def weekly_entity_metrics(keyed: DataFrame, key: str) -> DataFrame:

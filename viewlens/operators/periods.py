@@ -18,7 +18,7 @@ from viewlens.functions.periods import (
     as_date,
     at_midnight,
     day_key,
-    in_open_range,
+    rows_between,
     to_pydate,
     week_end_key,
 )
@@ -33,25 +33,28 @@ def week_bounds(week_end):
 
 def week_rows(df: DataFrame, week_end) -> DataFrame:
     """Views of the week ending A: ``A-6 00:00 < firstEvent < A+1 00:00``."""
-    lo, hi = week_bounds(week_end)
-    return df.where(in_open_range("firstEvent", lo, hi))
+    return rows_between(df, *week_bounds(week_end))
 
 
 def previous_week_rows(df: DataFrame, week_end) -> DataFrame:
     return week_rows(df, to_pydate(week_end) - 7 * ONE_DAY)
 
 
+def month_bounds(anchor):
+    d = to_pydate(anchor)
+    return d - 30 * ONE_DAY, d
+
+
 def month_rows(df: DataFrame, anchor) -> DataFrame:
     """Thirty days before the anchor: ``D-30 00:00 < firstEvent < D 00:00``."""
-    d = to_pydate(anchor)
-    return df.where(in_open_range("firstEvent", d - 30 * ONE_DAY, d))
+    return rows_between(df, *month_bounds(anchor))
 
 
 def days_rows(df: DataFrame, first_day, last_day) -> DataFrame:
     """Views of days first..last with a ``day`` key; exact midnights are in no day."""
     lo, hi = to_pydate(first_day), to_pydate(last_day) + ONE_DAY
     return (
-        df.where(in_open_range("firstEvent", lo, hi))
+        rows_between(df, lo, hi)
         .withColumn("day", day_key())
         .where(F.col("day").isNotNull())
     )
@@ -67,7 +70,7 @@ def week_grid_rows(df: DataFrame, first_week_end, last_week_end, step_days: int
         return rolling_week_rows(df, first_week_end, last_week_end, step_days)
     first, last = to_pydate(first_week_end), to_pydate(last_week_end)
     lo, hi = first - 6 * ONE_DAY, last + ONE_DAY
-    keyed = df.where(in_open_range("firstEvent", lo, hi)).withColumn(
+    keyed = rows_between(df, lo, hi).withColumn(
         "week_end", week_end_key("firstEvent", first)
     )
     cond = F.col("week_end").between(as_date(first), as_date(last))
@@ -87,7 +90,7 @@ def rolling_week_rows(df: DataFrame, first_week_end, last_week_end, step_days: i
     day = F.to_date("firstEvent")
     reach = F.when(at_midnight("firstEvent"), F.lit(5)).otherwise(F.lit(6))
     anchors = F.sequence(day, F.date_add(day, reach))
-    keyed = df.where(in_open_range("firstEvent", lo, hi)).withColumn(
+    keyed = rows_between(df, lo, hi).withColumn(
         "week_end", F.explode(anchors)
     )
     cond = F.col("week_end").between(as_date(first), as_date(last))

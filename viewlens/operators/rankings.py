@@ -9,11 +9,14 @@ shuffle. Ties break on the key columns, ascending, NULLs last.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlens.functions.columns import floor_minutes, is_complete, safe_ratio, seconds_watched
 from viewlens.operators.metrics import completed_views, view_count, views_with_runtime
+from viewlens.sources.staging import settled
 
 
 def _order(metric_desc, keys_asc):
@@ -46,10 +49,15 @@ def tag_views(rows: DataFrame, tag: str, k: int = 10, by=()) -> DataFrame:
     """Views per non-NULL tag value and its share of all views, NULL tags in the total."""
     by = list(by)
     counts = rows.groupBy(*by, F.col(tag).alias("tag_value")).agg(view_count().alias("views"))
-    w = Window.partitionBy(*by) if by else Window.partitionBy()
-    with_total = counts.withColumn("share", safe_ratio("views", F.sum("views").over(w)))
-    ranked = top_k(with_total.where(F.col("tag_value").isNotNull()), "views", "tag_value", k, by)
-    return ranked.select(*by, F.col("rank").cast("int"), "tag_value", "views", "share")
+    totals = counts.groupBy(*by).agg(F.sum("views").alias("_total"))
+    ranked = top_k(counts.where(F.col("tag_value").isNotNull()), "views", "tag_value", k, by)
+    with_total = ranked.join(totals, by) if by else with_scalar(ranked, totals)
+    return with_total.select(*by, F.col("rank").cast("int"), "tag_value", "views", safe_ratio("views", "_total").alias("share"))
+
+
+def with_scalar(rows: DataFrame, scalar: DataFrame) -> DataFrame:
+    """The columns of a one-row aggregate beside every row."""
+    return rows.crossJoin(F.broadcast(scalar))
 
 
 def tag_viewtime(rows: DataFrame, tag: str, k: int = 10, by=()) -> DataFrame:
@@ -210,49 +218,28 @@ def tag_leaderboards(
     ``k`` maps a board in ``LEADERBOARDS`` to its size. Returns (section, rank,
     label, value) where section is ``<prefix>_by_<board>``; values are the view
     share (of all views, NULL tags included), whole minutes, completion ratio and
-    minutes per viewer. Ranks and ties follow the single-board operators; all
-    boards come from one window pass over the per-tag rows and one explode, so
-    the view log is aggregated once however many boards are asked for.
+    minutes per viewer. Ranks and ties follow the single-board operators. The
+    summary is saved once, and each board takes its best rows from it.
     """
-    summary = tag_summary(rows, tag)
-    with_total = summary.withColumn("total_views", F.sum("views").over(Window.partitionBy()))
-    named = with_total.where(F.col("tag_value").isNotNull())
-    qualifies = F.col("complete_views") > min_complete
+    summary = settled(tag_summary(rows, tag))
+    total = summary.agg(F.sum("views").alias("total_views"))
+    named = summary.where(F.col("tag_value").isNotNull())
     ratio = safe_ratio("complete_views", "views_with_runtime")
-    order = {
-        "views": [F.col("views").desc(), F.col("tag_value")],
-        "viewtime": [F.col("seconds").desc(), F.col("tag_value")],
-        "completion": [(~qualifies).cast("int"), ratio.desc(), F.col("tag_value")],
-        "user_viewtime": [F.col("minutes_per_viewer").isNull().cast("int"), F.col("minutes_per_viewer").desc(),
-                          F.col("tag_value")],
-    }
-    valid = {
-        "views": F.lit(True),
-        "viewtime": F.lit(True),
-        "completion": qualifies,
-        "user_viewtime": F.col("minutes_per_viewer").isNotNull(),
+    candidates = {
+        "views": (named, "views", safe_ratio("views", "total_views")),
+        "viewtime": (named, "seconds", floor_minutes("seconds")),
+        "completion": (named.where(F.col("complete_views") > min_complete).withColumn("ratio", ratio), "ratio", F.col("ratio")),
+        "user_viewtime": (named.where(F.col("minutes_per_viewer").isNotNull()), "minutes_per_viewer", F.col("minutes_per_viewer")),
     }
-    value = {
-        "views": safe_ratio("views", "total_views"),
-        "viewtime": floor_minutes("seconds").cast("double"),
-        "completion": ratio,
-        "user_viewtime": F.col("minutes_per_viewer"),
-    }
-    ranked = named
-    for board in k:
-        ranked = ranked.withColumn(f"_rank_{board}", F.row_number().over(Window.orderBy(*order[board])))
-    entries = F.array(
-        *[
-            F.struct(
+    boards = []
+    for board, size in k.items():
+        chosen, metric, value = candidates[board]
+        boards.append(
+            with_scalar(top_k(chosen, metric, "tag_value", size), total).select(
                 F.lit(f"{prefix}_by_{board}").alias("section"),
-                F.when(valid[board] & (F.col(f"_rank_{board}") <= size), F.col(f"_rank_{board}"))
-                .cast("int")
-                .alias("rank"),
+                F.col("rank").cast("int"),
                 F.col("tag_value").alias("label"),
-                value[board].cast("double").alias("value"),
+                value.cast("double").alias("value"),
             )
-            for board, size in k.items()
-        ]
-    )
-    boards = ranked.select(F.explode(entries).alias("e")).select("e.*")
-    return boards.where(F.col("rank").isNotNull())
+        )
+    return reduce(DataFrame.unionByName, boards)

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewlens.functions.periods import as_date, at_midnight, in_open_range, to_pydate
+from viewlens.functions.periods import as_date, at_midnight, rows_between, to_pydate
 from viewlens.functions.columns import is_complete, safe_ratio
 from viewlens.operators.periods import ONE_DAY, calendar
 
@@ -45,7 +45,7 @@ def user_days(views: DataFrame, first_day, last_day, lookback_days: int = 13, wi
             F.count_if(inner & F.col("runtime").isNotNull()).alias("views_with_runtime"),
         ]
     return (
-        views.where(in_open_range("firstEvent", lo, hi))
+        rows_between(views, lo, hi)
         .groupBy(F.to_date("firstEvent").alias("d"), "userID")
         .agg(*aggs)
     )
@@ -225,7 +225,7 @@ def rolling_entity_weeks(views: DataFrame, key: str, first_week_end, last_week_e
     first, last = to_pydate(first_week_end), to_pydate(last_week_end)
     lo, hi = first - 6 * ONE_DAY, last + ONE_DAY
     inner = ~at_midnight("firstEvent")
-    keyed = views.where(in_open_range("firstEvent", lo, hi) & F.col(key).isNotNull())
+    keyed = rows_between(views, lo, hi).where(F.col(key).isNotNull())
     parts = keyed.groupBy(key, F.to_date("firstEvent").alias("d"), "userID").agg(
         F.max(inner.cast("int")).alias("inner"),
         *[

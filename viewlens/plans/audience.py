@@ -10,14 +10,14 @@ from viewlens import defaults
 from viewlens.functions.periods import as_date, to_pydate, week_end_key
 from viewlens.operators import audience
 from viewlens.operators.metrics import view_count
-from viewlens.operators.dimensions import bounded_broadcast
 from viewlens.operators.packages import classify_packages
 from viewlens.operators.rolling import rolling_week_audience, signup_totals
 from viewlens.operators.periods import calendar, week_grid_rows
 from viewlens.functions.columns import safe_ratio
-from viewlens.functions.periods import in_open_range
+from viewlens.functions.periods import in_open_range, rows_between
 from viewlens.sources import tables
 from viewlens.sources.scans import scan_all
+from viewlens.sources.staging import settled
 
 BOUNDS = (defaults.DATASET_START, defaults.DATASET_END)
 
@@ -42,12 +42,6 @@ def engaged_users(
     return audience.engaged_pool(rows, min_views, min_duration)
 
 
-def most_viewed_title(rows: DataFrame) -> DataFrame:
-    """One-row frame with the title of most views (smallest title on ties)."""
-    counts = rows.where(F.col("title").isNotNull()).groupBy("title").agg(view_count().alias("n"))
-    return counts.orderBy(F.col("n").desc(), F.col("title").asc()).limit(1).select("title")
-
-
 def program_flow_report(
     spark: SparkSession,
     root: str,
@@ -62,13 +56,21 @@ def program_flow_report(
     the most viewed title of the log.
     """
     views = tables.interactions(spark, root)
-    in_bounds = scan_all(views, bounds, ["title", "userID", "duration", "firstEvent"])
-    engaged = audience.engaged_pool(in_bounds, 3)
-    exits = audience.engaged_pool(
-        views.where(in_open_range("firstEvent", exit_start, exit_end)), 2
+    inside = in_open_range("firstEvent", *bounds)
+    long_view = F.col("duration") > 1800
+    pairs = settled(
+        views.where(F.col("title").isNotNull())
+        .groupBy("title", "userID")
+        .agg(
+            F.count_if(inside).alias("n"),
+            F.count_if(inside & long_view).alias("engaged"),
+            F.count_if(in_open_range("firstEvent", exit_start, exit_end) & long_view).alias("exits"),
+        )
     )
+    engaged, exits = pairs.where("engaged > 3"), pairs.where("exits > 2")
     if anchor_title is None:
-        anchor = engaged.join(most_viewed_title(in_bounds), "title", "left_semi")
+        most_viewed = pairs.groupBy("title").agg(F.sum("n").alias("n")).where("n > 0").orderBy(F.desc("n"), "title").limit(1)
+        anchor = engaged.join(most_viewed.select("title"), "title", "left_semi")
     else:
         anchor = engaged.where(F.col("title") == anchor_title)
     lead_in = audience.pool_overlap(engaged, anchor, "lead_in")
@@ -100,8 +102,8 @@ def period_hibernation(
     views = tables.interactions(spark, root)
     if action_type is not None:
         views = views.where(F.col("actionType") == action_type)
-    prev = views.where(in_open_range("firstEvent", *before)).select("userID")
-    cur = views.where(in_open_range("firstEvent", *after)).select("userID")
+    prev = rows_between(views, *before).select("userID")
+    cur = rows_between(views, *after).select("userID")
     return audience.churn(prev, cur)
 
 
@@ -167,16 +169,11 @@ def new_users_in_range(spark: SparkSession, root: str, start="2015-01-01 00:00:0
 def views_of_users_in_range(
     spark: SparkSession, root: str, start=RANGE_START, end=RANGE_END, tier: str = "T3"
 ) -> DataFrame:
-    """Every view in ``start <= firstEvent < end`` by users on ``tier``, each view once.
-
-    The member set grows with the user base: it is broadcast only while a
-    bounded count shows it small, else the semi join shuffles both sides and
-    adaptive execution splits a hot user's partition.
-    """
+    """Every view in ``start <= firstEvent < end`` by users on ``tier``, each view once."""
     views = tables.interactions(spark, root)
     rows = audience.half_open(views, "firstEvent", start, end)
     members = tables.users(spark, root).where(F.col("basicPackage") == tier).select("userID").distinct()
-    return rows.join(bounded_broadcast(members), "userID", "left_semi").select(*views.columns)
+    return rows.join(members, "userID", "left_semi").select(*views.columns)
 
 
 _BOUNDS = "firstEvent > TIMESTAMP '2026-02-01 00:00:00' AND firstEvent < TIMESTAMP '2026-08-01 00:00:00'"
@@ -335,7 +332,7 @@ def exit_users(
     spark: SparkSession, root: str, start=EXIT_START, end=EXIT_END, min_views: int = 2, min_duration: int = 1800
 ) -> DataFrame:
     """For every title, users with more than ``min_views`` long views inside a later date range."""
-    rows = tables.interactions(spark, root).where(in_open_range("firstEvent", start, end))
+    rows = rows_between(tables.interactions(spark, root), start, end)
     return audience.engaged_pool(rows.select("title", "userID", "duration"), min_views, min_duration)
 
 

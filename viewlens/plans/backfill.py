@@ -1,12 +1,12 @@
 """Backfill of the daily and weekly reports over a date range, in one run per report.
 
 For each report kind the job computes every period still to do in one plan and
-writes it with one upsert, so a rerun replaces the rows of its periods. It then
-records (run, report, period, rows) in a progress table, insert-only. A run
-that stops is resumed by calling it again with the same ``run_id``: periods
-already recorded are skipped, and periods written but not yet recorded are
-recomputed and replaced, so no period is missing and no (period, key) row is
-written twice.
+writes it at once, replacing the rows of its periods. It then records (run,
+report, period, rows) in a progress table. A run that stops is resumed by
+calling it again with the same arguments: periods already recorded are skipped,
+and periods written but not yet recorded are computed and replaced again, so no
+period is missing and no (period, key) row is written twice. Calling it again
+after all its reports are complete starts over, so late views are counted.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ def backfill_daily_reports(
 ) -> DataFrame:
     """Produce the service, tag and title reports for every period; returns (report, period, rows)."""
     base = store_dir or store.store_root(spark, root)
-    run = run_id or f"{as_text(first_day)}_{as_text(last_day)}_{step_days}"
+    run = f"{run_id or 'default'}_{as_text(first_day)}_{as_text(last_day)}_{step_days}_{tag}"
     progress_table = f"{base}/backfill_progress"
     periods = period_dates(first_day, last_day, step_days)
     views = tables.interactions(spark, root)
@@ -56,6 +56,10 @@ def backfill_daily_reports(
     if progress is not None:
         finished = progress.where(F.col("run_id") == run).select("report", "period").collect()
         done = {(r["report"], str(r["period"])) for r in finished}
+    if all((kind, str(p)) in done for kind in kinds for p in periods):
+        if done:
+            store.replace_where(spark, progress.limit(0), progress_table, F.col("run_id") == run)
+        done = set()
 
     for kind in kinds:
         todo = [p for p in periods if (kind, str(p)) not in done]
@@ -68,15 +72,15 @@ def backfill_daily_reports(
             period_col = "day"
         elif kind == "tag":
             rows = reports.tag_kpis(views, tag, lo, hi).where(F.col("day").isin(*todo))
-            stored = store.upsert(spark, rows, f"{base}/tags/{tag}", ["day"])
             period_col = "day"
+            stored = store.replace_where(spark, rows, f"{base}/tags/{tag}", F.col("day").isin(*todo))
         else:
             rows = reports.content_weeks(views, tables.titles(spark, root), lo, hi, step_days).where(
                 F.col("week_end").isin(*todo)
             )
             table = "content_by_week" if step_days == 7 else f"content_by_week_step{step_days}"
-            stored = store.upsert(spark, rows, f"{base}/{table}", ["id"])
             period_col = "week_end"
+            stored = store.replace_where(spark, rows, f"{base}/{table}", F.col("week_end").isin(*todo))
         counted = _period_rows(spark, stored, period_col, todo).select(
             F.lit(run).alias("run_id"), F.lit(kind).alias("report"), "period", "rows"
         )

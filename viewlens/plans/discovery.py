@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlens import defaults
-from viewlens.functions.columns import safe_ratio
-from viewlens.functions.periods import as_date
+from viewlens.functions.columns import is_complete, safe_ratio
+from viewlens.functions.periods import as_date, rows_between
 from viewlens.operators import entities, rankings
-from viewlens.operators.dimensions import bounded_broadcast, channel_map
-from viewlens.operators.periods import month_rows, week_grid_rows, week_rows
+from viewlens.operators.dimensions import channel_map
+from viewlens.operators.periods import month_bounds, month_rows, week_bounds, week_grid_rows, week_rows
 from viewlens.operators.rankings import top_k
 from viewlens.plans import catalogue as catalogue_jobs
 from viewlens.sources import tables
-from viewlens.functions.columns import is_complete
+from viewlens.sources.staging import settled
 
 
 def lifetime_and_week(views: DataFrame, catalogue: DataFrame, key: str, grid_start, week_end) -> DataFrame:
@@ -55,7 +55,10 @@ def most_popular_contents(
     spark: SparkSession, root: str, grid_start=defaults.FIRST_WEEK_END, week_end=defaults.WEEK_END, k: int = 10
 ) -> DataFrame:
     """The catalogue titles with most lifetime views up to the week end."""
-    stats = _titles_stats(spark, root, grid_start, week_end)
+    return _most_popular_contents(_titles_stats(spark, root, grid_start, week_end), k)
+
+
+def _most_popular_contents(stats: DataFrame, k: int = 10) -> DataFrame:
     ranked = top_k(stats, "lifetime_views", "title", k)
     return ranked.select(F.col("rank").cast("int"), "title", "inventoryID", "lifetime_views")
 
@@ -69,7 +72,10 @@ def popular_uncompleted_contents(
     k: int = 10,
 ) -> DataFrame:
     """Titles with many lifetime views and low completion this week, lowest completion first."""
-    stats = _titles_stats(spark, root, grid_start, week_end)
+    return _popular_uncompleted_contents(_titles_stats(spark, root, grid_start, week_end), min_views, k)
+
+
+def _popular_uncompleted_contents(stats: DataFrame, min_views: int, k: int = 10) -> DataFrame:
     screened = stats.where(
         (F.col("completion_ratio") > 0.01) & (F.col("completion_ratio") < 0.3) & (F.col("lifetime_views") > min_views)
     )
@@ -86,7 +92,10 @@ def unpopular_completed_contents(
     k: int = 10,
 ) -> DataFrame:
     """Titles with few lifetime views and high completion this week, lowest completion first."""
-    stats = _titles_stats(spark, root, grid_start, week_end)
+    return _unpopular_completed_contents(_titles_stats(spark, root, grid_start, week_end), max_views, k)
+
+
+def _unpopular_completed_contents(stats: DataFrame, max_views: int, k: int = 10) -> DataFrame:
     screened = stats.where((F.col("completion_ratio") > 0.8) & (F.col("lifetime_views") < max_views))
     ranked = top_k(screened, "completion_ratio", "title", k, ascending_metric=True)
     return ranked.select(F.col("rank").cast("int"), "title", "inventoryID", "lifetime_views", "completion_ratio")
@@ -100,7 +109,10 @@ def popular_uncompleted_channels(
     min_views: int = 100000,
 ) -> DataFrame:
     """Heavily viewed channels whose programmes are rarely finished, lowest completion first."""
-    stats = _channel_stats(spark, root, grid_start, week_end)
+    return _popular_uncompleted_channels(_channel_stats(spark, root, grid_start, week_end), min_views)
+
+
+def _popular_uncompleted_channels(stats: DataFrame, min_views: int) -> DataFrame:
     screened = stats.where((F.col("completion_ratio") < 0.32) & (F.col("lifetime_views") > min_views))
     ranked = top_k(screened, "completion_ratio", "channelID", None, ascending_metric=True)
     return ranked.select(
@@ -112,7 +124,10 @@ def unpopular_completed_channels(
     spark: SparkSession, root: str, grid_start=defaults.FIRST_WEEK_END, week_end=defaults.WEEK_END
 ) -> DataFrame:
     """Channels whose programmes are mostly finished, whatever their views, lowest completion first."""
-    stats = _channel_stats(spark, root, grid_start, week_end)
+    return _unpopular_completed_channels(_channel_stats(spark, root, grid_start, week_end))
+
+
+def _unpopular_completed_channels(stats: DataFrame) -> DataFrame:
     screened = stats.where(F.col("completion_ratio") > 0.55)
     ranked = top_k(screened, "completion_ratio", "channelID", None, ascending_metric=True)
     return ranked.select(
@@ -154,18 +169,25 @@ def discovery_report(
     """
     views = tables.interactions(spark, root)
     names = channel_map(tables.channels(spark, root))
-    week = week_rows(views, week_end)
+    week_start, week_stop = week_bounds(week_end)
+    month_start, month_stop = month_bounds(month_anchor)
+    columns = ["firstEvent", "userID", "duration", "runtime", "title", "category", "channelID", "channelName"]
+    # Both periods are read from the log together, and the lifetime statistics once for all their boards.
+    recent = settled(rows_between(views, min(week_start, month_start), max(week_stop, month_stop)).select(*columns))
+    week = week_rows(recent, week_end)
+    titles = settled(_titles_stats(spark, root, grid_start, week_end))
+    channels = settled(_channel_stats(spark, root, grid_start, week_end))
     null = F.lit(None).cast("string")
     boards = [
-        _board(most_popular_contents(spark, root, grid_start, week_end), "most_popular_contents",
+        _board(_most_popular_contents(titles), "most_popular_contents",
                "title", "inventoryID", "lifetime_views", "views"),
-        _board(popular_uncompleted_contents(spark, root, grid_start, week_end, content_min_views),
+        _board(_popular_uncompleted_contents(titles, content_min_views),
                "popular_uncompleted_contents", "title", "inventoryID", "completion_ratio", "ratio"),
-        _board(unpopular_completed_contents(spark, root, grid_start, week_end, content_min_views),
+        _board(_unpopular_completed_contents(titles, content_min_views),
                "unpopular_completed_contents", "title", "inventoryID", "completion_ratio", "ratio"),
-        _board(popular_uncompleted_channels(spark, root, grid_start, week_end, channel_min_views),
+        _board(_popular_uncompleted_channels(channels, channel_min_views),
                "popular_uncompleted_channels", "channelID", "channelName", "completion_ratio", "ratio"),
-        _board(unpopular_completed_channels(spark, root, grid_start, week_end),
+        _board(_unpopular_completed_channels(channels),
                "unpopular_completed_channels", "channelID", "channelName", "completion_ratio", "ratio"),
     ]
     # Completion and minutes-per-viewer boards: one summary per entity column.
@@ -181,7 +203,7 @@ def discovery_report(
         )
         if column == "channelID":
             weekly_boards = weekly_boards.join(
-                bounded_broadcast(names.withColumnRenamed("channelID", "entity")), "entity", "left"
+                names.withColumnRenamed("channelID", "entity"), "entity", "left"
             ).withColumnRenamed("channelName", "detail")
         else:
             weekly_boards = weekly_boards.withColumn("detail", null)
@@ -192,7 +214,7 @@ def discovery_report(
         _board(rankings.late_night_favorites(week), "midnight_favorites", "title", "channelName", "views", "views")
     )
     per_genre = rankings.program_views(
-        month_rows(views, month_anchor).where(F.col("category").isin(*genres)).withColumnRenamed("category", "genre"),
+        month_rows(recent, month_anchor).where(F.col("category").isin(*genres)).withColumnRenamed("category", "genre"),
         10,
         by=["genre"],
     )
@@ -298,7 +320,7 @@ def _weekly_board(spark, root, week_end, column, name, kind, k, min_complete):
     out = ranked.withColumnRenamed("tag_value", name)
     if column == "channelID":
         names = channel_map(tables.channels(spark, root))
-        out = out.join(bounded_broadcast(names), "channelID", "left")
+        out = out.join(names, "channelID", "left")
         cols = ["rank", "channelID", "channelName"]
     else:
         cols = ["rank", name]

@@ -18,7 +18,7 @@ from viewlens import defaults
 from viewlens.functions.columns import floor_minutes, safe_ratio, seconds_watched
 from viewlens.operators import distributions, packages, rankings
 from viewlens.operators.audience import churn
-from viewlens.operators.dimensions import bounded_broadcast, channel_map, epg_genre_documents
+from viewlens.operators.dimensions import channel_map, epg_genre_documents
 from viewlens.operators.metrics import (
     distinct_viewers,
     hour_histogram,
@@ -30,10 +30,16 @@ from viewlens.operators.rankings import top_k
 from viewlens.plans.reports import service_kpis
 from viewlens.sources import tables
 from viewlens.sources.scans import scan_all
+from viewlens.sources.staging import settled
 
+# What the sections of a weekly overview read. These rows are saved once, so that the log is scanned once.
+WEEK_COLUMNS = ["firstEvent", "userID", "duration", "runtime", "actionType", "category", "device", "city", "channelName"]
 SECTION_COLUMNS = ["section", "series", "rank", "label", "value"]
 
 
+PROGRAM = ["title", "channelName", "channelID"]
+
+
 def _section(df: DataFrame, section: str, label, value, rank="rank", series=None) -> DataFrame:
     return df.select(
         F.lit(section).alias("section"),
@@ -86,7 +92,7 @@ def service_overview_content(
 ) -> DataFrame:
     """One week of the title service: profiles, genre/device/city leaderboards, distributions and
     action-type time shares, as (section, series, rank, label, value) rows."""
-    week = week_rows(tables.interactions(spark, root), week_end)
+    week = settled(week_rows(tables.interactions(spark, root), week_end).select(*WEEK_COLUMNS))
     parts = _profile_sections(week, counts=False)
     boards = [
         rankings.tag_leaderboards(
@@ -108,8 +114,7 @@ def service_overview_channels(
 ) -> DataFrame:
     """One week of the channel service: profiles as counts, channel and genre leaderboards, genre views
     against guide supply, distributions, action time shares and views by package."""
-    views = tables.interactions(spark, root)
-    week = week_rows(views, week_end)
+    week = settled(week_rows(tables.interactions(spark, root), week_end).select(*WEEK_COLUMNS))
     parts = _profile_sections(week, counts=True)
     boards = [
         rankings.tag_leaderboards(
@@ -159,7 +164,8 @@ def vod_kpis(
     """On-demand report for one action type: all-time volume, top assets, provider shares,
     profiles and package mix, and last week's audience and churn."""
     views = tables.interactions(spark, root)
-    typed = views.where(F.col("actionType") == action_type)
+    columns = ["firstEvent", "userID", "duration", "inventoryID", "channelName"]
+    typed = settled(views.where(F.col("actionType") == action_type).select(*columns))
     all_time = scan_all(typed, bounds)
     scalars = all_time.agg(
         view_count().alias("views"),
@@ -183,10 +189,14 @@ def vod_kpis(
     )
     top = top_k(counts, "views", ["inventoryID", "channelName"], 20)
     meta = tables.content_metadata(spark, root).select("inventoryID", F.col("title").alias("metadata_title"))
-    top = top.join(bounded_broadcast(meta), "inventoryID", "left").select(
-        "rank", F.coalesce("metadata_title", "inventoryID").alias("label"), "views"
+    top = top.join(meta, "inventoryID", "left").select(
+        F.lit("top_programs").alias("section"),
+        F.col("channelName").alias("series"),
+        F.col("rank").cast("int"),
+        F.coalesce("metadata_title", "inventoryID").alias("label"),
+        F.col("views").cast("double").alias("value"),
     )
-    parts.append(_section(top, "top_programs", "label", "views"))
+    parts.append(top)
     parts.append(_section(rankings.tag_views(all_time, "channelName", 10), "provider_shares", "tag_value", "share"))
     parts += [p.withColumn("section", F.concat(F.lit("all_time_"), "section")) for p in _profile_sections(all_time, False)]
     mix = packages.audience_package_mix(all_time.select("userID"), tables.users(spark, root))
@@ -223,10 +233,12 @@ def daily_service_summary(
     genres (shares of the genres kept) and channels (shares of all views), as arrays."""
     views = tables.interactions(spark, root)
     base = service_kpis(views, tables.users(spark, root), first_day, last_day)
-    rows = days_rows(views, first_day, last_day)
-    totals = rows.groupBy("day").agg(view_count().alias("_n"))
+    keys = ["day", "actionType", "category", "title", "channelName", "channelID"]
+    counts = settled(days_rows(views, first_day, last_day).groupBy(*keys).agg(view_count().alias("n")))
+    summed = F.sum("n").alias("views")
+    totals = counts.groupBy("day").agg(F.sum("n").alias("_n"))
     actions = (
-        rows.groupBy("day", "actionType").agg(view_count().alias("views"))
+        counts.groupBy("day", "actionType").agg(summed)
         .join(totals, "day")
         .groupBy("day")
         .agg(
@@ -236,7 +248,7 @@ def daily_service_summary(
         )
     )
     programs = (
-        rankings.program_views(rows, k, by=["day"])
+        top_k(counts.where(F.col("title").isNotNull()).groupBy("day", *PROGRAM).agg(summed), "views", PROGRAM, k, by=["day"])
         .groupBy("day")
         .agg(
             F.transform(
@@ -250,9 +262,7 @@ def daily_service_summary(
             ).alias("top_programs")
         )
     )
-    genre_counts = rows.where(F.col("category").isNotNull()).groupBy("day", "category").agg(
-        view_count().alias("views")
-    )
+    genre_counts = counts.where(F.col("category").isNotNull()).groupBy("day", "category").agg(summed)
     genres = (
         distributions.kept_shares(top_k(genre_counts, "views", "category", k, by=["day"]), "views", by=["day"])
         .groupBy("day")
@@ -265,13 +275,13 @@ def daily_service_summary(
     )
     names = channel_map(tables.channels(spark, root))
     channel_counts = (
-        rows.where(F.col("channelID").isNotNull())
+        counts.where(F.col("channelID").isNotNull())
         .groupBy("day", "channelID")
-        .agg(view_count().alias("views"))
+        .agg(summed)
     )
     channels = (
         top_k(channel_counts, "views", "channelID", k, by=["day"])
-        .join(bounded_broadcast(names), "channelID", "left")
+        .join(names, "channelID", "left")
         .join(totals, "day")
         .groupBy("day")
         .agg(

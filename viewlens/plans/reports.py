@@ -12,7 +12,7 @@ Each job computes every period of its range in one plan and writes once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewlens import defaults
@@ -25,7 +25,7 @@ from viewlens.operators.metrics import (
     view_count,
     views_with_runtime,
 )
-from viewlens.operators.periods import calendar, days_rows, week_grid_rows, week_rows
+from viewlens.operators.periods import calendar, days_rows, period_dates, week_grid_rows, week_rows
 from viewlens.operators.rolling import rolling_entity_weeks, rolling_week_audience, signup_totals
 from viewlens.sources import store, tables
 
@@ -151,8 +151,9 @@ def daily_tag_kpis(
     Written to one table per tag column; a rerun replaces all rows of its days.
     """
     rows = tag_kpis(tables.interactions(spark, root), tag, first_day, last_day)
-    stored = store.upsert(spark, rows, _table(spark, root, store_dir, f"tags/{tag}"), ["day"])
-    return stored.where(F.col("day").between(as_date(first_day), as_date(last_day))).select(*rows.columns)
+    in_range = F.col("day").between(as_date(first_day), as_date(last_day))
+    stored = store.replace_where(spark, rows, _table(spark, root, store_dir, f"tags/{tag}"), in_range)
+    return stored.where(in_range).select(*rows.columns)
 
 
 WEEKLY_COLUMNS = [
@@ -198,6 +199,12 @@ def content_weeks(views: DataFrame, titles: DataFrame, first_week_end, last_week
     )
 
 
+def on_grid(first_week_end, last_week_end):
+    """Whether ``week_end`` is one of every 7th day from the first week end to the last."""
+    first = as_date(first_week_end)
+    return F.col("week_end").between(first, as_date(last_week_end)) & (F.pmod(F.datediff("week_end", first), F.lit(7)) == 0)
+
+
 def weekly_content_kpis(
     spark: SparkSession,
     root: str,
@@ -206,13 +213,12 @@ def weekly_content_kpis(
     store_dir: str | None = None,
 ) -> DataFrame:
     """Per week end on a 7-day grid and catalogue title: views, viewers, minutes and completions
-    per viewer and completion ratio. Upserted by id into ``content_by_week``."""
-    rows = content_weeks(
-        tables.interactions(spark, root), tables.titles(spark, root), first_week_end, last_week_end
-    )
+    per viewer and completion ratio. Upserted by id into ``content_by_week``, which may also hold
+    weeks of other grids and titles that have left the catalogue."""
+    titles = tables.titles(spark, root)
+    rows = content_weeks(tables.interactions(spark, root), titles, first_week_end, last_week_end)
     stored = store.upsert(spark, rows, _table(spark, root, store_dir, "content_by_week"), ["id"])
-    in_range = F.col("week_end").between(as_date(first_week_end), as_date(last_week_end))
-    return stored.where(in_range).select(
+    return stored.where(on_grid(first_week_end, last_week_end)).join(titles, ["title", "inventoryID"], "left_semi").select(
         "week_end", "title", "inventoryID", "id", *WEEKLY_COLUMNS
     )
 
@@ -276,39 +282,45 @@ def weekly_channel_kpis(
     names = channel_map(tables.channels(spark, root))
     rows = channel_weeks(tables.interactions(spark, root), names, first_week_end, last_week_end)
     stored = store.insert_new(spark, rows, _table(spark, root, store_dir, "channel_by_week"), ["id"])
-    in_range = F.col("week_end").between(as_date(first_week_end), as_date(last_week_end))
-    return stored.where(in_range).select(
+    return stored.where(on_grid(first_week_end, last_week_end)).join(names, "channelID", "left_semi").select(
         "week_end", "channelID", "id", *WEEKLY_COLUMNS, "top_programs", "genre_shares"
     )
 
 
-def _missing_weeks(spark, table: str, grid_start, week_end) -> list:
-    """Grid week ends from ``grid_start`` to ``week_end`` that the stored weekly table lacks.
+def _missing_weeks(spark, table: str, entities_now: DataFrame, grid_start, week_end) -> list:
+    """Grid week ends for which the stored weekly table lacks a row of some current title or channel.
 
-    Reads only the distinct stored week ends (one per week, so the list is
-    bounded by the length of the grid).
+    Only the distinct week ends reach the driver, at most one for each week of the grid.
     """
-    from viewlens.operators.periods import period_dates
-
-    grid = period_dates(grid_start, week_end, 7)
     stored = store.read_report(spark, table)
     if stored is None:
-        return grid
-    have = {r.week_end for r in stored.select("week_end").distinct().collect()}
-    return [w for w in grid if w not in have]
+        return period_dates(grid_start, week_end, 7)
+    weeks = F.sequence(as_date(grid_start), as_date(week_end), F.expr("INTERVAL 7 DAYS"))
+    wanted = entities_now.distinct().withColumn("week_end", F.explode(weeks))
+    lacking = wanted.join(stored, wanted.columns, "left_anti")
+    return sorted(r.week_end for r in lacking.select("week_end").distinct().collect())
 
 
-def _lifetime(stored: DataFrame, key: str, grid_start, week_end) -> DataFrame:
-    g = as_date(grid_start)
-    on_grid = F.col("week_end").between(g, as_date(week_end)) & (
-        F.pmod(F.datediff("week_end", g), F.lit(7)) == 0
-    )
-    return stored.where(on_grid).groupBy(key).agg(
+def _lifetime(stored: DataFrame, key: str) -> DataFrame:
+    return stored.groupBy(key).agg(
         F.sum("started_views").cast("bigint").alias("lifetime_views"),
         F.sum(F.floor(F.col("seconds") / 60)).cast("bigint").alias("lifetime_minutes"),
     )
 
 
+def stored_content_weeks(spark, root, titles: DataFrame, first_week_end, last_week_end, store_dir=None) -> DataFrame:
+    """Rows of ``content_by_week`` for a 7-day grid and the current titles.
+
+    Only the span of weeks in which the table lacks a title is computed first; other weeks are read back.
+    """
+    weekly = _table(spark, root, store_dir, "content_by_week")
+    missing = _missing_weeks(spark, weekly, titles.select("title", "inventoryID"), first_week_end, last_week_end)
+    if missing:
+        weekly_content_kpis(spark, root, min(missing), max(missing), store_dir)
+    stored = store.read_report(spark, weekly).where(on_grid(first_week_end, last_week_end))
+    return stored.join(titles, ["title", "inventoryID"], "left_semi")
+
+
 def content_overview(
     spark: SparkSession,
     root: str,
@@ -323,13 +335,7 @@ def content_overview(
     weeks already stored are read, not recomputed.
     """
     views, titles = tables.interactions(spark, root), tables.titles(spark, root)
-    weekly = _table(spark, root, store_dir, "content_by_week")
-    missing = _missing_weeks(spark, weekly, grid_start, week_end)
-    if missing:
-        # Only the grid weeks the table lacks are computed; stored weeks are read back.
-        weekly_content_kpis(spark, root, min(missing), max(missing), store_dir)
-    stored = store.read_report(spark, weekly)
-    lifetime = _lifetime(stored, "title", grid_start, week_end)
+    lifetime = _lifetime(stored_content_weeks(spark, root, titles, grid_start, week_end, store_dir), "title")
     week = entities.in_catalogue(week_rows(views, week_end), titles, "title")
     profile = entities.week_profile(week, "title")
     devices = entities.ranked_list(week, ["title"], "device", 10).withColumnRenamed("items", "top_devices")
@@ -363,7 +369,7 @@ def content_overview(
         entities.shares_of("_weekdays", "_views").alias("weekday_shares"),
         "top_devices",
     )
-    return store.upsert(spark, out, _table(spark, root, store_dir, "content_overview"), ["title"]).select(
+    return store.replace(spark, out, _table(spark, root, store_dir, "content_overview")).select(
         *out.columns
     )
 
@@ -384,11 +390,11 @@ def channel_overview(
     views = tables.interactions(spark, root)
     names = channel_map(tables.channels(spark, root))
     weekly = _table(spark, root, store_dir, "channel_by_week")
-    missing = _missing_weeks(spark, weekly, grid_start, week_end)
+    missing = _missing_weeks(spark, weekly, names.select("channelID"), grid_start, week_end)
     if missing:
         weekly_channel_kpis(spark, root, min(missing), max(missing), store_dir)
     stored = store.read_report(spark, weekly)
-    lifetime = _lifetime(stored, "channelID", grid_start, week_end)
+    lifetime = _lifetime(stored.where(on_grid(grid_start, week_end)), "channelID")
     week = entities.in_catalogue(week_rows(views, week_end), names, "channelID")
     profile = entities.week_profile(week, "channelID")
     joined = names.select("channelID").join(lifetime, "channelID", "left").join(profile, "channelID", "left")
@@ -403,11 +409,48 @@ def channel_overview(
         F.coalesce("views_by_hour", _zeros(24)).alias("views_by_hour"),
         F.coalesce("views_by_weekday", _zeros(7)).alias("views_by_weekday"),
     )
-    return store.upsert(spark, out, _table(spark, root, store_dir, "channel_overview"), ["channelID"]).select(
+    return store.replace(spark, out, _table(spark, root, store_dir, "channel_overview")).select(
         *out.columns
     )
 
 
+def weekly_genre_overview(
+    spark: SparkSession,
+    root: str,
+    first_week_end=defaults.FIRST_WEEK_END,
+    last_week_end=defaults.LAST_WEEK_END,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Per week end on a 7-day grid and genre with views: the weekly title metrics.
+
+    Written to ``genre_by_week``; a rerun replaces all rows of its weeks.
+    """
+    keyed = week_grid_rows(tables.interactions(spark, root), first_week_end, last_week_end).where(F.col("category").isNotNull())
+    rows = entities.with_weekly_ratios(entities.weekly_entity_metrics(keyed, "category")).select("week_end", "category", *WEEKLY_COLUMNS)
+    weeks = on_grid(first_week_end, last_week_end)
+    return store.replace_where(spark, rows, _table(spark, root, store_dir, "genre_by_week"), weeks).where(weeks).select(*rows.columns)
+
+
+def weekly_action_shares_by_title(
+    spark: SparkSession,
+    root: str,
+    first_week_end=defaults.FIRST_WEEK_END,
+    last_week_end=defaults.LAST_WEEK_END,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Per week end on a 7-day grid, catalogue title and action type seen: views and their share of the title's views.
+
+    Written to ``title_actions_by_week``; a rerun replaces all rows of its weeks.
+    """
+    titles = tables.titles(spark, root)
+    keyed = week_grid_rows(tables.interactions(spark, root), first_week_end, last_week_end)
+    counts = keyed.groupBy("week_end", "title", "actionType").agg(view_count().alias("views")).join(titles, "title")
+    whole = F.sum("views").over(Window.partitionBy("week_end", "title"))
+    rows = counts.select("week_end", "title", "inventoryID", "actionType", "views", (F.col("views") / whole).alias("share"))
+    weeks = on_grid(first_week_end, last_week_end)
+    return store.replace_where(spark, rows, _table(spark, root, store_dir, "title_actions_by_week"), weeks).where(weeks).select(*rows.columns)
+
+
 def _hour_list(ts: str = "firstEvent") -> str:
     return "list_value(" + ", ".join(
         f"CAST(count(*) FILTER (WHERE hour({ts}) = {h}) AS BIGINT)" for h in range(24)
@@ -648,3 +691,30 @@ FROM ch
 LEFT JOIN lt ON lt.channelID = ch.channelID
 LEFT JOIN p ON p.channelID = ch.channelID
 """
+
+
+_WEEK_OF_VIEW = """
+  SELECT *, CAST(CAST(firstEvent AS DATE) + CAST((date_diff('day', CAST(firstEvent AS DATE), DATE '2026-02-08') % 7 + 7) % 7 AS INTEGER) AS DATE) AS week_end
+  FROM interactions WHERE firstEvent > TIMESTAMP '2026-02-02 00:00:00' AND firstEvent < TIMESTAMP '2026-07-27 00:00:00'
+"""
+
+WEEKLY_GENRE_OVERVIEW_SQL = f"""
+WITH w AS ({_WEEK_OF_VIEW}),
+g AS (
+  SELECT week_end, category, count(*) AS n,
+         count(DISTINCT userID) + max(CASE WHEN userID IS NULL THEN 1 ELSE 0 END) AS u, coalesce(sum(duration), 0) AS s,
+         count(*) FILTER (WHERE runtime IS NOT NULL AND duration * 10 > runtime * 9) AS c, count(runtime) AS r
+  FROM w WHERE category IS NOT NULL AND firstEvent <> week_end - INTERVAL 6 DAY GROUP BY 1, 2
+)
+SELECT week_end, category, CAST(n AS BIGINT) AS started_views, CAST(u AS BIGINT) AS active_users, s / 60.0 / u AS minutes_per_user,
+       c / CAST(u AS DOUBLE) AS complete_per_user, CASE WHEN r = 0 THEN 0.0 ELSE c / CAST(r AS DOUBLE) END AS completion_ratio
+FROM g
+"""
+
+WEEKLY_ACTION_SHARES_BY_TITLE_SQL = f"""
+WITH w AS ({_WEEK_OF_VIEW})
+SELECT week_end, t.title, t.inventoryID, actionType, CAST(count(*) AS BIGINT) AS views,
+       count(*) / CAST(sum(count(*)) OVER (PARTITION BY week_end, t.title) AS DOUBLE) AS share
+FROM w JOIN titles t ON t.title = w.title
+WHERE firstEvent <> week_end - INTERVAL 6 DAY GROUP BY 1, 2, 3, 4
+"""

@@ -45,13 +45,12 @@ def interactions_ingest(
 ) -> DataFrame:
     """Load the view log with its declared schema and write it partitioned by month.
 
-    Only views strictly inside the bounds are kept, unchanged. A rerun
-    overwrites only the months it writes, so it leaves the table unchanged on
-    the same input.
+    Only views strictly inside the bounds are loaded, unchanged, and returned.
+    They replace what the table holds between the bounds; stored views outside
+    them stay. Running again on the same input leaves the table unchanged.
     """
     target = f"{store_dir or store.store_root(spark, root)}/interactions_by_month"
-    ingest.write_months(ingest.with_month(tables.interactions(spark, root), start, end), target)
-    return ingest.read_months(spark, target)
+    return ingest.replace_range(spark, tables.interactions(spark, root), target, start, end)
 
 
 _BOUNDS = "firstEvent > TIMESTAMP '2026-02-01 00:00:00' AND firstEvent < TIMESTAMP '2026-08-01 00:00:00'"

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from viewlens import defaults
-from viewlens.functions.periods import in_open_range, month_text
+from viewlens.functions.periods import in_open_range, month_text, rows_between
 from viewlens.sources.schemas import INTERACTIONS
 
 PARTITIONED_INTERACTIONS = StructType(INTERACTIONS.fields + [StructField("month", StringType(), True)])
@@ -30,3 +34,25 @@ def write_months(rows: DataFrame, target: str) -> None:
 def read_months(spark: SparkSession, target: str) -> DataFrame:
     """Read the month-partitioned table with its declared schema."""
     return spark.read.schema(PARTITIONED_INTERACTIONS).parquet(target)
+
+
+def replace_range(spark: SparkSession, views: DataFrame, target: str, start, end) -> DataFrame:
+    """Replace the stored views strictly between the bounds; returns these.
+
+    The first and the last month may lie only partly inside. Their stored
+    views outside the bounds are saved first and written back with the new ones.
+    """
+    fresh = with_month(views, start, end)
+    try:
+        stored = read_months(spark, target)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = None
+    if stored is not None:
+        edges = F.col("month").isin(str(start)[:7], str(end)[:7])
+        aside = f"{target.rstrip('/')}_aside/{uuid.uuid4().hex}"
+        stored.where(edges & ~in_open_range("firstEvent", start, end)).write.parquet(aside)
+        fresh = fresh.unionByName(spark.read.schema(PARTITIONED_INTERACTIONS).parquet(aside))
+    write_months(fresh, target)
+    return rows_between(read_months(spark, target), start, end)

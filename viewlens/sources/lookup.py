@@ -32,7 +32,7 @@ def report_has_fields(report: DataFrame, *fields) -> DataFrame:
 
 def report_get(report: DataFrame, key, key_column: str = "id") -> DataFrame:
     """The row with the given key."""
-    return report.where(F.col(key_column) == F.lit(key))
+    return report.where(F.col(key_column) == key)
 
 
 def report_by_entity(report: DataFrame, entity_column: str, entity) -> DataFrame:

@@ -14,6 +14,11 @@ next write reuses the number and overwrites it.
 * ``insert_new`` appends only rows whose key is absent to the current version;
   existing files are never rewritten.
 * ``replace`` writes a whole new version.
+* ``replace_where`` drops the rows that a condition names, such as those of a
+  period, and adds new ones.
+
+New rows may add columns; rows that lack them hold NULL there. No write loses a
+column.
 
 Older versions are kept; removing them is an operator's decision, not the
 job's. One writer per table at a time is assumed.
@@ -25,24 +30,25 @@ import hashlib
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-LOG_SCHEMA = "version long, rows_written string"
+LOG_SCHEMA = "version long"
 
 
 def store_root(spark: SparkSession, root: str) -> str:
     """Default folder of the report tables made from the dataset at ``root``.
 
     It lies under ``viewlens.store.dir`` when the session sets it, else under
-    the shared folder the cluster names in ``spark.checkpoint.dir``, else under
-    the session's warehouse folder, and is named after the dataset so that two
-    datasets never share report tables.
+    the shared folder the cluster names in ``spark.checkpoint.dir``. Only a
+    local session may do without both: it uses the warehouse folder. The folder
+    is named after the dataset so that two datasets never share report tables.
     """
-    base = (
-        spark.conf.get("viewlens.store.dir", None)
-        or spark.conf.get("spark.checkpoint.dir", None)
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
+    base = spark.conf.get("viewlens.store.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set viewlens.store.dir to a folder that all machines share")
+        base = spark.conf.get("spark.sql.warehouse.dir")
     text = str(root).rstrip("/")
     name = text.rsplit("/", 1)[-1] or "dataset"
     where = text if "://" in text else os.path.abspath(text)
@@ -58,23 +64,15 @@ def version_path(table: str, version: int) -> str:
     return f"{table.rstrip('/')}/v{version}"
 
 
-def _surely_missing(path: str) -> bool:
-    """True when ``path`` is on the local file system and does not exist (no read attempted)."""
-    if "://" in path and not path.startswith("file:"):
-        return False
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return not os.path.exists(local.replace("///", "/", 1) if local.startswith("///") else local)
-
-
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
     """Versions of ``table`` whose write has been committed and logged, ascending."""
-    if _surely_missing(_log_path(table)):
-        return []
     try:
         log = spark.read.schema(LOG_SCHEMA).json(_log_path(table))
-        return sorted(r.version for r in log.select("version").distinct().collect())
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
+    return sorted(r.version for r in log.select("version").distinct().collect())
 
 
 def current_version(spark: SparkSession, table: str) -> int | None:
@@ -91,7 +89,7 @@ def read_report(spark: SparkSession, table: str) -> DataFrame | None:
 def _commit(spark: SparkSession, rows: DataFrame, table: str, version: int, mode: str) -> DataFrame:
     target = version_path(table, version)
     rows.write.mode(mode).parquet(target)
-    spark.createDataFrame([(version, "ok")], LOG_SCHEMA).coalesce(1).write.mode("append").json(_log_path(table))
+    spark.createDataFrame([(version,)], LOG_SCHEMA).coalesce(1).write.mode("append").json(_log_path(table))
     return spark.read.parquet(target)
 
 
@@ -100,8 +98,10 @@ def _next_version(spark: SparkSession, table: str) -> int:
     return 0 if v is None else v + 1
 
 
-def _align(df: DataFrame, like: DataFrame) -> DataFrame:
-    return df.select(*[df[c].cast(like.schema[c].dataType) for c in like.columns])
+def _combined(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Both frames' rows and columns; columns that ``old`` has keep their types."""
+    typed = new.select(*[new[c].cast(old.schema[c].dataType).alias(c) if c in old.columns else new[c] for c in new.columns])
+    return old.unionByName(typed, allowMissingColumns=True)
 
 
 def _anti(left: DataFrame, right: DataFrame, keys) -> DataFrame:
@@ -127,7 +127,14 @@ def upsert(spark: SparkSession, new_rows: DataFrame, table: str, keys) -> DataFr
     if old is None:
         merged = new_rows
     else:
-        merged = _anti(old, new_rows, keys).unionByName(_align(new_rows, old))
+        merged = _combined(_anti(old, new_rows, keys), new_rows)
+    return _commit(spark, merged, table, _next_version(spark, table), "overwrite")
+
+
+def replace_where(spark: SparkSession, new_rows: DataFrame, table: str, stale: Column) -> DataFrame:
+    """Drop the stored rows for which ``stale`` is true and add ``new_rows``; returns the table."""
+    old = read_report(spark, table)
+    merged = new_rows if old is None else _combined(old.where(~F.coalesce(stale, F.lit(False))), new_rows)
     return _commit(spark, merged, table, _next_version(spark, table), "overwrite")
 
 
@@ -139,7 +146,10 @@ def insert_new(spark: SparkSession, new_rows: DataFrame, table: str, keys) -> Da
         return _commit(spark, new_rows, table, 0, "overwrite")
     target = version_path(table, v)
     old = spark.read.parquet(target)
-    _align(_anti(new_rows, old, keys), old).write.mode("append").parquet(target)
+    added = _anti(new_rows, old, keys)
+    if set(new_rows.columns) - set(old.columns):
+        return _commit(spark, _combined(old, added), table, v + 1, "overwrite")
+    _combined(old.limit(0), added).write.mode("append").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -149,6 +159,7 @@ __all__ = [
     "insert_new",
     "read_report",
     "replace",
+    "replace_where",
     "store_root",
     "upsert",
     "version_path",

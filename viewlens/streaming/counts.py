@@ -3,16 +3,16 @@
 Distinct viewers cannot be summed across micro-batches, so each batch is
 reduced to one row per (period key, user) -- counts, summed seconds and the
 number of known durations -- and written to ``<table>/batch_id=<n>`` with
-overwrite. Replaying a batch after a failure rewrites the same folder, which
-makes the sink exactly-once. The result table is the aggregate of all
-partials: first per (key, user), then per key, where each user group counts
-once toward viewers.
-
-``compact`` folds the partials into one (key, user) snapshot, stored as a
-versioned table next to the partials together with the last batch it covers;
-the result then reads the snapshot plus only the newer batches, so reading it
-does not grow with the stream's age. Old batch folders stay until an operator
-removes them.
+overwrite. Then the result rows of the keys in the batch are computed again
+from all partials and upserted into ``<table>_result``. Replaying a batch after
+a failure rewrites the same folder and the same result rows, which makes the
+sink exactly-once. Readers see only the result table, whose size doesn't depend
+on the number of batches.
+
+Every ``COMPACT_EVERY`` batches, ``compact`` folds the partials into one (key,
+user) snapshot, stored as a versioned table next to the partials together with
+the last batch it covers; later batches read that snapshot plus only the newer
+partials. Old batch folders stay until an operator removes them.
 """
 
 from __future__ import annotations
@@ -38,7 +38,13 @@ def _partials(rows: DataFrame, keys) -> DataFrame:
 
 def _partials_writer(table: str, keys):
     def write(batch: DataFrame, batch_id: int) -> None:
-        _partials(batch, keys).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        spark, folder = batch.sparkSession, f"{table}/batch_id={batch_id}"
+        _partials(batch, keys).write.mode("overwrite").parquet(folder)
+        changed = spark.read.parquet(folder).select(*keys).distinct()
+        rows = combine(read_partials(spark, table).join(changed, keys, "left_semi"), keys)
+        store.upsert(spark, rows, result_table(table), keys)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            compact(spark, table, keys)
 
     return write
 
@@ -61,13 +67,22 @@ def start_partials(
 PARTIAL_COLUMNS = ("views", "seconds", "known_durations", "complete_views", "views_with_runtime")
 
 
+COMPACT_EVERY = 16
+
+
+def result_table(table: str) -> str:
+    return f"{table.rstrip('/')}_result"
+
+
 def _snapshot_table(table: str) -> str:
     return f"{table.rstrip('/')}_compacted"
 
 
-def read_partials(spark: SparkSession, table: str) -> DataFrame:
-    """All partials not yet folded into the latest snapshot, plus that snapshot."""
+def read_partials(spark: SparkSession, table: str, upto_batch: int | None = None) -> DataFrame:
+    """The latest snapshot and all partials not yet folded into it, or those up to a batch."""
     batches = spark.read.parquet(table)
+    if upto_batch is not None:
+        batches = batches.where(F.col("batch_id") <= upto_batch)
     snapshot = store.read_report(spark, _snapshot_table(table))
     if snapshot is None:
         return batches.drop("batch_id")
@@ -84,7 +99,7 @@ def compact(spark: SparkSession, table: str, keys) -> DataFrame:
     """Fold every partial written so far into one (key, user) snapshot; returns the snapshot."""
     batches = spark.read.parquet(table)
     upto = batches.agg(F.max("batch_id")).first()[0]
-    merged = _per_user(read_partials(spark, table), keys).withColumn("upto_batch", F.lit(upto).cast("long"))
+    merged = _per_user(read_partials(spark, table, upto), keys).withColumn("upto_batch", F.lit(upto).cast("long"))
     return store.replace(spark, merged, _snapshot_table(table))
 
 
@@ -116,7 +131,7 @@ def run_daily_counts(spark: SparkSession, source: str, base: str, name: str = "d
     table = f"{base.rstrip('/')}/{name}"
     q = start_partials(spark, daily_rows(view_stream(spark, source)), ["day"], table, checkpoint_path(base, name), **kw)
     q.awaitTermination()
-    return combine(read_partials(spark, table), ["day"]).select(
+    return store.read_report(spark, result_table(table)).select(
         "day", "views", "viewers", "seconds", "complete_views", "views_with_runtime"
     )
 
@@ -130,4 +145,4 @@ def run_hourly_channel_views(
         spark, hourly_channel_rows(view_stream(spark, source)), keys, table, checkpoint_path(base, name), **kw
     )
     q.awaitTermination()
-    return combine(read_partials(spark, table), keys).select("channelID", "hour_start", "views", "viewers")
+    return store.read_report(spark, result_table(table)).select("channelID", "hour_start", "views", "viewers")

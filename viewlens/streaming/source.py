@@ -12,10 +12,12 @@ def view_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 16)
     """Stream the Parquet files under ``path`` with the declared schema.
 
     A file stream watches a folder; when ``path`` names a single file, its
-    folder is watched with a file-name filter that admits only that file.
+    folder is watched with a file-name filter that admits only that file. Files
+    are read whatever their age: by default Spark skips those more than a week
+    older than the newest one.
     """
     use_utc(spark)
-    reader = spark.readStream.schema(INTERACTIONS).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(INTERACTIONS).options(maxFilesPerTrigger=max_files_per_trigger, maxFileAge="36500d")
     name = path.rstrip("/").rsplit("/", 1)[-1]
     files = spark.read.schema(INTERACTIONS).parquet(path).inputFiles()
     if len(files) == 1 and files[0].rstrip("/").rsplit("/", 1)[-1] == name:
