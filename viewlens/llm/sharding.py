@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewlens.llm.storage import new_folder
+from viewlens.sources.staging import new_folder
 
 OVERHEAD = 16
 

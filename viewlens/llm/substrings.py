@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlens.llm.hashing import mixed, powers, run_hashes, sliding_minimum, word_hashes
-from viewlens.llm.storage import new_folder
+from viewlens.sources.staging import new_folder
 
 ANCHOR = 8
 FILTER_BITS = 27
