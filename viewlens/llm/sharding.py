@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from viewlens.sources.staging import new_folder
 
@@ -39,18 +39,16 @@ def shuffled(
     total = df.agg(F.sum(size.cast("long"))).first()[0] or 0
     buckets = max(1, -(-total // bucket_bytes))
     scattered = rows.withColumn("_bucket", F.pmod(F.xxhash64(F.lit(seed), id_col, text_col), F.lit(buckets)))
-    schema = T.StructType([*scattered.schema.fields, T.StructField("_place", T.LongType())])
+    scattered = scattered.withColumn("_place", F.xxhash64(id_col, text_col))
 
     def fisher_yates(group: pa.Table) -> pa.Table:
-        bucket = group["_bucket"][0].as_py()
-        texts = [hash_text(t.as_py()) for t in group[text_col]]
-        fixed = pa.table({"id": group[id_col], "text": texts, "at": np.arange(len(group))}).sort_by([("id", "ascending"), ("text", "ascending")])
-        order = np.random.default_rng([seed, bucket]).permutation(fixed["at"].to_numpy())
-        return group.take(order).append_column("_place", pa.array(np.arange(len(group))))
+        fixed = pc.sort_indices(group["_place"]).to_numpy()
+        order = np.random.default_rng([seed, group["_bucket"][0].as_py()]).permutation(fixed)
+        return group.take(order).set_column(group.column_names.index("_place"), "_place", pa.array(np.arange(len(group))))
 
     path = path or new_folder(df.sparkSession, "shards")
-    scattered.groupBy("_bucket").applyInArrow(fisher_yates, schema).write.parquet(path)
-    written = df.sparkSession.read.schema(schema).parquet(path)
+    scattered.groupBy("_bucket").applyInArrow(fisher_yates, scattered.schema).write.parquet(path)
+    written = df.sparkSession.read.schema(scattered.schema).parquet(path)
 
     counts = written.groupBy("_bucket").agg(F.count("*").alias("_count"))
     first = F.coalesce(F.sum("_count").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -59,9 +57,3 @@ def shuffled(
     shard = F.expr(f"((_at + 1) * {shards} - 1) div _n")
     slot = F.expr(f"_at - (shard * _n) div {shards}")
     return placed.withColumn("shard", shard.cast("int")).withColumn("slot", slot).select(*rows.columns, "shard", "slot")
-
-
-def hash_text(text) -> int:
-    import zlib
-
-    return zlib.crc32(str(text).encode("utf-8", "replace"))
