@@ -27,6 +27,13 @@ def test_subscription_lines_round_trip(spark, small, scratch_dir):
     assert _rows(got) == _rows(want)
 
 
+def test_text_in_quotes_is_kept_as_written(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "quoted.txt")
+    with open(path, "w") as out:
+        out.write('1;"BASE" HD\n2;"CMORE\n3; T1"\n')
+    assert _rows(text.read_subscription_lines(spark, path)) == [("1", '"BASE" HD'), ("2", '"CMORE'), ("3", ' T1"')]
+
+
 def test_channel_file_last_line_wins(spark, scratch_dir):
     path = os.path.join(scratch_dir, "channels.txt")
     # Made-up channel-file lines for the test: one id renamed on a later line.

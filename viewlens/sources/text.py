@@ -36,6 +36,7 @@ def read_subscription_lines(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.schema(SUBSCRIPTION_LINE)
         .option("sep", ";")
+        .option("quote", "")
         .option("header", "false")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
@@ -54,6 +55,7 @@ def read_channel_file(spark: SparkSession, path: str) -> DataFrame:
     lines = (
         spark.read.schema(CHANNEL_LINE)
         .option("sep", ";")
+        .option("quote", "")
         .option("header", "false")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
