@@ -81,7 +81,8 @@ def test_risk_model_beats_chance_on_a_held_out_week(spark, root):
 
 def test_risk_scores_one_row_per_last_week_viewer(spark, root):
     scores = risk.hibernation_risk_scores(spark, root)
-    assert scores.agg(F.min("risk"), F.max("risk")).first()[0] >= 0.0
+    lowest, highest = scores.agg(F.min("risk"), F.max("risk")).first()
+    assert 0.0 <= lowest <= highest <= 1.0
     _, viewers = duckdb_rows(root, """
         SELECT count(DISTINCT userID) + max(CASE WHEN userID IS NULL THEN 1 ELSE 0 END) FROM interactions
         WHERE firstEvent > TIMESTAMP '2026-07-20 00:00:00' AND firstEvent < TIMESTAMP '2026-07-27 00:00:00'""")

@@ -16,7 +16,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewlens import defaults
@@ -52,23 +52,9 @@ def user_weeks(
         safe_ratio(F.count_if(is_complete()), F.count("runtime")).alias("completion"),
         safe_ratio(F.count_if(F.lower(F.trim("actionType")) == "live"), F.count(F.lit(1))).alias("live_share"),
     )
-    # Presence in the week before and after comes from the same weekly rows shifted by a
-    # week; one grouping per (week, user) merges them, so the NULL user needs no join key.
-    feats = ["views", "minutes", "active_days", "completion", "live_share"]
-    nulls = [F.lit(None).cast(weekly.schema[c].dataType).alias(c) for c in feats]
-    here = weekly.select("week_end", "userID", *feats, F.lit(1).alias("here"),
-                         F.lit(0).alias("before"), F.lit(0).alias("after"))
-    later = weekly.select(F.date_add("week_end", 7).alias("week_end"), "userID", *nulls,
-                          F.lit(0).alias("here"), F.lit(1).alias("before"), F.lit(0).alias("after"))
-    earlier = weekly.select(F.date_sub("week_end", 7).alias("week_end"), "userID", *nulls,
-                            F.lit(0).alias("here"), F.lit(0).alias("before"), F.lit(1).alias("after"))
-    combined = (
-        here.unionByName(later)
-        .unionByName(earlier)
-        .groupBy("week_end", "userID")
-        .agg(*[F.max(c).alias(c) for c in feats + ["here", "before", "after"]])
-        .where(F.col("here") == 1)
-    )
+    weeks = Window.partitionBy("userID").orderBy("week_end")
+    next_to = lambda other, days: F.coalesce(F.datediff(other, "week_end") == days, F.lit(False)).cast("int")
+    combined = weekly.withColumn("before", next_to(F.lag("week_end").over(weeks), -7)).withColumn("after", next_to(F.lead("week_end").over(weeks), 7))
     signup = users.groupBy("userID").agg(F.min("firstActivity").alias("first_activity"))
     tiers = classify_packages(subscriptions).select("userID", "basicPackage")
     joined = (
