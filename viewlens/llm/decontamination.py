@@ -50,7 +50,7 @@ def contamination(
     windows = windows_of(benchmark.where(F.col(item_col).isNotNull()), item_col, item_text_col, width)
     small = windows.count() <= max_broadcast
     hinted = F.broadcast if small else (lambda df: df)
-    key = F.struct(F.col(id_col), F.xxhash64(text_col)).alias("key")
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash")).alias("key")
     texts = docs.select(key, words_of(text_col).alias("text_words"))
 
     parts = windows.select("words", "items", F.posexplode("words").alias("place", "word"))
@@ -81,8 +81,8 @@ def contamination(
     )
     counted = docs.select(key, F.regexp_count(F.coalesce(text_col, F.lit("")), F.lit(WORD_OF_EITHER_CASE)).cast("long").alias("n_words"))
     return counted.join(found, "key", "left").select(
-        F.col(f"key.{id_col}").alias(id_col),
-        F.col("key.col2").alias("text_hash"),
+        F.col("key.id").alias(id_col),
+        F.col("key.hash").alias("text_hash"),
         "n_words",
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
