@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlens.llm.hashing import mixed, powers, run_hashes, sliding_minimum, word_hashes
-from viewlens.sources.staging import new_folder
 
 ANCHOR = 8
 FILTER_BITS = 27
@@ -75,38 +74,54 @@ def without_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     space. A null text has no words. All copies of a passage go, the first included, and overlapping repeats
     within one text count. Repeated rows are copies of each other.
     """
-    spark = docs.sparkSession
-    table = spark.sparkContext.broadcast(repeated_anchors(docs, text_col, width))
+    table = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs, text_col, width))
     keyed = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"))
     kind = keyed.schema["id"].dataType.simpleString()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def of(text: pa.StringScalar) -> tuple[np.ndarray, ...]:
+        windows, least, _ = anchored(text.as_py(), width)
+        return blocks(least, windows, table.value)
+
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            for text in rows.column(0):
+                _, names, offsets, chosen = of(text)
+                lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(chosen.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), lists], names=["block", "windows"])
+
+    def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             for i, text in enumerate(rows.column(2)):
-                windows, least, _ = anchored(text.as_py(), width)
-                starts, names, offsets, chosen = blocks(least, windows, table.value)
-                if len(starts):
-                    same = [rows.column(c).take(pa.array(np.full(len(starts), i))) for c in (0, 1)]
-                    lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(chosen.view(np.int64)))
-                    yield pa.RecordBatch.from_arrays([*same, pa.array(starts.astype(np.int32)), pa.array(names.view(np.int64)), lists], names=["id", "key", "start", "block", "windows"])
-
-    path = new_folder(spark, "windows")
-    keyed.mapInArrow(run, f"id {kind}, key long, start int, block long, windows array<long>").write.parquet(path)
-    found = spark.read.parquet(path)
-
-    distinct = found.groupBy("block").agg(F.count("*").alias("n"), F.first("windows").alias("windows"))
-    single = distinct.select("block", "n", F.posexplode("windows").alias("at", "window"))
-    repeated = single.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window")
+                starts, names, _, _ = of(text)
+                same = [rows.column(c).take(pa.array(np.full(len(starts), i))) for c in (0, 1)]
+                yield pa.RecordBatch.from_arrays([*same, pa.array(starts.astype(np.int32)), pa.array(names.view(np.int64))], names=["id", "key", "start", "block"])
+
+    def texts(suspect: bool) -> DataFrame:
+        """The documents with marked anchors, or the others."""
+
+        def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in batches:
+                yield rows.filter(pa.array([(len(of(text)[0]) > 0) == suspect for text in rows.column(2)], pa.bool_()))
+
+        return keyed.mapInArrow(chosen, keyed.schema)
+
+    # A block that stands in two places holds only repeated windows. Those of the others are looked up among all.
+    distinct = keyed.select("text").mapInArrow(contents, "block long, windows array<long>").groupBy("block").agg(F.count("*").alias("n"), F.first("windows").alias("windows"))
+    repeated = distinct.select("n", F.explode("windows").alias("window")).groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window")
+    single = distinct.where("n = 1").select("block", F.posexplode("windows").alias("at", "window"))
     marked = single.join(repeated, "window", "left_semi").groupBy("block").agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("repeated"))
-    places = found.select("id", "key", "start", "block").join(marked, "block").groupBy("id", "key").agg(F.collect_set(F.struct("start", "repeated")).alias("places"))
+    whole = distinct.where("n > 1").select("block", F.expr("shiftrightunsigned(-1L, 64 - size(windows))").alias("repeated"))
+    places = keyed.mapInArrow(positions, f"id {kind}, key long, start int, block long").join(marked.union(whole), "block")
+    places = places.groupBy(F.col("id").alias("_id"), F.col("key").alias("_key")).agg(F.collect_set(F.struct("start", "repeated")).alias("places"))
 
     @F.pandas_udf("n_words long, n_removed long, text string")
     def cut(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([kept(t, p, width) for t, p in zip(texts, places)], columns=["n_words", "n_removed", "text"])
 
-    places = places.select(F.col("id").alias("_id"), F.col("key").alias("_key"), "places")
-    joined = keyed.join(places, F.col("id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key")), "left")
-    return joined.select(F.col("id").alias(id_col), cut("text", "places").alias("cut")).select(id_col, "cut.*")
+    # Only documents with marked anchors are shuffled.
+    joined = texts(True).join(places, F.col("id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key")), "left").select("id", "text", "places")
+    others = texts(False).select("id", "text", F.lit(None).cast(joined.schema["places"].dataType).alias("places"))
+    return joined.union(others).select(F.col("id").alias(id_col), cut("text", "places").alias("cut")).select(id_col, "cut.*")
 
 
 def kept(text: str | None, places, width: int) -> tuple[int, int, str]:

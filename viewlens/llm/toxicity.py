@@ -18,9 +18,11 @@ from viewlens.sources.staging import settled
 WORD_BITS = 18
 PAIR_BITS = 20
 WORD_DISCOUNT = 3.0
-PAIR_DISCOUNT = 5.0
+PAIR_DISCOUNT = 20.0
 # A word speaks for toxicity when it does so by this many nats more than the text's median word.
 LEAST_EVIDENCE = 1.5
+# Evidence per word that is as good as none.
+NEGLIGIBLE = 1e-3
 
 _IS_WORD = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
 
@@ -46,7 +48,7 @@ class ToxicityModel:
     shift: float = 0.0
 
     def margin(self, text: str | None) -> float:
-        """How much likelier the toxic model finds a text than the ordinary one, per word; NaN without words.
+        """How much likelier the toxic model finds a text than the ordinary one, per word, on a log scale; NaN without words.
 
         A text's language and topic shift the likelihood ratio of all its words. The median word shows that
         shift, so only what exceeds it clearly is summed.
@@ -58,7 +60,7 @@ class ToxicityModel:
         pairs = pair_slots(before, after)
         likely = self.pairs[:, pairs] + self.left[:, before] * self.words[:, after]
         ratios = np.log(np.append(self.words[1, slots[0]] / self.words[0, slots[0]], likely[1] / likely[0]))
-        return float(np.maximum(ratios - np.median(ratios) - LEAST_EVIDENCE, 0).mean())
+        return float(np.log(NEGLIGIBLE + np.maximum(ratios - np.median(ratios) - LEAST_EVIDENCE, 0).mean()))
 
     def score(self, text: Column) -> Column:
         """Probability, from 0 to 1, that a text is toxic. Texts without words get 0."""
