@@ -1,6 +1,5 @@
 """Approximate aggregates against exact answers, and the churn model on held-out weeks."""
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 

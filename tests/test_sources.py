@@ -3,7 +3,6 @@
 import json
 import os
 
-import duckdb
 from pyspark.sql import functions as F
 
 from viewlens.operators.dimensions import channel_map
