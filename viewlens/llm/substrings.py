@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewlens.llm.hashing import mixed, powers, run_hashes, sliding_minimum, word_hashes
+from viewlens.sources.staging import new_folder
 
 ANCHOR = 8
 FILTER_BITS = 27
@@ -20,7 +21,7 @@ _IS_WORD = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
 
 
 def anchored(text: str | None, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each window of `width` words its hash and its anchor, the least hash of ANCHOR words in it; and the anchor of each place that has one."""
+    """The hash of each word; for each window of `width` words its anchor, the least hash of ANCHOR words in it; and the anchor of each place that has one."""
     words = word_hashes((text or "").encode("utf-8", "replace"), _IS_WORD)
     if len(words) < width:
         return words[:0], words[:0], words[:0]
@@ -29,7 +30,7 @@ def anchored(text: str | None, width: int) -> tuple[np.ndarray, np.ndarray, np.n
     least = sliding_minimum(grams, span)
     edge = np.zeros(span - 1, np.uint64)
     chosen = ~sliding_minimum(~np.concatenate([edge, least, edge]), span) == grams
-    return run_hashes(words, width), least, grams[chosen]
+    return words, least, grams[chosen]
 
 
 def repeated_anchors(docs: DataFrame, text_col: str, width: int) -> np.ndarray:
@@ -49,16 +50,22 @@ def repeated_anchors(docs: DataFrame, text_col: str, width: int) -> np.ndarray:
     return table
 
 
-def blocks(least: np.ndarray, windows: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The windows with marked anchors, in blocks that share an anchor: start and hash of each block, offsets into the windows, and these."""
+def marked(least: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The windows whose anchor is marked in the table."""
     slots = least >> np.uint64(64 - FILTER_BITS)
-    at = np.flatnonzero(table[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1))
+    return np.flatnonzero(table[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1))
+
+
+def blocks(text: str | None, width: int, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The windows with marked anchors, in blocks that share an anchor: start and hash of each block, offsets into the windows, and these."""
+    words, least, _ = anchored(text, width)
+    at = marked(least, table)
     if not len(at):
-        return at, windows[:0], np.zeros(1, np.int64), windows[:0]
+        return at, words[:0], np.zeros(1, np.int64), words[:0]
     fresh = np.append(True, (np.diff(at) > 1) | (least[at[1:]] != least[at[:-1]]))
     inside = np.arange(len(at)) - np.flatnonzero(fresh)[np.cumsum(fresh) - 1]
     first = np.flatnonzero(inside % BLOCK == 0)
-    chosen = windows[at]
+    chosen = run_hashes(words, width)[at]
     names = mixed(np.add.reduceat(chosen * powers(BLOCK)[0][inside % BLOCK], first))
     return at[first], names, np.append(first, len(at)), chosen
 
@@ -78,21 +85,17 @@ def without_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     keyed = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"))
     kind = keyed.schema["id"].dataType.simpleString()
 
-    def of(text: pa.StringScalar) -> tuple[np.ndarray, ...]:
-        windows, least, _ = anchored(text.as_py(), width)
-        return blocks(least, windows, table.value)
-
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             for text in rows.column(0):
-                _, names, offsets, chosen = of(text)
+                _, names, offsets, chosen = blocks(text.as_py(), width, table.value)
                 lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(chosen.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), lists], names=["block", "windows"])
 
     def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             for i, text in enumerate(rows.column(2)):
-                starts, names, _, _ = of(text)
+                starts, names, _, _ = blocks(text.as_py(), width, table.value)
                 same = [rows.column(c).take(pa.array(np.full(len(starts), i))) for c in (0, 1)]
                 yield pa.RecordBatch.from_arrays([*same, pa.array(starts.astype(np.int32)), pa.array(names.view(np.int64))], names=["id", "key", "start", "block"])
 
@@ -101,17 +104,21 @@ def without_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
 
         def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in batches:
-                yield rows.filter(pa.array([(len(of(text)[0]) > 0) == suspect for text in rows.column(2)], pa.bool_()))
+                found = [len(marked(anchored(text.as_py(), width)[1], table.value)) > 0 for text in rows.column(2)]
+                yield rows.filter(pa.array([is_suspect == suspect for is_suspect in found], pa.bool_()))
 
         return keyed.mapInArrow(chosen, keyed.schema)
 
     # A block that stands in two places holds only repeated windows. Those of the others are looked up among all.
     distinct = keyed.select("text").mapInArrow(contents, "block long, windows array<long>").groupBy("block").agg(F.count("*").alias("n"), F.first("windows").alias("windows"))
+    path = new_folder(docs.sparkSession, "windows")
+    distinct.write.parquet(path)
+    distinct = docs.sparkSession.read.schema(distinct.schema).parquet(path)
     repeated = distinct.select("n", F.explode("windows").alias("window")).groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window")
     single = distinct.where("n = 1").select("block", F.posexplode("windows").alias("at", "window"))
-    marked = single.join(repeated, "window", "left_semi").groupBy("block").agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("repeated"))
+    partly = single.join(repeated, "window", "left_semi").groupBy("block").agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("repeated"))
     whole = distinct.where("n > 1").select("block", F.expr("shiftrightunsigned(-1L, 64 - size(windows))").alias("repeated"))
-    places = keyed.mapInArrow(positions, f"id {kind}, key long, start int, block long").join(marked.union(whole), "block")
+    places = keyed.mapInArrow(positions, f"id {kind}, key long, start int, block long").join(partly.union(whole), "block")
     places = places.groupBy(F.col("id").alias("_id"), F.col("key").alias("_key")).agg(F.collect_set(F.struct("start", "repeated")).alias("places"))
 
     @F.pandas_udf("n_words long, n_removed long, text string")
