@@ -53,7 +53,9 @@ def shuffled(
     counts = written.groupBy("_bucket").agg(F.count("*").alias("_count"))
     first = F.coalesce(F.sum("_count").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     n = F.sum("_count").over(Window.partitionBy())
-    placed = written.join(counts.select("_bucket", first.alias("_first"), n.alias("_n")), "_bucket").withColumn("_at", F.col("_first") + F.col("_place"))
+    # One row per bucket, so `bucket_bytes` bounds the size.
+    offsets = counts.select("_bucket", first.alias("_first"), n.alias("_n"))
+    placed = written.join(F.broadcast(offsets), "_bucket").withColumn("_at", F.col("_first") + F.col("_place"))
     shard = F.expr(f"((_at + 1) * {shards} - 1) div _n")
     slot = F.expr(f"_at - (shard * _n) div {shards}")
     return placed.withColumn("shard", shard.cast("int")).withColumn("slot", slot).select(*rows.columns, "shard", "slot")
