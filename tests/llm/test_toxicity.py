@@ -26,6 +26,13 @@ def test_held_out_texts_are_told_apart(spark, documents, odd_texts):
     assert scores[600] == scores[601] == scores[602] == 0
 
 
+def test_texts_of_few_or_only_toxic_words_count(spark, documents):
+    texts = [insulting(n) if n % 3 == 0 else prose(n, 80) for n in range(400)]
+    model = toxicity.fit(documents(texts), spark.createDataFrame([(n, int(n % 3 == 0)) for n in range(400)], "doc_id long, toxic int"))
+    judged = documents(["zork", "Zork blarg fnord", "zork fnord some", prose(1000, 1), prose(1001, 3)])
+    assert [r.s >= 0.5 for r in judged.orderBy("doc_id").select(model.score(F.col("text")).alias("s")).collect()] == [True, True, True, False, False]
+
+
 def test_without_labels_or_documents(spark, documents):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     docs = documents(["some text", None])

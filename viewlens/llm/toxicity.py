@@ -11,56 +11,61 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.llm.hashing import mixed, word_hashes
+from viewlens.llm.hashing import BASE, mixed, word_hashes
 from viewlens.sources.staging import settled
 
-# Words and word pairs are counted in tables of fixed size, whatever the vocabulary.
-WORD_BITS = 18
-PAIR_BITS = 20
-WORD_DISCOUNT = 3.0
-PAIR_DISCOUNT = 20.0
-# A word speaks for toxicity when it does so by this many nats more than the text's median word.
-LEAST_EVIDENCE = 1.5
+# Chance, before any count is seen, that the classes differ in how often they use a word, and in what follows a word.
+WORD_TELLS = 1e-3
+PAIR_TELLS = 1e-4
+# How closely the classes agree on other words, as a number of documents: languages and topics are never dealt quite evenly.
+AGREEMENT = 30.0
 # Evidence per word that is as good as none.
 NEGLIGIBLE = 1e-3
+# Word pairs that a task holds before it passes on the distinct ones.
+HELD_PAIRS = 400_000
 
 _IS_WORD = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
 
 
-def word_slots(text: str | None) -> np.ndarray:
-    """The slot of each word of a text, case ignored."""
-    return (word_hashes((text or "").lower().encode("utf-8", "replace"), _IS_WORD) >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+def words_of(text: str | None) -> np.ndarray:
+    """The hash of each word of a text, case ignored."""
+    return word_hashes((text or "").lower().encode("utf-8", "replace"), _IS_WORD)
 
 
-def pair_slots(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    keys = (before.astype(np.uint64) << np.uint64(WORD_BITS)) | words.astype(np.uint64)
-    return (mixed(keys + np.uint64(1)) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+def pair_hashes(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mixed(before * np.uint64(BASE) + mixed(words + np.uint64(1)))
+
+
+def places(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Where each hash stands in the sorted array `known`; -1 if it doesn't."""
+    if not len(known):
+        return np.full(len(hashes), -1)
+    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    return np.where(known[at] == hashes, at, -1)
 
 
 @dataclass
 class ToxicityModel:
-    """Per class (ordinary, toxic): probability of each word, share that each context leaves to it, and discounted word pairs."""
+    """Log-likelihood ratios, toxic to ordinary, of words and of words after a given one; both sorted by hash.
+
+    The last ratio of each array is that of words and pairs which no labelled text has.
+    """
 
     words: np.ndarray
-    left: np.ndarray
+    word_ratios: np.ndarray
     pairs: np.ndarray
+    pair_ratios: np.ndarray
     slope: float = 1.0
     shift: float = 0.0
 
     def margin(self, text: str | None) -> float:
-        """How much likelier the toxic model finds a text than the ordinary one, per word, on a log scale; NaN without words.
-
-        A text's language and topic shift the likelihood ratio of all its words. The median word shows that
-        shift, so only what exceeds it clearly is summed.
-        """
-        slots = word_slots(text)
-        if not len(slots):
+        """How much likelier the toxic model finds a text than the ordinary one, per word, on a log scale; NaN without words."""
+        words = words_of(text)
+        if not len(words):
             return float("nan")
-        before, after = slots[:-1], slots[1:]
-        pairs = pair_slots(before, after)
-        likely = self.pairs[:, pairs] + self.left[:, before] * self.words[:, after]
-        ratios = np.log(np.append(self.words[1, slots[0]] / self.words[0, slots[0]], likely[1] / likely[0]))
-        return float(np.log(NEGLIGIBLE + np.maximum(ratios - np.median(ratios) - LEAST_EVIDENCE, 0).mean()))
+        at = places(self.pairs, pair_hashes(np.append(np.uint64(0), words[:-1]), words))
+        ratios = np.where(at >= 0, self.pair_ratios[at], self.word_ratios[places(self.words, words)])
+        return float(np.arcsinh(ratios.mean(dtype=float) / NEGLIGIBLE))
 
     def score(self, text: Column) -> Column:
         """Probability, from 0 to 1, that a text is toxic. Texts without words get 0."""
@@ -76,73 +81,121 @@ class ToxicityModel:
         return scored(text)
 
 
-def backoff_counts(docs: DataFrame, text_col: str) -> np.ndarray:
-    """For each word slot, how many of 64 classes of preceding words it follows, over all texts."""
+def backoff_counts(docs: DataFrame, text_col: str, words: np.ndarray) -> tuple[np.ndarray, int]:
+    """How many different words each of `words` (sorted hashes) follows in all texts, and the number of different word pairs."""
+    known = docs.sparkSession.sparkContext.broadcast(words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(1 << WORD_BITS, np.uint64)
+        def batch() -> pa.RecordBatch:
+            pairs, first = np.unique(np.concatenate([p for p, _ in held]), return_index=True)
+            at = places(known.value, np.concatenate([w for _, w in held])[first])
+            return pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(pairs.view(np.int64))], names=["at", "pair"])
+
+        held, size = [], 0
         for rows in batches:
             for text in rows.column(0):
-                slots = word_slots(text.as_py())
-                np.bitwise_or.at(seen, slots[1:], np.uint64(1) << (slots[:-1] & 63).astype(np.uint64))
-        used = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(seen[used].view(np.int64))], names=["slot", "seen"])
-
-    found = docs.select(text_col).mapInArrow(run, "slot int, seen long").groupBy("slot").agg(F.bit_count(F.bit_or("seen")).alias("n")).toArrow()
-    counts = np.zeros(1 << WORD_BITS)
-    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
-    return counts
+                found = words_of(text.as_py())
+                held.append((pair_hashes(found[:-1], found[1:]), found[1:]))
+                size += len(found)
+                if size >= HELD_PAIRS:
+                    yield batch()
+                    held, size = [], 0
+        if held:
+            yield batch()
+
+    pairs = docs.select(text_col).mapInArrow(run, "at int, pair long").distinct()
+    found = pairs.groupBy("at").agg(F.count("*").alias("n")).toArrow()
+    at, n = found["at"].to_numpy(), found["n"].to_numpy()
+    counts = np.zeros(len(words))
+    counts[at[at >= 0]] = n[at >= 0]
+    return counts, int(n.sum())
 
 
 def class_counts(sample: DataFrame, text_col: str, label_col: str) -> DataFrame:
-    """For each class and word pair, how many different words precede it: (label, before, word, n).
+    """For each class and word pair: how many different words precede it (n), how many texts have it, and in how many it brings the word first.
 
-    As usual in Kneser-Ney models, these counts ignore how often a passage is copied.
+    As usual in Kneser-Ney models, copies of a passage don't raise n.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             for label, text in zip(rows.column(0).to_pylist(), rows.column(1)):
-                slots = word_slots(text.as_py())
-                padded = np.append(np.zeros(2, np.int64), slots)
-                earlier, before = padded[: len(slots)], padded[1 : len(slots) + 1]
-                packed = (((label << WORD_BITS | before) << WORD_BITS | slots) << WORD_BITS) | earlier
-                yield pa.RecordBatch.from_arrays([pa.array(np.unique(packed))], names=["run"])
+                words = words_of(text.as_py())
+                padded = np.append(np.zeros(2, np.uint64), words)
+                earlier, before = padded[: len(words)], padded[1 : len(words) + 1]
+                pair_first, word_first = np.zeros((2, len(words)), np.int64)
+                pair_first[np.unique(pair_hashes(before, words), return_index=True)[1]] = 1
+                word_first[np.unique(words, return_index=True)[1]] = 1
+                columns = [np.full(len(words), label, np.int64), *(x.view(np.int64) for x in (before, words, earlier)), pair_first, word_first]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["label", "before", "word", "earlier", "texts", "word_texts"])
 
-    def field(name: str, shift: int) -> Column:
-        return F.shiftright("pair", shift).bitwiseAND((1 << WORD_BITS) - 1).cast("int").alias(name)
+    runs = sample.select(label_col, text_col).mapInArrow(run, "label long, before long, word long, earlier long, texts long, word_texts long")
+    sums = [F.sum(c).alias(c) for c in ("texts", "word_texts")]
+    small = [F.sum(c).cast("int").alias(c) for c in ("texts", "word_texts")]
+    return runs.groupBy("label", "before", "word", "earlier").agg(*sums).groupBy("label", "before", "word").agg(F.count("*").cast("int").alias("n"), *small)
 
-    runs = sample.select(label_col, text_col).mapInArrow(run, "run long").distinct()
-    counts = runs.groupBy(F.shiftright("run", WORD_BITS).alias("pair")).agg(F.count("*").alias("n"))
-    return settled(counts.select(field("label", 2 * WORD_BITS), field("before", WORD_BITS), field("word", 0), "n"))
 
+def discount(counts: np.ndarray) -> float:
+    """The absolute discount, below 1, that the numbers of counts of one and of two suggest."""
+    once, twice = int((counts == 1).sum()), int((counts == 2).sum())
+    return once / (once + 2 * twice) if once and twice else 0.5
 
-def smoothed(pairs: DataFrame, backoff: np.ndarray) -> ToxicityModel:
-    """Kneser-Ney smoothing with absolute discounts: pairs back off to the class's words, and these to the shared counts.
 
-    What reaches the driver is bounded by the word slots and by the size of the labelled sample.
+def log_gamma(x: np.ndarray) -> np.ndarray:
+    y = x + 8
+    return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - sum(np.log(x + i) for i in range(8))
+
+
+def tells(texts: np.ndarray, share: np.ndarray | float, chance: float) -> np.ndarray:
+    """The probability that classes differ in a word, given how many texts of each have it.
+
+    If they don't, the toxic class has about `share` of these texts; if they do, any share is as likely. `chance` is
+    the probability before counting.
     """
 
-    def table(df: DataFrame) -> np.ndarray:
-        counts = np.zeros((2, 1 << WORD_BITS))
-        got = df.toArrow()
-        counts[got["label"].to_numpy(), got["slot"].to_numpy()] = got["n"].to_numpy()
-        return counts
+    def log_beta(a, b):
+        return log_gamma(a) + log_gamma(b) - log_gamma(a + b)
 
-    words = table(pairs.groupBy("label", F.col("word").alias("slot")).agg(F.count("*").alias("n")))
-    contexts = table(pairs.groupBy("label", F.col("before").alias("slot")).agg(F.sum("n").alias("n")))
-    shared = (backoff + 0.5) / (backoff + 0.5).sum()
-    kept = np.maximum(words - WORD_DISCOUNT, 0) / np.maximum(words.sum(axis=1, keepdims=True), 1)
-    single = kept + (1 - kept.sum(axis=1, keepdims=True)) * shared
+    ordinary, toxic = texts
+    a, b = AGREEMENT * np.asarray(share), AGREEMENT * (1 - np.asarray(share))
+    alike = log_beta(toxic + a, ordinary + b) - log_beta(a, b)
+    return 1 / (1 + np.exp(np.clip(alike - log_beta(toxic + 1.0, ordinary + 1.0), -50, 50)) * (1 - chance) / chance)
 
-    often = pairs.where(F.col("n") > PAIR_DISCOUNT).toArrow()
-    label, before, word, n = (often[c].to_numpy() for c in ("label", "before", "word", "n"))
-    share = (n - PAIR_DISCOUNT) / np.maximum(contexts[label, before], 1)
-    left = np.ones_like(contexts)
-    np.subtract.at(left, (label, before), share)
-    seen = np.zeros((2, 1 << PAIR_BITS))
-    np.add.at(seen, (label, pair_slots(before.astype(np.int64), word.astype(np.int64))), share)
-    return ToxicityModel(single.astype(np.float32), left.astype(np.float32), seen.astype(np.float32))
+
+def smoothed(counts: pa.Table, docs: DataFrame, text_col: str) -> ToxicityModel:
+    """Kneser-Ney smoothing: pairs back off to the class's words, and these to the counts of all texts in `docs`.
+
+    Few labelled texts make most words look likelier in one class by mere chance, and languages and topics shift others.
+    So each log ratio is weighted with the probability that the classes really differ there. What reaches the driver
+    is bounded by the size of the labelled sample.
+    """
+    label, n, texts, word_texts = (counts[c].to_numpy() for c in ("label", "n", "texts", "word_texts"))
+    before, word = (counts[c].to_numpy().view(np.uint64) for c in ("before", "word"))
+    words, at_word = np.unique(word, return_inverse=True)
+    contexts, at_context = np.unique(before, return_inverse=True)
+    pairs, first, at_pair = np.unique(pair_hashes(before, word), return_index=True, return_inverse=True)
+    shared, total = backoff_counts(docs, text_col, words)
+
+    def summed(at: np.ndarray, size: int, values: np.ndarray | None = None) -> np.ndarray:
+        return np.stack([np.bincount(at[label == c], None if values is None else values[label == c], size) for c in (0, 1)]).astype(float)
+
+    def kneser_ney(seen: np.ndarray, whole: np.ndarray, kinds: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        less = np.array([[discount(s)] for s in seen])
+        return np.where(whole > 0, (np.maximum(seen - less, 0) + less * kinds * lower) / np.maximum(whole, 1), lower)
+
+    followed = summed(at_word, len(words))
+    likely = kneser_ney(followed, followed.sum(axis=1, keepdims=True), (followed > 0).sum(axis=1, keepdims=True), (shared + 0.5) / (total + 0.5 * len(words) + 0.5))
+    having = summed(at_word, len(words), word_texts)
+    share = (having[1].sum() + 0.5) / (having.sum() + 1)
+    word_ratios = tells(having, share, WORD_TELLS) * np.log(likely[1] / likely[0])
+
+    of, after = at_word[first], at_context[first]
+    whole, kinds = summed(at_context, len(contexts), n)[:, after], summed(at_context, len(contexts))[:, after]
+    after_one = kneser_ney(summed(at_pair, len(pairs), n), whole, kinds, likely[:, of])
+    expected = (having[1] + AGREEMENT * share) / (having.sum(axis=0) + AGREEMENT)
+    weight = tells(summed(at_pair, len(pairs), texts), expected[of], PAIR_TELLS)
+    pair_ratios = weight * np.log(after_one[1] / after_one[0]) + (1 - weight) * word_ratios[of]
+    return ToxicityModel(words, np.append(word_ratios, 0).astype(np.float32), pairs, np.append(pair_ratios, 0).astype(np.float32))
 
 
 def logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -188,7 +241,8 @@ def fit(
         .join(F.broadcast(chosen), "_id")
         .select("_label", "_text", (F.pmod(F.xxhash64("_id", F.lit("calibrate")), F.lit(4)) == 0).alias("_calibrate"))
     )
-    model = smoothed(class_counts(sample.where("not _calibrate"), "_text", "_label"), backoff_counts(docs, text_col))
+    taught = sample.where("not _calibrate").dropDuplicates(["_label", "_text"])
+    model = smoothed(class_counts(taught, "_text", "_label").toArrow(), docs, text_col)
 
     @F.pandas_udf("double")
     def margin(texts: pd.Series) -> pd.Series:
