@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import prose
@@ -33,6 +34,15 @@ def test_texts_of_few_or_only_toxic_words_count(spark, documents):
     assert [r.s >= 0.5 for r in judged.orderBy("doc_id").select(model.score(F.col("text")).alias("s")).collect()] == [True, True, True, False, False]
 
 
+def test_backoff_counts_every_preceding_word(documents):
+    texts = [f"w{n} the v{n % 7} the" for n in range(300)] + [None, "", "the"]
+    words = np.unique(toxicity.words_of("the v3 absent"))
+    counts, total = toxicity.backoff_counts(documents(texts).repartition(3), "text", words)
+    found = dict(zip(words.tolist(), counts.tolist()))
+    assert [found[toxicity.words_of(w)[0]] for w in ("the", "v3", "absent")] == [307, 1, 0]
+    assert total == 307 + 7
+
+
 def test_without_labels_or_documents(spark, documents):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     docs = documents(["some text", None])
