@@ -43,6 +43,19 @@ def test_backoff_counts_every_preceding_word(documents):
     assert total == 307 + 7
 
 
+def test_ordinary_words_can_form_a_toxic_expression(spark, documents):
+    def text(n):
+        words = prose(n, 60).split()
+        words[10:10], words[40:40] = (["mild", "pond"], []) if n % 16 == 0 else (["mild"], ["pond"])
+        return " ".join(words)
+
+    labels = spark.createDataFrame([(n, int(n % 16 == 0)) for n in range(320)], "doc_id long, toxic int")
+    docs = documents([text(n) for n in range(480)])
+    model = toxicity.fit(docs, labels)
+    scores = {r.doc_id: r.s for r in docs.select("doc_id", model.score(F.col("text")).alias("s")).collect()}
+    assert min(scores[n] for n in range(320, 480, 16)) > max(scores[n] for n in range(320, 480) if n % 16)
+
+
 def test_without_labels_or_documents(spark, documents):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     docs = documents(["some text", None])
