@@ -17,7 +17,8 @@ def test_pieces_give_back_every_document(documents, odd_texts, ranks):
     from tokenizers import Tokenizer
 
     texts = odd_texts + [prose(n, 30 + 17 * n) for n in range(60)] + ["a  b   c \n\n d's 12 --- é"]
-    rows = packing.pack(documents(texts).repartition(3), ranks).collect()
+    texts += ["one <|endoftext|>two  <|endoftext|>\n<|endoftext|>", "<|endoftext|>", "<|endoftext"]
+    rows = packing.pack(documents(texts).repartition(3), ranks, added=jobs.added_tokens()).collect()
     pieces, windows = defaultdict(list), defaultdict(list)
     for r in rows:
         pieces[r.doc_id].append((r.start, np.frombuffer(r.ids, "<u4").tolist(), r.doc_tokens))

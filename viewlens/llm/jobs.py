@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from pathlib import Path
 
@@ -25,9 +26,15 @@ def rank_file(tokenizer_dir: str | None = None) -> bytes:
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
 
 
+def added_tokens(tokenizer_dir: str | None = None) -> dict[str, int]:
+    """The ids of the tokens that the same tokenizer has besides its ranks."""
+    written = json.loads(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text("utf-8"))
+    return {token["content"]: token["id"] for token in written["added_tokens"]}
+
+
 def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document cut into pieces and packed into sequences of 1024 tokens, with a checksum of each piece's ids."""
-    pieces = packing.pack(table(spark, root, "documents"), rank_file(tokenizer_dir))
+    pieces = packing.pack(table(spark, root, "documents"), rank_file(tokenizer_dir), added=added_tokens(tokenizer_dir))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

@@ -19,12 +19,12 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 @lru_cache(maxsize=2)
-def encoder(ranks: bytes):
-    """A tokenizer from the contents of a rank file: one base64 token and its id a line."""
+def encoder(ranks: bytes, added: tuple[tuple[str, int], ...] = ()):
+    """A tokenizer from the contents of a rank file: one base64 token and its id a line. `added` tokens are never split."""
     import tiktoken
 
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=table, special_tokens=dict(added))
 
 
 def spread(sizes: list[int], bins: int) -> np.ndarray:
@@ -77,6 +77,7 @@ def pack(
     df: DataFrame,
     ranks: bytes,
     *,
+    added: dict[str, int] | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
     window: int = 1024,
@@ -86,7 +87,8 @@ def pack(
 ) -> DataFrame:
     """Cut documents into pieces and put these into sequences of at most `window` tokens.
 
-    `ranks` is the tokenizer's rank file. Each document ends with `end_id`. Whole windows of a long document
+    `ranks` is the tokenizer's rank file, and `added` has the ids of tokens that stand for a whole text such as
+    "<|endoftext|>", also where a document contains it. Each document ends with `end_id`. Whole windows of a long document
     are sequences of their own; what is left is cut into parts of at most window / `pieces` tokens, and the
     parts of about `group_windows` windows at a time are spread evenly. Nothing is shuffled: each task packs
     its own documents, so at most one window a task stays partly empty.
@@ -102,9 +104,10 @@ def pack(
         + [T.StructField(name, T.BinaryType() if name == "ids" else T.LongType()) for name in ("start", "length", "ids", "doc_tokens", "sequence_id", "offset")]
     )
     part = max(1, window // pieces)
+    whole_tokens = tuple((added or {}).items())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks).encode_to_numpy
+        encode = encoder(ranks, whole_tokens).encode_to_numpy
         sequences = itertools.count(TaskContext.get().partitionId() << 32)
         loose: list[tuple] = []
         held = 0
@@ -134,7 +137,7 @@ def pack(
         for rows in batches:
             ids_type = rows.schema.field(0).type
             for doc, text in zip(rows.column(0).to_pylist(), rows.column(1)):
-                ids = np.append(encode(text.as_py() or "", disallowed_special=()), end_id).astype("<u4")
+                ids = np.append(encode(text.as_py() or "", allowed_special="all", disallowed_special=()), end_id).astype("<u4")
                 whole = len(ids) // window * window
                 for start in range(0, whole, window):
                     put(doc, start, ids[start : start + window], len(ids), next(sequences), 0)
