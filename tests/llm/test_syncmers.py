@@ -27,6 +27,12 @@ def test_every_row_meets_its_successor(documents, odd_texts):
         assert [r.fingerprint for r in got[1:]] + [got[0].fingerprint] == [r.edited_fingerprint for r in got]
 
 
+def test_ids_that_doubles_cannot_hold(documents):
+    ids = [2**63 - 1 - 1001 * n for n in reversed(range(60))]
+    rows = syncmers.followed(documents([prose(n, 20) for n in range(60)], ids), partitions=8)
+    assert sorted(r.doc_id for r in syncmers.compared(rows, max).collect()) == ids
+
+
 def test_null_ids_and_empty_tables(documents):
     assert syncmers.compared(syncmers.followed(documents(["a", "b", None], [None, 1, 1])), max).count() == 3
     assert syncmers.compared(syncmers.followed(documents([])), max).count() == 0

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,18 +67,25 @@ def followed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", pa
     """
     spark = docs.sparkSession
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    low = docs.agg(F.min(id_col)).first()[0]
+    low, high = docs.agg(F.min(id_col), F.max(id_col)).first()
     inner = docs.approxQuantile(id_col, [i / partitions for i in range(1, partitions)], 0.1 / partitions) if partitions > 1 else []
     kind = docs.schema[id_col].dataType
-    bounds = sorted({int(b) for b in inner} - {low})
+
+    def range_of(bounds: list) -> Column:
+        edges = F.array(*[F.lit(b).cast(kind) for b in bounds]) if bounds else F.array().cast(T.ArrayType(kind))
+        steps = F.array(*[F.lit(1 << i) for i in reversed(range((len(bounds) + 1).bit_length()))])
+        return F.aggregate(steps, F.lit(0), lambda place, step: F.when(F.get(edges, place + step - 1) <= F.col(id_col), place + step).otherwise(place))
+
+    # Quantiles are doubles, which may miss large ids by rounding: each range starts at the least id it really has.
+    rough = sorted({min(int(b), high) for b in inner})
+    starts = docs.groupBy(range_of(rough).alias("range")).agg(F.min(id_col).alias("start")).collect() if rough else []
+    bounds = sorted({r.start for r in starts} - {low, None})
     count = len(bounds) + 1
-    edges = F.array(*[F.lit(b).cast(kind) for b in bounds]) if bounds else F.array().cast(T.ArrayType(kind))
-    steps = F.array(*[F.lit(1 << i) for i in reversed(range(count.bit_length()))])
-    at = F.aggregate(steps, F.lit(0), lambda place, step: F.when(F.get(edges, place + step - 1) <= F.col(id_col), place + step).otherwise(place))
+    at = range_of(bounds)
     own = F.struct(at.alias("range"), F.lit(True).alias("own"))
     before = F.struct(F.pmod(at - 1, F.lit(count)).alias("range"), F.lit(False).alias("own"))
-    starts = F.col(id_col).isin([low, *bounds]) if low is not None else F.lit(False)
-    dealt = docs.select(F.col(id_col), F.col(text_col), F.explode(F.when(starts, F.array(own, before)).otherwise(F.array(own))).alias("to"))
+    first = F.col(id_col).isin([low, *bounds]) if low is not None else F.lit(False)
+    dealt = docs.select(F.col(id_col), F.col(text_col), F.explode(F.when(first, F.array(own, before)).otherwise(F.array(own))).alias("to"))
     return dealt.repartitionById(count, F.col("to.range")).sortWithinPartitions(F.desc("to.own"), id_col).select(id_col, text_col, "to.own")
 
 
