@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.llm import decontamination, packing, quality, secrets, sharding, simhash, substrings, syncmers, toxicity
+from viewlens.llm import best_fit, decontamination, packing, quality, secrets, sharding, simhash, spelling, substrings, syncmers, toxicity, whitening
 from viewlens.sources.staging import settled
 
 
@@ -113,3 +113,37 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """For every document, how many of its words lie in passages of 35 words or more that the corpus repeats, and a checksum of the rest."""
     found = substrings.without_repeats(table(spark, root, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def spelling_forms(spark: SparkSession, root: str) -> DataFrame:
+    """For every word of six letters or more that the corpus holds five times or more, the frequent word that it is a variant of."""
+    return spelling.forms(spelling.vocabulary(table(spark, root, "documents")))
+
+
+def tightly_packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document, whole where it fits, in few sequences of at most 4096 tokens, with a checksum of each piece's ids."""
+    tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text("utf-8")
+    pieces = best_fit.pack(table(spark, root, "documents"), tokenizer)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's coordinates along the 32 leading principal components, scaled to unit variance.
+
+    Entries are first rounded down to steps of 1/64 and counted from -1,000,000, which makes all sums exact. Embeddings
+    that are null or hold null or non-finite entries are left out. `deviation` is null where it exceeds a long,
+    which takes some 10^8 embeddings.
+    """
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    grid = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64) + 1_000_000)
+    vectors = table(spark, root, "embeddings").where(F.col("embedding").isNotNull() & finite).select("vec_id", grid.alias("vector"))
+    model = whitening.fit(vectors)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    error = whitening.identity_error(vectors, model)
+    shares = F.lit((model.values / model.variance).tolist())
+    rows = whitening.whitened(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), F.col("deviation").try_cast("long").alias("deviation"), "whitened",
+        F.get(shares, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"),
+    )
