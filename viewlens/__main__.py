@@ -22,12 +22,14 @@ PLAN_MODULES = (
     "daily",
     "discovery",
     "lookup",
+    "merged",
     "overviews",
     "packages",
     "reports",
     "risk",
     "scans",
     "streams",
+    "viewing",
     "weekly",
 )
 
