@@ -25,6 +25,7 @@ PLAN_MODULES = (
     "merged",
     "overviews",
     "packages",
+    "patterns",
     "reports",
     "risk",
     "scans",

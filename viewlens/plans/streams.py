@@ -7,12 +7,14 @@ so files already processed are not read again.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from viewlens import defaults
 from viewlens.sources import store
 from viewlens.sources.tables import table_path
-from viewlens.streaming import counts
+from viewlens.streaming import counts, hibernation
 from viewlens.streaming import ingest as stream_ingest
 
 
@@ -40,6 +42,14 @@ def stream_hourly_channel_views(spark: SparkSession, root: str, store_dir: str |
     return counts.run_hourly_channel_views(spark, table_path(root, "interactions"), base)
 
 
+def live_hibernation(
+    spark: SparkSession, root: str, pause_days: int = 7, bounds=(defaults.DATASET_START, defaults.DATASET_END), store_dir: str | None = None
+) -> DataFrame:
+    """Every pause of more than ``pause_days`` in a viewer's watching, reported as soon as it is that long, with the view that ended it."""
+    base = store_dir or store.store_root(spark, root)
+    return hibernation.run_hibernation(spark, table_path(root, "interactions"), base, dt.timedelta(days=pause_days), bounds=bounds)
+
+
 _BOUNDS = "firstEvent > TIMESTAMP '2026-02-01 00:00:00' AND firstEvent < TIMESTAMP '2026-08-01 00:00:00'"
 
 STREAM_INTERACTIONS_INGEST_SQL = f"""
@@ -64,3 +74,13 @@ FROM interactions
 WHERE channelID IS NOT NULL AND firstEvent IS NOT NULL
 GROUP BY 1, 2
 """
+
+LIVE_HIBERNATION_SQL = f"""
+WITH seen AS (SELECT DISTINCT userID, firstEvent FROM interactions WHERE userID IS NOT NULL AND {_BOUNDS}),
+pauses AS (
+  SELECT userID, firstEvent AS last_view, firstEvent + INTERVAL 7 DAY AS hibernated_at, lead(firstEvent) OVER (PARTITION BY userID ORDER BY firstEvent) AS returned_at
+  FROM seen
+)
+SELECT * FROM pauses
+WHERE coalesce(returned_at > hibernated_at, true) AND hibernated_at < (SELECT max(firstEvent) FROM seen)
+"""
