@@ -1,6 +1,6 @@
 """Viewing patterns against plain searches of small logs."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -62,3 +62,66 @@ def test_long_and_interrupted_paths(spark, scratch_dir):
     found = {"".join(r.path): r.viewers for r in patterns.viewing_paths(spark, scratch_dir).collect()}
     assert found["abcde"] == 2 and found["cde"] == 3 and found["ae"] == 2 and found["mn"] == 2
     assert "pq" not in found and "qp" not in found and "ba" not in found and len(found) == 2**5 - 6 + 1
+
+
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def plain_match(title, catalogue, percent):
+    own = title.strip(" ").lower()
+    near = [(edit_distance(own, t.strip(" ").lower()), t, i) for i, t in catalogue]
+    near = [n for n in near if 100 * n[0] <= percent * max(len(own), len(n[1].strip(" ")))]
+    distance, match, item = min(near, default=(None, None, None))
+    return match, item, distance
+
+
+@pytest.mark.parametrize("dataset, bound", [("sf0.001", 20), ("odd", 20), ("sf0.001", 55)])
+def test_title_matches_equal_a_search_of_all_titles(spark, data_dir, dataset, bound):
+    root = f"{data_dir}/{dataset}"
+    catalogue = duckdb_rows(root, "SELECT inventoryID, title FROM titles")[1]
+    watched = Counter(r[0] for r in duckdb_rows(root, "SELECT title FROM interactions WHERE title IS NOT NULL")[1])
+    wanted = {(t, n, *plain_match(t, catalogue, bound)) for t, n in watched.items() if t not in {t for _, t in catalogue}}
+    assert {tuple(r) for r in patterns.catalogue_title_matches(spark, root, bound / 100).collect()} == wanted
+
+
+def test_short_and_edited_titles(spark, scratch_dir):
+    titles = [("1", "abcde"), ("2", "ÅÄÖ på väg"), ("3", "x"), ("4", "  "), ("5", "abcdf"), ("6", "a rather long title, the second season")]
+    spark.createDataFrame(titles, "inventoryID string, title string").write.parquet(f"{scratch_dir}/titles.parquet")
+    watched = ["abcdx", " ABCDE ", "åäö på VÄG!", "X", "", "y", "abde", "rather long titles, the 2nd season", "abcde"]
+    views(spark, [{"title": t} for t in watched]).write.parquet(f"{scratch_dir}/interactions.parquet")
+    rows = patterns.catalogue_title_matches(spark, scratch_dir).collect()
+    assert {tuple(r) for r in rows} == {(t, 1, *plain_match(t, titles, 20)) for t in watched if t != "abcde"}
+    assert {r.title: r.match_title for r in rows}["abcdx"] == "abcde"
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+@pytest.mark.parametrize("rounds", [2, 50])
+def test_communities_match_plain_label_propagation(spark, data_dir, dataset, rounds):
+    root = f"{data_dir}/{dataset}"
+    titles = {r[0] for r in duckdb_rows(root, "SELECT title FROM titles")[1]}
+    fans = defaultdict(set)
+    for user, title, _, _ in duckdb_rows(root, LOG)[1]:
+        if title in titles:
+            fans[title].add(user)
+    n = len(set().union(*fans.values()))
+
+    def likeness(a, b):
+        a, b = fans[a], fans[b]
+        spread = (len(a) * (n - len(a)) * len(b) * (n - len(b))) ** 0.5
+        return round((len(a & b) * n - len(a) * len(b)) / spread, 6) if spread else 0
+
+    best = {a: sorted([(-likeness(a, b), b) for b in titles if b != a and likeness(a, b) > 0])[:5] for a in titles}
+    chosen = {a: {b for _, b in near} for a, near in best.items()}
+    names = {t: t for t in titles}
+    for _ in range(rounds):
+        votes = {a: Counter(names[b] for b in [a, *(b for b in chosen[a] if a in chosen[b])]) for a in titles}
+        names = {a: min(found, key=lambda name: (-found[name], name)) for a, found in votes.items()}
+    sizes = Counter(names.values())
+    rows = patterns.title_communities(spark, root, rounds=rounds).collect()
+    assert {tuple(r) for r in rows} == {(t, name, sizes[name]) for t, name in names.items()} and max(sizes.values()) > 1

@@ -5,10 +5,14 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches_sql
 from viewlens.operators.periods import days_rows
-from viewlens.plans import viewing
+from viewlens.plans import channels, cohorts, viewing
 from viewlens.sources import store, tables
 
 CASES = [
+    (cohorts.audience_cube, cohorts.AUDIENCE_CUBE_SQL),
+    (cohorts.viewer_survival, cohorts.VIEWER_SURVIVAL_SQL),
+    (channels.hourly_anomalies, channels.HOURLY_ANOMALIES_SQL),
+    (channels.channel_ratings, channels.CHANNEL_RATINGS_SQL),
     (viewing.viewing_sessions, viewing.VIEWING_SESSIONS_SQL),
     (viewing.peak_concurrent_views, viewing.PEAK_CONCURRENT_VIEWS_SQL),
     (viewing.series_continuation, viewing.SERIES_CONTINUATION_SQL),

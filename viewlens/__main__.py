@@ -19,6 +19,8 @@ PLAN_MODULES = (
     "audience",
     "backfill",
     "catalogue",
+    "channels",
+    "cohorts",
     "daily",
     "discovery",
     "lookup",

@@ -25,6 +25,8 @@ from viewlens.streaming.source import checkpoint_path, view_stream
 STATE = "begins array<long>, ends array<long>, asleep boolean, version long"
 CHANGES = "userID string, last_view long, returned_at long, stands boolean, version long"
 Spans = list[tuple[int, int]]
+# Stands for the return of a viewer who hasn't come back.
+NOT_YET = -1
 
 
 def joined(spans: Spans, pause: int) -> Spans:
@@ -57,15 +59,14 @@ def _follow(pause: int):
             spans = joined([*known, *((start, start) for start in starts)], pause)
             now_asleep = spans[-1][1] + pause < state.getCurrentWatermarkMs()
         before, after = reports(known, asleep), reports(spans, now_asleep)
-        changes = [(last, after[last], True) for last in after if last not in before or before[last] != after[last]]
-        changes += [(last, None, False) for last in before if last not in after]
+        changes = [(last, after[last] or NOT_YET, True) for last in after if last not in before or before[last] != after[last]]
+        changes += [(last, NOT_YET, False) for last in before if last not in after]
         state.update(([b for b, _ in spans], [e for _, e in spans], now_asleep, version + 1))
         if not now_asleep:
             state.setTimeoutTimestamp(spans[-1][1] + pause)
         if changes:
-            rows = pd.DataFrame(changes, columns=["last_view", "returned_at", "stands"])
-            rows["returned_at"] = rows["returned_at"].astype("Int64")
-            yield rows.assign(userID=key[0], version=version + 1)[["userID", "last_view", "returned_at", "stands", "version"]]
+            last_views, returns, stands = zip(*changes)
+            yield pd.DataFrame({"userID": key[0], "last_view": last_views, "returned_at": returns, "stands": stands, "version": version + 1})
 
     return follow
 
@@ -90,7 +91,7 @@ def standing_reports(spark: SparkSession, table: str, pause: dt.timedelta) -> Da
         "userID",
         F.timestamp_micros("last_view").alias("last_view"),
         F.timestamp_micros(F.col("last_view") + pause // dt.timedelta(microseconds=1)).alias("hibernated_at"),
-        F.timestamp_micros("latest.returned_at").alias("returned_at"),
+        F.timestamp_micros(F.nullif("latest.returned_at", F.lit(NOT_YET))).alias("returned_at"),
     )
 
 
