@@ -46,11 +46,16 @@ def test_service_overview_profiles_are_shares(spark, root):
     assert [(r.label, round(r.value, 9)) for r in got] == [(g.tag_value, round(g.share, 9)) for g in genres]
 
 
-def test_channel_overview_counts_match_the_week(spark, root):
+def test_channel_overview_matches_the_week(spark, root):
     sections = overviews.service_overview_channels(spark, root)
+    weekdays = sections.where(F.col("section") == "day_of_week").orderBy("rank").collect()
+    direct = weekly.views_by_weekday(spark, root).orderBy("weekday").collect()
+    assert [(r.label, round(r.value, 9)) for r in weekdays] == [(d.weekday_name, round(d.share, 9)) for d in direct]
     hours = sections.where(F.col("section") == "hour_of_day").agg(F.sum("value")).first()[0]
-    week_views = weekly.views_by_action(spark, root).agg(F.sum("views")).first()[0]
-    assert hours == week_views
+    assert abs(hours - 1) < 1e-9
+    genres = weekly.genre_viewtime_shares(spark, root).orderBy("rank").collect()
+    got = sections.where(F.col("section") == "genres_by_viewtime").orderBy("rank").collect()
+    assert [(r.label, round(r.value, 9)) for r in got] == [(g.genre, round(g.share, 9)) for g in genres]
     crosstab = sections.where(F.col("section") == "package_crosstab").groupBy("series").agg(F.sum("value").alias("n"))
     from viewlens.plans import packages
 
@@ -97,9 +102,10 @@ def test_one_pass_leaderboards_equal_single_boards(spark, data_dir, dataset, tag
     got = {}
     for r in boards.collect():
         got.setdefault(r.section, []).append((r.rank, r.label, round(r.value, 9)))
+    minutes = week.agg(F.sum("duration")).first()[0] // 60
     expected = {
         "t_by_views": [(r.rank, r.tag_value, round(r.share, 9)) for r in rankings.tag_views(week, tag, 10).collect()],
-        "t_by_viewtime": [(r.rank, r.tag_value, float(r.minutes)) for r in rankings.tag_viewtime(week, tag, 7).collect()],
+        "t_by_viewtime": [(r.rank, r.tag_value, round(r.minutes / minutes, 9)) for r in rankings.tag_viewtime(week, tag, 7).collect()],
         "t_by_completion": [
             (r.rank, r.tag_value, round(r.completion_ratio, 9)) for r in rankings.tag_completion(week, tag, 5, 3).collect()
         ],

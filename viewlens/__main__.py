@@ -22,6 +22,7 @@ PLAN_MODULES = (
     "channels",
     "cohorts",
     "daily",
+    "dashboard",
     "discovery",
     "lookup",
     "merged",

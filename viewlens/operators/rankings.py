@@ -216,18 +216,18 @@ def tag_leaderboards(
     """Several leaderboards of one tag column from a single summary, as long rows.
 
     ``k`` maps a board in ``LEADERBOARDS`` to its size. Returns (section, rank,
-    label, value) where section is ``<prefix>_by_<board>``; values are the view
-    share (of all views, NULL tags included), whole minutes, completion ratio and
+    label, value) where section is ``<prefix>_by_<board>``; values are the shares
+    of all views and of all whole minutes (NULL tags included), the completion ratio and
     minutes per viewer. Ranks and ties follow the single-board operators. The
     summary is saved once, and each board takes its best rows from it.
     """
     summary = settled(tag_summary(rows, tag))
-    total = summary.agg(F.sum("views").alias("total_views"))
+    total = summary.agg(F.sum("views").alias("total_views"), floor_minutes(F.sum("seconds")).alias("total_minutes"))
     named = summary.where(F.col("tag_value").isNotNull())
     ratio = safe_ratio("complete_views", "views_with_runtime")
     candidates = {
         "views": (named, "views", safe_ratio("views", "total_views")),
-        "viewtime": (named, "seconds", floor_minutes("seconds")),
+        "viewtime": (named, "seconds", safe_ratio(floor_minutes("seconds"), "total_minutes")),
         "completion": (named.where(F.col("complete_views") > min_complete).withColumn("ratio", ratio), "ratio", F.col("ratio")),
         "user_viewtime": (named.where(F.col("minutes_per_viewer").isNotNull()), "minutes_per_viewer", F.col("minutes_per_viewer")),
     }

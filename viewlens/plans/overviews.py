@@ -57,22 +57,21 @@ def _union(parts) -> DataFrame:
     return out
 
 
-def _profile_sections(week: DataFrame, counts: bool) -> list[DataFrame]:
-    """Hour-of-day and weekday sections, as shares of the week's views or as counts."""
+def _profile_sections(week: DataFrame) -> list[DataFrame]:
+    """Hour-of-day and weekday sections, as shares of the week's views."""
     hist = week.agg(hour_histogram().alias("h"), weekday_histogram().alias("w"), view_count().alias("n"))
     names = F.array(*[F.lit(n) for n in distributions.WEEKDAY_NAMES])
     out = []
     for section, col, labels in (("hour_of_day", "h", None), ("day_of_week", "w", names)):
         rows = hist.select("n", F.posexplode(col).alias("i", "c"))
         label = F.element_at(labels, F.col("i") + 1) if labels is not None else F.col("i").cast("string")
-        value = F.col("c").cast("double") if counts else safe_ratio("c", "n")
         out.append(
             rows.select(
                 F.lit(section).alias("section"),
                 F.lit(None).cast("string").alias("series"),
                 (F.col("i") + 1).cast("int").alias("rank"),
                 label.alias("label"),
-                value.alias("value"),
+                safe_ratio("c", "n").alias("value"),
             )
         )
     return out
@@ -93,7 +92,7 @@ def service_overview_content(
     """One week of the title service: profiles, genre/device/city leaderboards, distributions and
     action-type time shares, as (section, series, rank, label, value) rows."""
     week = settled(week_rows(tables.interactions(spark, root), week_end).select(*WEEK_COLUMNS))
-    parts = _profile_sections(week, counts=False)
+    parts = _profile_sections(week)
     boards = [
         rankings.tag_leaderboards(
             week, "category", "genres", {"views": 20, "viewtime": 20, "completion": 20, "user_viewtime": 20},
@@ -112,10 +111,10 @@ def service_overview_content(
 def service_overview_channels(
     spark: SparkSession, root: str, week_end=defaults.WEEK_END, min_complete: int = 100
 ) -> DataFrame:
-    """One week of the channel service: profiles as counts, channel and genre leaderboards, genre views
+    """One week of the channel service: profiles, channel and genre leaderboards, genre views
     against guide supply, distributions, action time shares and views by package."""
     week = settled(week_rows(tables.interactions(spark, root), week_end).select(*WEEK_COLUMNS))
-    parts = _profile_sections(week, counts=True)
+    parts = _profile_sections(week)
     boards = [
         rankings.tag_leaderboards(
             week, "channelName", "channels", {"views": 20, "viewtime": 20, "completion": 20, "user_viewtime": 20},
@@ -198,7 +197,7 @@ def vod_kpis(
     )
     parts.append(top)
     parts.append(_section(rankings.tag_views(all_time, "channelName", 10), "provider_shares", "tag_value", "share"))
-    parts += [p.withColumn("section", F.concat(F.lit("all_time_"), "section")) for p in _profile_sections(all_time, False)]
+    parts += [p.withColumn("section", F.concat(F.lit("all_time_"), "section")) for p in _profile_sections(all_time)]
     mix = packages.audience_package_mix(all_time.select("userID"), tables.users(spark, root))
     mix = mix.withColumn("rank", F.row_number().over(Window.orderBy("basicPackage")))
     parts.append(_section(mix, "package_mix", "basicPackage", "audience_share", series="audience"))
