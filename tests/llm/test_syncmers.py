@@ -17,6 +17,24 @@ def test_likeness_follows_the_shared_part():
     assert near(text, other) < 0.05 < 0.35 < near(text, edited) < 0.9
 
 
+def test_likeness_changes_smoothly_with_length():
+    for seed in range(5):
+        text = prose(seed, 80)
+        near = lambda a, b: syncmers.likeness(syncmers.sketch(a), syncmers.sketch(b))
+        for n in range(2, 300):
+            assert near(text[:n], text[:n]) == 1
+            assert near(text[:n], text[: n - 1]) >= min(0.5, 1 - 1 / n), n
+            assert near(text[:n], text[: n - n // 4]) >= 0.25, n
+
+
+def test_a_short_shared_passage_has_common_anchors(documents):
+    passage = prose(9, 12)
+    texts = [prose(1, 3000) + " " + passage + prose(2, 2000), prose(3, 4000) + " " + passage + prose(4, 100), prose(5, 3000), None, "", "short"]
+    rows = syncmers.all_anchors(documents(texts))
+    pairs = rows.join(rows.toDF("other", "there", "anchor"), "anchor").where("doc_id < other").selectExpr("doc_id", "other", "there - position AS shift").distinct().collect()
+    assert [tuple(r) for r in pairs] == [(0, 1, texts[1].index(passage) - texts[0].index(passage))]
+
+
 def test_every_row_meets_its_successor(documents, odd_texts):
     texts = odd_texts + [prose(n, 40) for n in range(40)]
     ids = [n * n for n in range(len(texts))]
@@ -35,4 +53,5 @@ def test_ids_that_doubles_cannot_hold(documents):
 
 def test_null_ids_and_empty_tables(documents):
     assert syncmers.compared(syncmers.followed(documents(["a", "b", None], [None, 1, 1])), max).count() == 3
+    assert syncmers.compared(syncmers.followed(documents(["a", "b", None], [None] * 3)), max).count() == 3
     assert syncmers.compared(syncmers.followed(documents([])), max).count() == 0

@@ -29,26 +29,41 @@ def anchors(text: str | None, k: int = 16, s: int = 6) -> tuple[np.ndarray, np.n
     return at, run_hashes(values, k)[at]
 
 
-def sketch(text: str | None, size: int = 48) -> list[tuple[int, int]]:
-    """(hash, first position) of the `size` anchors with the least hashes, by hash; hashes are cut to 32 bits.
+# Run lengths (k, s) and the text lengths that use them, from and below, in order of preference. Neighbouring ranges overlap fourfold, so that
+# texts of similar length always have one kind of anchor in common.
+RUNS = ((4, 2, 4, 256), (16, 6, 64, 1 << 62), (1, 1, 1, 16))
+Sketch = dict[int, list[tuple[int, int]]]
 
-    Texts of fewer than 64 characters use shorter runs, so that they too have several anchors.
-    """
-    at, hashes = anchors(text) if len(text or "") >= 64 else anchors(text, 4, 2)
-    least, first = np.unique(hashes >> np.uint64(32), return_index=True)
-    return list(zip(least[:size].tolist(), at[first[:size]].tolist()))
+
+def sketch(text: str | None, size: int = 48) -> Sketch:
+    """For each run length k that suits the text: (hash, first position) of the `size` anchors with the least hashes, cut to 32 bits."""
+    found = {}
+    for k, s, least_length, below in RUNS:
+        if least_length <= len(text or "") < below:
+            at, hashes = anchors(text, k, s)
+            least, first = np.unique(hashes >> np.uint64(32), return_index=True)
+            # A text of just four characters may have no anchor of four.
+            if len(at):
+                found[k] = list(zip(least[:size].tolist(), at[first[:size]].tolist()))
+    return found
 
 
-def written(marks: list[tuple[int, int]]) -> str:
-    """A sketch as text: hash:position in hexadecimal, comma-joined."""
-    return ",".join(f"{h:08x}:{at:x}" for h, at in marks)
+def written(marks: Sketch) -> str:
+    """A sketch as text: the run length, and hash:position in hexadecimal, comma-joined. Run lengths are parted by a semicolon."""
+    return ";".join(f"{k}=" + ",".join(f"{h:08x}:{at:x}" for h, at in own) for k, own in marks.items())
 
 
-def likeness(a: list[tuple[int, int]], b: list[tuple[int, int]], size: int = 48) -> float:
-    """The share, from 0 to 1, of the least anchors of both texts that both have in the same order. Two empty texts have 1."""
+def likeness(a: Sketch, b: Sketch, size: int = 48) -> float:
+    """The share, from 0 to 1, of the least anchors of both texts that both have in the same order. Two empty texts have 1.
+
+    Both texts are seen through runs of the same length. Texts of which one is over four times as long may have none in common, and then have 0.
+    """
     if not a or not b:
         return float(not a and not b)
-    first, second = dict(a), dict(b)
+    k = next((k for k, *_ in RUNS if k in a and k in b), None)
+    if k is None:
+        return 0.0
+    first, second = dict(a[k]), dict(b[k])
     union = sorted(first.keys() | second.keys())[:size]
     tails: list[int] = []
     for _, at in sorted((first[h], second[h]) for h in union if h in first and h in second):
@@ -57,6 +72,25 @@ def likeness(a: list[tuple[int, int]], b: list[tuple[int, int]], size: int = 48)
     return len(tails) / len(union)
 
 
+def all_anchors(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, position, anchor) for every closed syncmer of 16 characters, to find passages that texts share.
+
+    A passage of 40 characters or so brings the same anchors into every text, at the same distances. Null and empty texts have none.
+    """
+    kind = docs.schema[id_col].dataType
+    schema = T.StructType([T.StructField(id_col, kind), T.StructField("position", T.LongType()), T.StructField("anchor", T.LongType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, text in enumerate(batch.column(1)):
+                at, hashes = anchors(text.as_py())
+                if len(at):
+                    ids = batch.column(0).take(pa.array(np.full(len(at), row)))
+                    yield pa.RecordBatch.from_arrays([ids, pa.array(at.astype(np.int64)), pa.array(hashes.view(np.int64))], names=schema.names)
+
+    return docs.select(id_col, text_col).mapInArrow(run, schema)
+
+
 def followed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", partitions: int | None = None) -> DataFrame:
     """The rows of `docs` as (id, text, own), dealt so that each one's successor by id follows it in its partition.
 
@@ -94,7 +128,7 @@ def compared(rows: DataFrame, edit, id_col: str = "doc_id", text_col: str = "tex
 
     `edit(text, next_text)` makes the edited text. Returns id, n_chars, edited_text's SHA-256, both
     fingerprints, and the likeness of the text's fingerprint to that of the edited text and of the next text.
-    Null texts are empty.
+    Null texts are empty. A row that nothing follows, as when all ids are null, has an empty successor.
     """
     import hashlib
 
@@ -106,21 +140,30 @@ def compared(rows: DataFrame, edit, id_col: str = "doc_id", text_col: str = "tex
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
+        last, types = None, None
+
+        def row(text: str, marks: Sketch) -> tuple:
+            before, old, was = last
+            edited = edit(old, text)
+            new = sketch(edited)
+            digest = hashlib.sha256(edited.encode("utf-8", "replace")).hexdigest()
+            return before, len(old), digest, written(was), written(new), likeness(was, new), likeness(was, marks)
+
+        def table(out: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=schema.names)
+
         for batch in batches:
+            types = [batch.schema.field(0).type, pa.int64(), *[pa.string()] * 3, *[pa.float64()] * 2]
             out = []
             for key, text, own in zip(*(batch.column(i) for i in range(3))):
                 text = text.as_py() or ""
                 marks = sketch(text)
                 if last:
-                    before, old, was = last
-                    edited = edit(old, text)
-                    new = sketch(edited)
-                    digest = hashlib.sha256(edited.encode("utf-8", "replace")).hexdigest()
-                    out.append((before, len(old), digest, written(was), written(new), likeness(was, new), likeness(was, marks)))
+                    out.append(row(text, marks))
                 last = (key.as_py(), text, marks) if own.as_py() else None
             if out:
-                types = [batch.schema.field(0).type, pa.int64(), *[pa.string()] * 3, *[pa.float64()] * 2]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=schema.names)
+                yield table(out)
+        if last:
+            yield table([row("", {})])
 
     return rows.mapInArrow(run, schema)
