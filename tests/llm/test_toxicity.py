@@ -43,6 +43,16 @@ def test_backoff_counts_every_preceding_word(documents):
     assert total == 307 + 7
 
 
+def test_large_backoff_counts_are_close(documents):
+    texts = [" ".join(f"w{n * 100 + i} the x{n * 100 + i} v{i}" for i in range(100)) for n in range(300)]
+    words = np.unique(toxicity.words_of("the v3 w5"))
+    counts, total = toxicity.backoff_counts(documents(texts).repartition(4), "text", words)
+    found = dict(zip(words.tolist(), counts.tolist()))
+    the, v3, w5 = (found[toxicity.words_of(w)[0]] for w in ("the", "v3", "w5"))
+    assert abs(the / 30_000 - 1) < 0.2 and v3 == 300 and w5 == 1
+    assert abs(total / (30_000 * 4 - 300) - 1) < 0.1
+
+
 def test_ordinary_words_can_form_a_toxic_expression(spark, documents):
     def text(n):
         words = prose(n, 60).split()

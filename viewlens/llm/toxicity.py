@@ -22,7 +22,12 @@ AGREEMENT = 30.0
 # Evidence per word that is as good as none.
 NEGLIGIBLE = 1e-3
 # Word pairs that a task holds before it passes on the distinct ones.
-HELD_PAIRS = 400_000
+HELD_PAIRS = 1_000_000
+# Different words before a word that are counted one by one; of more, a share is, chosen by hash. The second number is for all unlabelled words together.
+COUNTED = 512
+COUNTED_OTHERS = 1 << 16
+# Marks a row that holds a share instead of a pair.
+SHARE = 63
 
 _IS_WORD = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
 
@@ -81,15 +86,39 @@ class ToxicityModel:
         return scored(text)
 
 
+def thinned(at: np.ndarray, pairs: np.ndarray, most: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which of the distinct pairs to keep, each one's level, and the level from which each word's pairs are kept.
+
+    One pair in 2**n has a level of n or more. A word keeps pairs from the lowest level that leaves it at most `most` of them.
+    """
+    levels = 32 - np.frexp((pairs >> np.uint64(32)).astype(float))[1]
+    lowest = np.zeros(len(most), np.int64)
+    kept = np.arange(len(at))
+    while (full := np.bincount(at[kept], minlength=len(most)) > most).any():
+        lowest[full] += 1
+        kept = kept[levels[kept] >= lowest[at[kept]]]
+    return kept, levels, lowest
+
+
 def backoff_counts(docs: DataFrame, text_col: str, words: np.ndarray) -> tuple[np.ndarray, int]:
-    """How many different words each of `words` (sorted hashes) follows in all texts, and the number of different word pairs."""
+    """How many different words each of `words` (sorted hashes) follows in all texts, and the number of different word pairs.
+
+    Counts up to COUNTED are exact. Beyond, they are estimated from a share of the pairs, chosen by hash, so all tasks choose
+    the same ones; the standard error is 6 % at most. A pair travels as one number: the word's place, the pair's level, and some bits of its hash.
+    """
     known = docs.sparkSession.sparkContext.broadcast(words)
+    most = np.append(np.full(len(words), COUNTED), COUNTED_OTHERS)
+    bits = 57 - len(words).bit_length()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def batch() -> pa.RecordBatch:
             pairs, first = np.unique(np.concatenate([p for p, _ in held]), return_index=True)
-            at = places(known.value, np.concatenate([w for _, w in held])[first])
-            return pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(pairs.view(np.int64))], names=["at", "pair"])
+            at = places(known.value, np.concatenate([w for _, w in held])[first]) % len(most)
+            kept, levels, lowest = thinned(at, pairs, most)
+            rest = (pairs[kept] & np.uint64((1 << bits) - 1)).astype(np.int64)
+            cut = np.flatnonzero(lowest)
+            rows = np.append(((at[kept] << 6 | levels[kept]) << bits) | rest, ((cut << 6 | SHARE) << bits) | lowest[cut])
+            return pa.RecordBatch.from_arrays([pa.array(np.sort(rows))], names=["pair"])
 
         held, size = [], 0
         for rows in batches:
@@ -103,12 +132,17 @@ def backoff_counts(docs: DataFrame, text_col: str, words: np.ndarray) -> tuple[n
         if held:
             yield batch()
 
-    pairs = docs.select(text_col).mapInArrow(run, "at int, pair long").distinct()
-    found = pairs.groupBy("at").agg(F.count("*").alias("n")).toArrow()
-    at, n = found["at"].to_numpy(), found["n"].to_numpy()
-    counts = np.zeros(len(words))
-    counts[at[at >= 0]] = n[at >= 0]
-    return counts, int(n.sum())
+    pairs = docs.select(text_col).mapInArrow(run, "pair long").distinct()
+    level = F.shiftright("pair", bits).bitwiseAND(63)
+    levels = pairs.groupBy(F.shiftright("pair", bits + 6).cast("int").alias("at"), level.alias("level")).agg(
+        F.count("*").alias("n"), F.max(F.when(level == SHARE, F.col("pair").bitwiseAND((1 << bits) - 1))).alias("lowest")
+    )
+    words_found = levels.groupBy("at").agg(F.coalesce(F.max("lowest"), F.lit(0)).alias("lowest"), F.collect_list(F.struct("level", "n")).alias("levels"))
+    whole = F.aggregate(F.filter("levels", lambda x: (x["level"] >= F.col("lowest")) & (x["level"] < SHARE)), F.lit(0).cast("long"), lambda sum_, x: sum_ + x["n"])
+    found = words_found.select("at", (whole * F.pow(F.lit(2.0), "lowest")).alias("n")).toArrow()
+    counts = np.zeros(len(most))
+    counts[found["at"].to_numpy()] = found["n"].to_numpy()
+    return counts[:-1], int(counts.sum())
 
 
 def class_counts(sample: DataFrame, text_col: str, label_col: str) -> DataFrame:
