@@ -23,9 +23,10 @@ AGREEMENT = 30.0
 NEGLIGIBLE = 1e-3
 # Word pairs that a task holds before it passes on the distinct ones.
 HELD_PAIRS = 1_000_000
-# Different words before a word that are counted one by one; of more, a share is, chosen by hash. The second number is for all unlabelled words together.
+# Different words before a word that are counted one by one; of more, a share is, chosen by hash.
 COUNTED = 512
-COUNTED_OTHERS = 1 << 16
+# Words that no labelled text has count only in total. They are counted in this many groups, by hash.
+OTHERS = 64
 # Marks a row that holds a share instead of a pair.
 SHARE = 63
 
@@ -86,15 +87,15 @@ class ToxicityModel:
         return scored(text)
 
 
-def thinned(at: np.ndarray, pairs: np.ndarray, most: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def thinned(at: np.ndarray, pairs: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Which of the distinct pairs to keep, each one's level, and the level from which each word's pairs are kept.
 
-    One pair in 2**n has a level of n or more. A word keeps pairs from the lowest level that leaves it at most `most` of them.
+    One pair in 2**n has a level of n or more. Each of the `size` words keeps pairs from the lowest level that leaves it at most COUNTED of them.
     """
     levels = 32 - np.frexp((pairs >> np.uint64(32)).astype(float))[1]
-    lowest = np.zeros(len(most), np.int64)
+    lowest = np.zeros(size, np.int64)
     kept = np.arange(len(at))
-    while (full := np.bincount(at[kept], minlength=len(most)) > most).any():
+    while (full := np.bincount(at[kept], minlength=size) > COUNTED).any():
         lowest[full] += 1
         kept = kept[levels[kept] >= lowest[at[kept]]]
     return kept, levels, lowest
@@ -107,42 +108,45 @@ def backoff_counts(docs: DataFrame, text_col: str, words: np.ndarray) -> tuple[n
     the same ones; the standard error is 6 % at most. A pair travels as one number: the word's place, the pair's level, and some bits of its hash.
     """
     known = docs.sparkSession.sparkContext.broadcast(words)
-    most = np.append(np.full(len(words), COUNTED), COUNTED_OTHERS)
-    bits = 57 - len(words).bit_length()
+    size = len(words) + OTHERS
+    bits = 57 - size.bit_length()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def batch() -> pa.RecordBatch:
             pairs, first = np.unique(np.concatenate([p for p, _ in held]), return_index=True)
-            at = places(known.value, np.concatenate([w for _, w in held])[first]) % len(most)
-            kept, levels, lowest = thinned(at, pairs, most)
+            at = places(known.value, np.concatenate([w for _, w in held])[first])
+            at = np.where(at < 0, len(words) + (pairs % np.uint64(OTHERS)).astype(np.int64), at)
+            kept, levels, lowest = thinned(at, pairs, size)
             rest = (pairs[kept] & np.uint64((1 << bits) - 1)).astype(np.int64)
             cut = np.flatnonzero(lowest)
             rows = np.append(((at[kept] << 6 | levels[kept]) << bits) | rest, ((cut << 6 | SHARE) << bits) | lowest[cut])
             return pa.RecordBatch.from_arrays([pa.array(np.sort(rows))], names=["pair"])
 
-        held, size = [], 0
+        held, n = [], 0
         for rows in batches:
             for text in rows.column(0):
                 found = words_of(text.as_py())
                 held.append((pair_hashes(found[:-1], found[1:]), found[1:]))
-                size += len(found)
-                if size >= HELD_PAIRS:
+                n += len(found)
+                if n >= HELD_PAIRS:
                     yield batch()
-                    held, size = [], 0
+                    held, n = [], 0
         if held:
             yield batch()
 
-    pairs = docs.select(text_col).mapInArrow(run, "pair long").distinct()
+    # Dealt by word, so that one shuffle serves all steps. No task sends more than COUNTED pairs of a word at a time.
+    at = F.shiftright("pair", bits + 6).cast("int")
+    pairs = docs.select(text_col).mapInArrow(run, "pair long").repartition(at).select(at.alias("at"), "pair").distinct()
     level = F.shiftright("pair", bits).bitwiseAND(63)
-    levels = pairs.groupBy(F.shiftright("pair", bits + 6).cast("int").alias("at"), level.alias("level")).agg(
+    levels = pairs.groupBy("at", level.alias("level")).agg(
         F.count("*").alias("n"), F.max(F.when(level == SHARE, F.col("pair").bitwiseAND((1 << bits) - 1))).alias("lowest")
     )
     words_found = levels.groupBy("at").agg(F.coalesce(F.max("lowest"), F.lit(0)).alias("lowest"), F.collect_list(F.struct("level", "n")).alias("levels"))
     whole = F.aggregate(F.filter("levels", lambda x: (x["level"] >= F.col("lowest")) & (x["level"] < SHARE)), F.lit(0).cast("long"), lambda sum_, x: sum_ + x["n"])
     found = words_found.select("at", (whole * F.pow(F.lit(2.0), "lowest")).alias("n")).toArrow()
-    counts = np.zeros(len(most))
+    counts = np.zeros(size)
     counts[found["at"].to_numpy()] = found["n"].to_numpy()
-    return counts[:-1], int(counts.sum())
+    return counts[: len(words)], int(counts.sum())
 
 
 def class_counts(sample: DataFrame, text_col: str, label_col: str) -> DataFrame:
@@ -213,23 +217,29 @@ def smoothed(counts: pa.Table, docs: DataFrame, text_col: str) -> ToxicityModel:
     def summed(at: np.ndarray, size: int, values: np.ndarray | None = None) -> np.ndarray:
         return np.stack([np.bincount(at[label == c], None if values is None else values[label == c], size) for c in (0, 1)]).astype(float)
 
-    def kneser_ney(seen: np.ndarray, whole: np.ndarray, kinds: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        less = np.array([[discount(s)] for s in seen])
+    def kneser_ney(seen: np.ndarray, less: np.ndarray, whole: np.ndarray, kinds: np.ndarray, lower: np.ndarray) -> np.ndarray:
         return np.where(whole > 0, (np.maximum(seen - less, 0) + less * kinds * lower) / np.maximum(whole, 1), lower)
 
     followed = summed(at_word, len(words))
-    likely = kneser_ney(followed, followed.sum(axis=1, keepdims=True), (followed > 0).sum(axis=1, keepdims=True), (shared + 0.5) / (total + 0.5 * len(words) + 0.5))
+    discounts = lambda seen: np.array([[discount(s)] for s in seen])
+    likely = kneser_ney(followed, discounts(followed), followed.sum(axis=1, keepdims=True), (followed > 0).sum(axis=1, keepdims=True), (shared + 0.5) / (total + 0.5 * len(words) + 0.5))
     having = summed(at_word, len(words), word_texts)
     share = (having[1].sum() + 0.5) / (having.sum() + 1)
     word_ratios = tells(having, share, WORD_TELLS) * np.log(likely[1] / likely[0])
 
     of, after = at_word[first], at_context[first]
-    whole, kinds = summed(at_context, len(contexts), n)[:, after], summed(at_context, len(contexts))[:, after]
-    after_one = kneser_ney(summed(at_pair, len(pairs), n), whole, kinds, likely[:, of])
+    whole, kinds = summed(at_context, len(contexts), n), summed(at_context, len(contexts))
+    seen, seen_texts = summed(at_pair, len(pairs), n), summed(at_pair, len(pairs), texts)
+    less = discounts(seen)
     expected = (having[1] + AGREEMENT * share) / (having.sum(axis=0) + AGREEMENT)
-    weight = tells(summed(at_pair, len(pairs), texts), expected[of], PAIR_TELLS)
-    pair_ratios = weight * np.log(after_one[1] / after_one[0]) + (1 - weight) * word_ratios[of]
-    return ToxicityModel(words, np.append(word_ratios, 0).astype(np.float32), pairs, np.append(pair_ratios, 0).astype(np.float32))
+    pair_ratios = np.empty(len(pairs), np.float32)
+    # In slices, since each step makes several copies.
+    for start in range(0, len(pairs), 1 << 17):
+        some = slice(start, start + (1 << 17))
+        after_one = kneser_ney(seen[:, some], less, whole[:, after[some]], kinds[:, after[some]], likely[:, of[some]])
+        weight = tells(seen_texts[:, some], expected[of[some]], PAIR_TELLS)
+        pair_ratios[some] = weight * np.log(after_one[1] / after_one[0]) + (1 - weight) * word_ratios[of[some]]
+    return ToxicityModel(words, np.append(word_ratios, 0).astype(np.float32), pairs, np.append(pair_ratios, np.float32(0)))
 
 
 def logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
