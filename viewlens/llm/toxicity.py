@@ -21,8 +21,9 @@ PAIR_TELLS = 1e-4
 AGREEMENT = 30.0
 # Evidence per word that is as good as none.
 NEGLIGIBLE = 1e-3
-# Word pairs that a task holds before it passes on the distinct ones.
-HELD_PAIRS = 1_000_000
+# Word pairs that a task gathers before it thins them, and distinct ones that it holds before it passes them on.
+GATHERED_PAIRS = 400_000
+HELD_PAIRS = 3_000_000
 # Different words before a word that are counted one by one; of more, a share is, chosen by hash.
 COUNTED = 512
 # Words that no labelled text has count only in total. They are counted in this many groups, by hash.
@@ -87,18 +88,18 @@ class ToxicityModel:
         return scored(text)
 
 
-def thinned(at: np.ndarray, pairs: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which of the distinct pairs to keep, each one's level, and the level from which each word's pairs are kept.
+def thinned(rows: np.ndarray, lowest: np.ndarray, bits: int) -> np.ndarray:
+    """The distinct rows to keep. `lowest` has the level from which each word's pairs are kept, and is raised where needed.
 
-    One pair in 2**n has a level of n or more. Each of the `size` words keeps pairs from the lowest level that leaves it at most COUNTED of them.
+    One pair in 2**n has a level of n or more. Each word keeps pairs from the lowest level that leaves it at most COUNTED of them.
     """
-    levels = 32 - np.frexp((pairs >> np.uint64(32)).astype(float))[1]
-    lowest = np.zeros(size, np.int64)
-    kept = np.arange(len(at))
-    while (full := np.bincount(at[kept], minlength=size) > COUNTED).any():
+    rows = np.unique(rows)
+    while True:
+        rows = rows[(rows >> bits & 63) >= lowest[rows >> bits + 6]]
+        full = np.bincount(rows >> bits + 6, minlength=len(lowest)) > COUNTED
+        if not full.any():
+            return rows
         lowest[full] += 1
-        kept = kept[levels[kept] >= lowest[at[kept]]]
-    return kept, levels, lowest
 
 
 def backoff_counts(docs: DataFrame, text_col: str, words: np.ndarray) -> tuple[np.ndarray, int]:
@@ -111,28 +112,34 @@ def backoff_counts(docs: DataFrame, text_col: str, words: np.ndarray) -> tuple[n
     size = len(words) + OTHERS
     bits = 57 - size.bit_length()
 
+    def numbers(texts: list[np.ndarray]) -> np.ndarray:
+        pairs = np.concatenate([pair_hashes(found[:-1], found[1:]) for found in texts])
+        at = places(known.value, np.concatenate([found[1:] for found in texts]))
+        at = np.where(at < 0, len(words) + (pairs % np.uint64(OTHERS)).astype(np.int64), at)
+        levels = 32 - np.frexp((pairs >> np.uint64(32)).astype(float))[1]
+        return ((at << 6 | levels) << bits) | (pairs & np.uint64((1 << bits) - 1)).astype(np.int64)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, lowest = np.empty(0, np.int64), np.zeros(size, np.int64)
+        texts, n = [], 0
+
         def batch() -> pa.RecordBatch:
-            pairs, first = np.unique(np.concatenate([p for p, _ in held]), return_index=True)
-            at = places(known.value, np.concatenate([w for _, w in held])[first])
-            at = np.where(at < 0, len(words) + (pairs % np.uint64(OTHERS)).astype(np.int64), at)
-            kept, levels, lowest = thinned(at, pairs, size)
-            rest = (pairs[kept] & np.uint64((1 << bits) - 1)).astype(np.int64)
             cut = np.flatnonzero(lowest)
-            rows = np.append(((at[kept] << 6 | levels[kept]) << bits) | rest, ((cut << 6 | SHARE) << bits) | lowest[cut])
-            return pa.RecordBatch.from_arrays([pa.array(np.sort(rows))], names=["pair"])
+            return pa.RecordBatch.from_arrays([pa.array(np.append(held, ((cut << 6 | SHARE) << bits) | lowest[cut]))], names=["pair"])
 
-        held, n = [], 0
         for rows in batches:
             for text in rows.column(0):
-                found = words_of(text.as_py())
-                held.append((pair_hashes(found[:-1], found[1:]), found[1:]))
-                n += len(found)
-                if n >= HELD_PAIRS:
-                    yield batch()
-                    held, n = [], 0
-        if held:
-            yield batch()
+                texts.append(words_of(text.as_py()))
+                n += len(texts[-1])
+                if n >= GATHERED_PAIRS:
+                    held = thinned(np.append(held, numbers(texts)), lowest, bits)
+                    texts, n = [], 0
+                    if len(held) >= HELD_PAIRS:
+                        yield batch()
+                        held = held[:0]
+        if texts:
+            held = thinned(np.append(held, numbers(texts)), lowest, bits)
+        yield batch()
 
     # Dealt by word, so that one shuffle serves all steps. No task sends more than COUNTED pairs of a word at a time.
     at = F.shiftright("pair", bits + 6).cast("int")
