@@ -21,8 +21,9 @@ PAIR_TELLS = 1e-4
 AGREEMENT = 30.0
 # Evidence per word that is as good as none.
 NEGLIGIBLE = 1e-3
-# Word pairs that a task gathers before it thins them, and distinct ones that it holds before it passes them on.
-GATHERED_PAIRS = 400_000
+# Word pairs that a task hashes at a time, those that it gathers before it thins them, and distinct ones that it holds before it passes them on.
+HASHED_PAIRS = 400_000
+GATHERED_PAIRS = 2_000_000
 HELD_PAIRS = 3_000_000
 # Different words before a word that are counted one by one; of more, a share is, chosen by hash.
 COUNTED = 512
@@ -93,7 +94,8 @@ def thinned(rows: np.ndarray, lowest: np.ndarray, bits: int) -> np.ndarray:
 
     One pair in 2**n has a level of n or more. Each word keeps pairs from the lowest level that leaves it at most COUNTED of them.
     """
-    rows = np.unique(rows)
+    rows = np.sort(rows)
+    rows = rows[np.append(True, rows[1:] != rows[:-1])[: len(rows)]]
     while True:
         rows = rows[(rows >> bits & 63) >= lowest[rows >> bits + 6]]
         full = np.bincount(rows >> bits + 6, minlength=len(lowest)) > COUNTED
@@ -121,7 +123,7 @@ def backoff_counts(docs: DataFrame, text_col: str, words: np.ndarray) -> tuple[n
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, lowest = np.empty(0, np.int64), np.zeros(size, np.int64)
-        texts, n = [], 0
+        gathered, texts, n = [], [], 0
 
         def batch() -> pa.RecordBatch:
             cut = np.flatnonzero(lowest)
@@ -131,14 +133,19 @@ def backoff_counts(docs: DataFrame, text_col: str, words: np.ndarray) -> tuple[n
             for text in rows.column(0):
                 texts.append(words_of(text.as_py()))
                 n += len(texts[-1])
-                if n >= GATHERED_PAIRS:
-                    held = thinned(np.append(held, numbers(texts)), lowest, bits)
-                    texts, n = [], 0
-                    if len(held) >= HELD_PAIRS:
-                        yield batch()
-                        held = held[:0]
+                if n < HASHED_PAIRS:
+                    continue
+                gathered.append(numbers(texts))
+                texts, n = [], 0
+                if sum(map(len, gathered)) >= GATHERED_PAIRS:
+                    held = thinned(np.concatenate([held, *gathered]), lowest, bits)
+                    gathered = []
+                if len(held) >= HELD_PAIRS:
+                    yield batch()
+                    held = held[:0]
         if texts:
-            held = thinned(np.append(held, numbers(texts)), lowest, bits)
+            gathered.append(numbers(texts))
+        held = thinned(np.concatenate([held, *gathered]), lowest, bits)
         yield batch()
 
     # Dealt by word, so that one shuffle serves all steps. No task sends more than COUNTED pairs of a word at a time.
