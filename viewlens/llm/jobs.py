@@ -76,12 +76,16 @@ def shuffled_shards(spark: SparkSession, root: str) -> DataFrame:
 
 
 def secret_ownership(spark: SparkSession, root: str) -> DataFrame:
-    """The secrets of every document, and how many of them look live: held by few sources instead of copied widely."""
+    """The secrets of every document, and how many of them look live: held by few sources instead of copied widely.
+
+    `base_sha256` covers the secrets that show in a document alone; `spans` also has bare repeats of live ones.
+    """
     found = secrets.scan(table(spark, root, "documents"))
-    written = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["kind"] != secrets.BARE)
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select(
-        "doc_id", count("assign"), count("access"), count("hex"), F.sha2(written, 256).alias("base_sha256"), written.alias("spans"), F.size("live").cast("long").alias("n_live")
+        "doc_id", count("assign"), count("access"), count("hex"), F.sha2(written(base), 256).alias("base_sha256"), written("spans").alias("spans"), F.size("live").cast("long").alias("n_live")
     )
 
 

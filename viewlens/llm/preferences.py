@@ -6,9 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def escaped(text: Column | str) -> Column:
+    r"""A text that can't open a turn: each `<|` becomes `<\|`, and what looks escaped already gets one more backslash.
+
+    Taking one backslash out of every `<\|`, `<\\|` and so on gives the text back.
+    """
+    return F.regexp_replace(F.coalesce(text, F.lit("")), r"<(\\*)\|", r"<$1\\|")
+
+
 def conversations(turns: DataFrame, id_col: str, turn_col: str, role_col: str, text_col: str) -> DataFrame:
     """One row per conversation: its id as `pair` and its `turns` in order, as an array of (role, text)."""
-    ordered = F.array_sort(F.collect_list(F.struct(F.col(turn_col).alias("at"), F.coalesce(role_col, F.lit("")).alias("role"), F.coalesce(text_col, F.lit("")).alias("text"))))
+    ordered = F.array_sort(F.collect_list(F.struct(F.col(turn_col).alias("at"), escaped(role_col).alias("role"), escaped(text_col).alias("text"))))
     return turns.groupBy(F.col(id_col).alias("pair")).agg(F.transform(ordered, lambda t: F.struct(t["role"], t["text"])).alias("turns"))
 
 
@@ -57,7 +65,8 @@ def preference_pairs(
 
     Equal conversations have empty completions, and so has the shorter one if the other goes on from it. Null
     roles and texts are empty. Turns with equal numbers are ordered by role, then text. Ids that only one side
-    has, and null ids, give no row.
+    has, and null ids, give no row. Turn marks inside texts are escaped (see `escaped`). Texts are never cut, however
+    long; other columns are ignored.
     """
     sides = [conversations(side, id_col, turn_col, role_col, text_col) for side in (chosen, rejected)]
     both = sides[0].withColumnRenamed("turns", "yes").join(sides[1].withColumnRenamed("turns", "no"), "pair")
