@@ -10,6 +10,7 @@ from viewlens.functions.columns import is_complete
 from viewlens.functions.periods import as_date, in_open_range, rows_between, to_pydate
 from viewlens.operators.periods import ONE_DAY, calendar, days_rows
 from viewlens.sources import store, tables
+from viewlens.sources.staging import settled
 
 BOUNDS = (defaults.DATASET_START, defaults.DATASET_END)
 MICROS = 1_000_000
@@ -134,16 +135,18 @@ def program_audience(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def title_recommendations(spark: SparkSession, root: str, k: int = 10, bounds=BOUNDS) -> DataFrame:
+def title_recommendations(spark: SparkSession, root: str, k: int = 10, bounds=BOUNDS, few_titles: int = 1000) -> DataFrame:
     """Per viewer, the ``k`` unwatched catalogue titles that share most audience with the watched ones.
 
     Likeness is the cosine of two titles' audiences. Pairs are formed within a viewer's distinct catalogue
-    titles, whose number the catalogue bounds.
+    titles, whose number the catalogue bounds. The viewers' titles are saved once, one row per viewer, and scored
+    where they lie if the catalogue has at most ``few_titles`` titles, as all pairs of these are then broadcast.
     """
     views = rows_between(tables.interactions(spark, root), *bounds).where(F.col("userID").isNotNull())
-    watched = views.join(tables.titles(spark, root).select("title"), "title", "left_semi").select("userID", "title").distinct()
-    lists = watched.groupBy("userID").agg(F.collect_set("title").alias("titles"))
+    catalogue = tables.titles(spark, root).select("title").distinct()
+    lists = settled(views.join(catalogue, "title", "left_semi").groupBy("userID").agg(F.collect_set("title").alias("titles")))
     pairs = lists.select(F.explode("titles").alias("a"), "titles").select("a", F.explode("titles").alias("b")).groupBy("a", "b").agg(F.count("*").alias("n"))
+    pairs = settled(pairs)
     sizes = pairs.where("a = b").select(F.col("a").alias("title"), F.col("n").alias("size"))
     likeness = (
         pairs.where("a <> b")
@@ -151,10 +154,12 @@ def title_recommendations(spark: SparkSession, root: str, k: int = 10, bounds=BO
         .join(sizes.select(F.col("title").alias("b"), F.col("size").alias("size_b")), "b")
         .select("a", "b", (F.col("n") / F.sqrt(F.col("size_a") * F.col("size_b"))).alias("likeness"))
     )
-    scored = watched.join(likeness, watched["title"] == likeness["a"]).groupBy("userID", F.col("b").alias("title")).agg(F.round(F.sum("likeness"), 6).alias("score"))
-    fresh = scored.where("score > 0").join(watched, ["userID", "title"], "left_anti")
+    if catalogue.count() <= few_titles:
+        likeness = F.broadcast(likeness)
+    alike = lists.select("userID", "titles", F.explode("titles").alias("a")).join(likeness, "a").where(~F.array_contains("titles", F.col("b")))
+    scored = alike.groupBy("userID", F.col("b").alias("title")).agg(F.round(F.sum("likeness"), 6).alias("score")).where("score > 0")
     rank = F.row_number().over(Window.partitionBy("userID").orderBy(F.desc("score"), "title"))
-    return fresh.withColumn("rank", rank).where(F.col("rank") <= k).select("userID", "rank", "title", "score")
+    return scored.withColumn("rank", rank).where(F.col("rank") <= k).select("userID", "rank", "title", "score")
 
 
 def daily_viewers_estimate(
@@ -200,12 +205,15 @@ def interactions_audit(spark: SparkSession, root: str, bounds=BOUNDS, store_dir:
     store.replace(spark, views.where(F.size(failed) == 0), f"{base}/usable")
     store.replace(spark, views.withColumn("failed", failed).where(F.size("failed") > 0), f"{base}/quarantined")
 
+    # One pass counts the checks of single rows and the rows of each user and channel.
+    tests = {**unusable, **others, "quarantined": F.size(failed) > 0}
+    counted = settled(views.groupBy("userID", "channelID").agg(*[F.count_if(test).alias(name) for name, test in tests.items()], F.count("*").alias("rows")))
+
     def absent(column: str, known: DataFrame) -> DataFrame:
-        counts = views.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("n"))
+        counts = counted.where(F.col(column).isNotNull()).groupBy(column).agg(F.sum("rows").alias("n"))
         return counts.join(known.select(column), column, "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failed"))
 
-    tests = {**unusable, **others, "quarantined": F.size(failed) > 0}
-    counts = views.agg(*[F.count_if(test).alias(name) for name, test in tests.items()], F.count("*").alias("rows"))
+    counts = counted.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in [*tests, "rows"]])
     copies = views.groupBy(*views.columns).agg(F.count("*").alias("n")).agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("failed"))
     found = counts.select(F.explode(F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(n).alias("failed")) for n in tests])).alias("f")).select("f.*")
     for name, rows in (("unknown_user", absent("userID", tables.users(spark, root))), ("unknown_channel", absent("channelID", tables.channels(spark, root))), ("repeated", copies)):
