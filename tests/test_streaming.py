@@ -1,5 +1,6 @@
 """Streams stopped and restarted over a growing folder end equal to the batch result."""
 
+import datetime as dt
 import os
 import time
 
@@ -7,7 +8,7 @@ import pyarrow.parquet as pq
 
 from tests.oracle import assert_matches_sql
 from viewlens.plans import streams
-from viewlens.streaming import counts
+from viewlens.streaming import counts, hibernation
 from viewlens.streaming import ingest as stream_ingest
 
 
@@ -46,3 +47,12 @@ def test_ingest_and_counts_survive_restarts(spark, small, scratch_dir):
     assert_matches_sql(ingested, small, streams.STREAM_INTERACTIONS_INGEST_SQL)
     assert_matches_sql(daily, small, streams.STREAM_DAILY_SERVICE_COUNTS_SQL)
     assert_matches_sql(hourly, small, streams.STREAM_HOURLY_CHANNEL_VIEWS_SQL)
+
+
+def test_a_long_backlog_takes_few_batches(spark, small, scratch_dir):
+    incoming = os.path.join(scratch_dir, "incoming")
+    os.makedirs(incoming)
+    _split(os.path.join(small, "interactions.parquet"), incoming, 100)
+    found = hibernation.run_hibernation(spark, incoming, scratch_dir, dt.timedelta(days=7), name="pauses")
+    assert 1 < len([f for f in os.listdir(os.path.join(scratch_dir, "pauses")) if f.startswith("batch_id=")]) <= 6
+    assert_matches_sql(found, small, streams.LIVE_HIBERNATION_SQL)

@@ -95,11 +95,11 @@ def _per_user(partials: DataFrame, keys) -> DataFrame:
     return partials.groupBy(*keys, "userID").agg(*[F.sum(c).alias(c) for c in PARTIAL_COLUMNS])
 
 
-def compact(spark: SparkSession, table: str, keys) -> DataFrame:
-    """Fold every partial written so far into one (key, user) snapshot; returns the snapshot."""
+def compact(spark: SparkSession, table: str, keys, fold=_per_user) -> DataFrame:
+    """Fold every partial written so far into one snapshot, by default of (key, user) rows; returns the snapshot."""
     batches = spark.read.parquet(table)
     upto = batches.agg(F.max("batch_id")).first()[0]
-    merged = _per_user(read_partials(spark, table, upto), keys).withColumn("upto_batch", F.lit(upto).cast("long"))
+    merged = fold(read_partials(spark, table, upto), keys).withColumn("upto_batch", F.lit(upto).cast("long"))
     return store.replace(spark, merged, _snapshot_table(table))
 
 
