@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches_sql
+from viewlens.operators import recommend
 from viewlens.operators.periods import days_rows
 from viewlens.plans import channels, cohorts, viewing
 from viewlens.sources import store, tables
@@ -29,6 +30,11 @@ def test_job_matches_sql(spark, data_dir, dataset, job, sql):
     assert_matches_sql(job(spark, root), root, sql)
 
 
+def test_recommendations_worked_out_in_strips_are_the_same(spark, small, monkeypatch):
+    monkeypatch.setattr(recommend, "STRIP", 20 * tables.titles(spark, small).count())
+    assert_matches_sql(viewing.title_recommendations(spark, small), small, viewing.TITLE_RECOMMENDATIONS_SQL)
+
+
 def test_audit_parts_the_whole_log(spark, odd, scratch_dir):
     viewing.interactions_audit(spark, odd, store_dir=scratch_dir)
     usable, rest = (store.read_report(spark, f"{scratch_dir}/audit/{t}") for t in ("usable", "quarantined"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from viewlens import defaults
 from viewlens.functions.columns import is_complete
 from viewlens.functions.periods import as_date, in_open_range, rows_between, to_pydate
+from viewlens.operators import recommend
 from viewlens.operators.periods import ONE_DAY, calendar, days_rows
 from viewlens.sources import store, tables
 from viewlens.sources.staging import settled
@@ -135,31 +136,16 @@ def program_audience(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def title_recommendations(spark: SparkSession, root: str, k: int = 10, bounds=BOUNDS, few_titles: int = 1000) -> DataFrame:
-    """Per viewer, the ``k`` unwatched catalogue titles that share most audience with the watched ones.
-
-    Likeness is the cosine of two titles' audiences. Pairs are formed within a viewer's distinct catalogue
-    titles, whose number the catalogue bounds. The viewers' titles are saved once, one row per viewer, and scored
-    where they lie if the catalogue has at most ``few_titles`` titles, as all pairs of these are then broadcast.
-    """
+def title_recommendations(spark: SparkSession, root: str, k: int = 10, bounds=BOUNDS) -> DataFrame:
+    """Per viewer, the ``k`` unwatched catalogue titles that share most audience with the watched ones."""
     views = rows_between(tables.interactions(spark, root), *bounds).where(F.col("userID").isNotNull())
-    catalogue = tables.titles(spark, root).select("title").distinct()
-    lists = settled(views.join(catalogue, "title", "left_semi").groupBy("userID").agg(F.collect_set("title").alias("titles")))
-    pairs = lists.select(F.explode("titles").alias("a"), "titles").select("a", F.explode("titles").alias("b")).groupBy("a", "b").agg(F.count("*").alias("n"))
-    pairs = settled(pairs)
-    sizes = pairs.where("a = b").select(F.col("a").alias("title"), F.col("n").alias("size"))
-    likeness = (
-        pairs.where("a <> b")
-        .join(sizes.select(F.col("title").alias("a"), F.col("size").alias("size_a")), "a")
-        .join(sizes.select(F.col("title").alias("b"), F.col("size").alias("size_b")), "b")
-        .select("a", "b", (F.col("n") / F.sqrt(F.col("size_a") * F.col("size_b"))).alias("likeness"))
-    )
-    if catalogue.count() <= few_titles:
-        likeness = F.broadcast(likeness)
-    alike = lists.select("userID", "titles", F.explode("titles").alias("a")).join(likeness, "a").where(~F.array_contains("titles", F.col("b")))
-    scored = alike.groupBy("userID", F.col("b").alias("title")).agg(F.round(F.sum("likeness"), 6).alias("score")).where("score > 0")
-    rank = F.row_number().over(Window.partitionBy("userID").orderBy(F.desc("score"), "title"))
-    return scored.withColumn("rank", rank).where(F.col("rank") <= k).select("userID", "rank", "title", "score")
+    catalogue = tables.titles(spark, root).select("title").na.drop().distinct().sort("title")
+    codes = settled(catalogue.rdd.zipWithIndex().map(lambda row: (row[0][0], row[1])).toDF("title string, code int"))
+    lists = settled(views.join(codes, "title").groupBy("userID").agg(F.collect_set("code").alias("titles")))
+    scored = recommend.best_unwatched(lists, codes.count(), k)
+    rank = F.row_number().over(Window.partitionBy("userID").orderBy(F.desc("score"), "code"))
+    best = scored.withColumn("rank", rank).where(F.col("rank") <= k)
+    return best.join(codes, "code").select("userID", "rank", "title", "score")
 
 
 def daily_viewers_estimate(
