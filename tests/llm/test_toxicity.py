@@ -53,6 +53,18 @@ def test_large_backoff_counts_are_close(documents):
     assert abs(total / (30_000 * 4 - 300) - 1) < 0.1
 
 
+def test_backoff_counts_of_frequent_words_are_exact(documents, monkeypatch):
+    monkeypatch.setattr(toxicity, "HASHED_PAIRS", 500)
+    monkeypatch.setattr(toxicity, "GATHERED_PAIRS", 1000)
+    monkeypatch.setattr(toxicity, "HELD_PAIRS", 2000)
+    texts = [" ".join(f"w{n * 50 + i} the x{i}" for i in range(100)) for n in range(200)]
+    words = np.unique(toxicity.words_of("the x7"))
+    counts, total = toxicity.backoff_counts(documents(texts).repartition(3), "text", words)
+    pairs = {pair for text in texts for pair in zip(text.split(), text.split()[1:])}
+    assert dict(zip(words.tolist(), counts.tolist())) == {toxicity.words_of(w)[0]: sum(b == w for _, b in pairs) for w in ("the", "x7")}
+    assert total == len(pairs)
+
+
 def test_ordinary_words_can_form_a_toxic_expression(spark, documents):
     def text(n):
         words = prose(n, 60).split()

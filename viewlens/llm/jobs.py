@@ -15,9 +15,14 @@ from viewlens.sources.staging import settled
 
 # Texts that score at least this count as toxic.
 TOXIC = 0.7
+# Rows that go to Python at a time, unless the session says otherwise. Texts are long, and each task holds several copies of a batch.
+TEXTS_AT_ONCE = 1000
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(batch, None) is None:
+        spark.conf.set(batch, TEXTS_AT_ONCE)
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 

@@ -21,16 +21,15 @@ PAIR_TELLS = 1e-4
 AGREEMENT = 30.0
 # Evidence per word that is as good as none.
 NEGLIGIBLE = 1e-3
-# Word pairs that a task hashes at a time, those that it gathers before it thins them, and distinct ones that it holds before it passes them on.
+# Word pairs that a task hashes at a time, those that it gathers before it drops repeats, and distinct ones that it holds before it passes them on.
 HASHED_PAIRS = 400_000
 GATHERED_PAIRS = 2_000_000
 HELD_PAIRS = 3_000_000
-# Different words before a word that are counted one by one; of more, a share is, chosen by hash.
-COUNTED = 512
+# Word pairs are dealt by hash into this many slices, so none grows with a frequent word. Within its slice, a pair takes PAIR_BYTES.
+SLICES = 1024
+PAIR_BYTES = 6
 # Words that no labelled text has count only in total. They are counted in this many groups, by hash.
 OTHERS = 64
-# Marks a row that holds a share instead of a pair.
-SHARE = 63
 
 _IS_WORD = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
 
@@ -89,46 +88,41 @@ class ToxicityModel:
         return scored(text)
 
 
-def thinned(rows: np.ndarray, lowest: np.ndarray, bits: int) -> np.ndarray:
-    """The distinct rows to keep. `lowest` has the level from which each word's pairs are kept, and is raised where needed.
-
-    One pair in 2**n has a level of n or more. Each word keeps pairs from the lowest level that leaves it at most COUNTED of them.
-    """
-    rows = np.sort(rows)
-    rows = rows[np.append(True, rows[1:] != rows[:-1])[: len(rows)]]
-    while True:
-        rows = rows[(rows >> bits & 63) >= lowest[rows >> bits + 6]]
-        full = np.bincount(rows >> bits + 6, minlength=len(lowest)) > COUNTED
-        if not full.any():
-            return rows
-        lowest[full] += 1
+def distinct(numbers: list[np.ndarray]) -> np.ndarray:
+    """The different numbers of some arrays, sorted."""
+    rows = np.concatenate(numbers)
+    rows.sort()
+    return rows[np.append(True, rows[1:] != rows[:-1])[: len(rows)]]
 
 
 def backoff_counts(docs: DataFrame, text_col: str, words: np.ndarray) -> tuple[np.ndarray, int]:
     """How many different words each of `words` (sorted hashes) follows in all texts, and the number of different word pairs.
 
-    Counts up to COUNTED are exact. Beyond, they are estimated from a share of the pairs, chosen by hash, so all tasks choose
-    the same ones; the standard error is 6 % at most. A pair travels as one number: the word's place, the pair's level, and some bits of its hash.
+    Every pair of every text counts. It travels as its slice and PAIR_BYTES that hold the word's place and a hash of the pair.
     """
     known = docs.sparkSession.sparkContext.broadcast(words)
     size = len(words) + OTHERS
-    bits = 57 - size.bit_length()
+    wide = 8 * PAIR_BYTES
+    bits = wide - size.bit_length()
 
     def numbers(texts: list[np.ndarray]) -> np.ndarray:
         pairs = np.concatenate([pair_hashes(found[:-1], found[1:]) for found in texts])
         at = places(known.value, np.concatenate([found[1:] for found in texts]))
         at = np.where(at < 0, len(words) + (pairs % np.uint64(OTHERS)).astype(np.int64), at)
-        levels = 32 - np.frexp((pairs >> np.uint64(32)).astype(float))[1]
-        return ((at << 6 | levels) << bits) | (pairs & np.uint64((1 << bits) - 1)).astype(np.int64)
+        hashes = (pairs // np.uint64(OTHERS)).astype(np.int64)
+        return (hashes % SLICES) << wide | at << bits | (hashes // SLICES) & ((1 << bits) - 1)
+
+    def batch(held: np.ndarray) -> pa.RecordBatch:
+        """One row a slice. Bytes of one rank stand together, as the upper ones hardly differ and compress well."""
+        edges = np.searchsorted(held, np.arange(SLICES + 1) << wide)
+        filled = np.flatnonzero(np.diff(edges))
+        octets = held.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :PAIR_BYTES]
+        rows = [octets[edges[i] : edges[i + 1]].T.tobytes() for i in filled]
+        return pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), pa.array(rows, pa.binary())], names=["slice", "pairs"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, lowest = np.empty(0, np.int64), np.zeros(size, np.int64)
+        held = np.empty(0, np.int64)
         gathered, texts, n = [], [], 0
-
-        def batch() -> pa.RecordBatch:
-            cut = np.flatnonzero(lowest)
-            return pa.RecordBatch.from_arrays([pa.array(np.append(held, ((cut << 6 | SHARE) << bits) | lowest[cut]))], names=["pair"])
-
         for rows in batches:
             for text in rows.column(0):
                 texts.append(words_of(text.as_py()))
@@ -138,26 +132,27 @@ def backoff_counts(docs: DataFrame, text_col: str, words: np.ndarray) -> tuple[n
                 gathered.append(numbers(texts))
                 texts, n = [], 0
                 if sum(map(len, gathered)) >= GATHERED_PAIRS:
-                    held = thinned(np.concatenate([held, *gathered]), lowest, bits)
+                    held = distinct([held, *gathered])
                     gathered = []
                 if len(held) >= HELD_PAIRS:
-                    yield batch()
+                    yield batch(held)
                     held = held[:0]
         if texts:
             gathered.append(numbers(texts))
-        held = thinned(np.concatenate([held, *gathered]), lowest, bits)
-        yield batch()
-
-    # Dealt by word, so that one shuffle serves all steps. No task sends more than COUNTED pairs of a word at a time.
-    at = F.shiftright("pair", bits + 6).cast("int")
-    pairs = docs.select(text_col).mapInArrow(run, "pair long").repartition(at).select(at.alias("at"), "pair").distinct()
-    level = F.shiftright("pair", bits).bitwiseAND(63)
-    levels = pairs.groupBy("at", level.alias("level")).agg(
-        F.count("*").alias("n"), F.max(F.when(level == SHARE, F.col("pair").bitwiseAND((1 << bits) - 1))).alias("lowest")
-    )
-    words_found = levels.groupBy("at").agg(F.coalesce(F.max("lowest"), F.lit(0)).alias("lowest"), F.collect_list(F.struct("level", "n")).alias("levels"))
-    whole = F.aggregate(F.filter("levels", lambda x: (x["level"] >= F.col("lowest")) & (x["level"] < SHARE)), F.lit(0).cast("long"), lambda sum_, x: sum_ + x["n"])
-    found = words_found.select("at", (whole * F.pow(F.lit(2.0), "lowest")).alias("n")).toArrow()
+        yield batch(distinct([held, *gathered]))
+
+    def counted(rows: pa.Table) -> pa.Table:
+        found = []
+        for row in rows["pairs"]:
+            octets = np.frombuffer(row.as_py(), np.uint8).reshape(PAIR_BYTES, -1)
+            whole = np.zeros((octets.shape[1], 8), np.uint8)
+            whole[:, :PAIR_BYTES] = octets.T
+            found.append(whole.view("<i8").ravel())
+        at, n = np.unique(distinct(found) >> bits, return_counts=True)
+        return pa.table({"at": pa.array(at, pa.int32()), "n": pa.array(n, pa.int64())})
+
+    slices = docs.select(text_col).mapInArrow(run, "slice int, pairs binary").groupBy("slice").applyInArrow(counted, "at int, n long")
+    found = slices.groupBy("at").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(size)
     counts[found["at"].to_numpy()] = found["n"].to_numpy()
     return counts[: len(words)], int(counts.sum())
@@ -221,11 +216,19 @@ def smoothed(counts: pa.Table, docs: DataFrame, text_col: str) -> ToxicityModel:
     So each log ratio is weighted with the probability that the classes really differ there. What reaches the driver
     is bounded by the size of the labelled sample.
     """
-    label, n, texts, word_texts = (counts[c].to_numpy() for c in ("label", "n", "texts", "word_texts"))
+    label, n, texts, word_texts = (counts[c].to_numpy().astype(np.int32) for c in ("label", "n", "texts", "word_texts"))
     before, word = (counts[c].to_numpy().view(np.uint64) for c in ("before", "word"))
-    words, at_word = np.unique(word, return_inverse=True)
-    contexts, at_context = np.unique(before, return_inverse=True)
-    pairs, first, at_pair = np.unique(pair_hashes(before, word), return_index=True, return_inverse=True)
+    # The driver holds these rows, so places take 32 bits, and what is no longer needed goes at once.
+    del counts
+
+    def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        different, at = np.unique(keys, return_inverse=True)
+        return different, at.astype(np.int32)
+
+    words, at_word = numbered(word)
+    contexts, at_context = numbered(before)
+    pairs, at_pair = numbered(pair_hashes(before, word))
+    del before, word
     shared, total = backoff_counts(docs, text_col, words)
 
     def summed(at: np.ndarray, size: int, values: np.ndarray | None = None) -> np.ndarray:
@@ -241,9 +244,10 @@ def smoothed(counts: pa.Table, docs: DataFrame, text_col: str) -> ToxicityModel:
     share = (having[1].sum() + 0.5) / (having.sum() + 1)
     word_ratios = tells(having, share, WORD_TELLS) * np.log(likely[1] / likely[0])
 
-    of, after = at_word[first], at_context[first]
+    of, after = np.zeros((2, len(pairs)), np.int32)
+    of[at_pair], after[at_pair] = at_word, at_context
     whole, kinds = summed(at_context, len(contexts), n), summed(at_context, len(contexts))
-    seen, seen_texts = summed(at_pair, len(pairs), n), summed(at_pair, len(pairs), texts)
+    seen, seen_texts = (summed(at_pair, len(pairs), x).astype(np.int32) for x in (n, texts))
     less = discounts(seen)
     expected = (having[1] + AGREEMENT * share) / (having.sum(axis=0) + AGREEMENT)
     pair_ratios = np.empty(len(pairs), np.float32)
