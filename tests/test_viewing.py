@@ -53,3 +53,12 @@ def test_estimates_are_close_to_exact_counts(spark, medium, scratch_dir):
     for day, row in got.items():
         for estimate, n in ((row.viewers_estimate, exact.get(day, 0)), (row.viewers_7d_estimate, weekly.get(day, 0))):
             assert abs(estimate - n) <= max(2, 0.05 * n)
+
+
+def plan_lines(df, word):
+    return [line for line in df._jdf.queryExecution().toString().splitlines() if word in line]
+
+
+def test_cube_does_not_copy_viewers_to_every_grouping(spark, small):
+    expanded = plan_lines(cohorts.audience_cube(spark, small), "Expand")
+    assert expanded and not any("viewer#" in line or "userID#" in line for line in expanded)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewlens import defaults
@@ -21,16 +21,23 @@ CUBE = ["week_end", "category", "device", "city"]
 def audience_cube(spark: SparkSession, root: str, first_week_end="2026-02-07", last_week_end="2026-07-25") -> DataFrame:
     """Views, distinct viewers and minutes for every combination of week, genre, device and city, and all subtotals.
 
-    ``level`` tells which columns are summed over: 8 for the week, 4 for the genre, 2 for the device, 1 for the city. Views are
-    reduced to one row per viewer and finest group before Spark spreads them over the 16 groupings.
+    ``level`` tells which columns are summed over: 8 for the week, 4 for the genre, 2 for the device, 1 for the city. Each viewer's
+    views are brought together once. There the viewer is listed once in each group of each level, so tasks can add up viewers before they send them on.
     """
     weeks = week_grid_rows(tables.interactions(spark, root), first_week_end, last_week_end)
-    viewer = F.coalesce(F.concat(F.lit("u"), "userID"), F.lit("none"))
-    finest = weeks.groupBy(*CUBE, viewer.alias("viewer")).agg(F.count("*").alias("views"), F.sum("duration").alias("seconds"))
-    found = finest.cube(*CUBE).agg(
-        F.grouping_id().cast("int").alias("level"), F.sum("views").alias("views"), F.count_distinct("viewer").alias("viewers"), (F.coalesce(F.sum("seconds"), F.lit(0)) / 60).alias("minutes")
+    finest = weeks.groupBy(*CUBE).agg(F.count("*").alias("views"), F.sum("duration").alias("seconds"), F.max(F.col("userID").isNull().cast("int")).alias("nameless"))
+    sums = finest.cube(*CUBE).agg(
+        F.grouping_id().cast("int").alias("level"), F.sum("views").alias("views"), F.max("nameless").cast("bigint").alias("viewers"), F.sum("seconds").alias("seconds")
     )
-    return found.select("level", *CUBE, "views", "viewers", "minutes")
+
+    def group(level: int) -> Column:
+        return F.struct(F.lit(level).alias("level"), *[F.when(F.lit(not level & 8 >> at), F.col(c)).alias(c) for at, c in enumerate(CUBE)])
+
+    own = weeks.where(F.col("userID").isNotNull()).select("userID", *CUBE).repartition("userID").groupBy("userID")
+    groups = own.agg(F.flatten(F.array(*[F.collect_set(group(level)) for level in range(16)])).alias("groups")).select(F.inline("groups"))
+    viewers = groups.groupBy("level", *CUBE).agg(F.count("*").alias("viewers"))
+    found = sums.unionByName(viewers, allowMissingColumns=True).groupBy("level", *CUBE)
+    return found.agg(F.sum("views").alias("views"), F.sum("viewers").alias("viewers"), (F.coalesce(F.sum("seconds"), F.lit(0)) / 60).alias("minutes"))
 
 
 def viewer_survival(spark: SparkSession, root: str, bounds=(defaults.DATASET_START, defaults.DATASET_END), quiet_days: int = 7) -> DataFrame:
