@@ -62,3 +62,8 @@ def plan_lines(df, word):
 def test_cube_does_not_copy_viewers_to_every_grouping(spark, small):
     expanded = plan_lines(cohorts.audience_cube(spark, small), "Expand")
     assert expanded and not any("viewer#" in line or "userID#" in line for line in expanded)
+
+
+def test_audit_does_not_send_whole_rows_to_find_copies(spark, small, scratch_dir):
+    sent = plan_lines(viewing.interactions_audit(spark, small, store_dir=scratch_dir), "hashpartitioning")
+    assert sent and not any("releaseYear#" in line for line in sent)

@@ -200,7 +200,10 @@ def interactions_audit(spark: SparkSession, root: str, bounds=BOUNDS, store_dir:
         return counts.join(known.select(column), column, "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failed"))
 
     counts = counted.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in [*tests, "rows"]])
-    copies = views.groupBy(*views.columns).agg(F.count("*").alias("n")).agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("failed"))
+    # Rows are compared by 128 bits of hash, with a mark for each NULL, as hashes pass over these. So whole rows needn't travel.
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in views.columns])
+    hashes = [F.xxhash64(F.lit(seed), nulls, *views.columns).alias(seed) for seed in ("one", "two")]
+    copies = views.select(*hashes).groupBy("one", "two").agg(F.count("*").alias("n")).agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("failed"))
     found = counts.select(F.explode(F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(n).alias("failed")) for n in tests])).alias("f")).select("f.*")
     for name, rows in (("unknown_user", absent("userID", tables.users(spark, root))), ("unknown_channel", absent("channelID", tables.channels(spark, root))), ("repeated", copies)):
         found = found.unionByName(rows.select(F.lit(name).alias("check_name"), F.col("failed").cast("bigint").alias("failed")))
