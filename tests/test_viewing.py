@@ -30,6 +30,15 @@ def test_job_matches_sql(spark, data_dir, dataset, job, sql):
     assert_matches_sql(job(spark, root), root, sql)
 
 
+def test_peaks_are_looked_for_in_few_minutes(spark):
+    minute = lambda n: n * 60 * viewing.MICROS
+    # Three views run from minute 10 to 20; before and after, one at a time starts and ends within its minute.
+    steps = [(minute(n) + at, minute(n), by) for n in [*range(10), *range(30, 40)] for at, by in ((1, 1), (2, -1))]
+    steps += [(minute(n) + at, minute(n), by) for n, by in ((10, 1), (20, -1)) for at in (1, 2, 3)]
+    found = viewing.peak_minutes(spark.createDataFrame(steps, "at long, minute long, step int")).collect()
+    assert [(r.minute, r.before) for r in found] == [(minute(10), 0), (minute(20), 3)]
+
+
 def test_recommendations_worked_out_in_strips_are_the_same(spark, small, monkeypatch):
     monkeypatch.setattr(recommend, "STRIP", 20 * tables.titles(spark, small).count())
     assert_matches_sql(viewing.title_recommendations(spark, small), small, viewing.TITLE_RECOMMENDATIONS_SQL)

@@ -62,22 +62,45 @@ def viewing_sessions(spark: SparkSession, root: str, pause_minutes: int = 30, bo
     )
 
 
+def peak_minutes(steps: DataFrame) -> DataFrame:
+    """(day, minute, before): the minutes in which a day's most running views may be reached, and the views running before each.
+
+    ``steps`` has ``at``, ``minute`` (both in microseconds) and ``step``, 1 for a start and -1 for an end. Within a minute, no more views run than
+    before it and all that start in it. Minutes where this is less than what another one of the day ends with are left out.
+    """
+    counts = settled(steps.groupBy("minute").agg(F.sum("step").alias("net"), F.count_if(F.col("step") > 0).alias("begun")))
+    day = F.to_date(F.timestamp_micros("minute"))
+    ends = counts.agg(F.min(day).alias("first"), F.max(day).alias("last")).where("first is not null")
+    midnights = ends.select(F.explode(F.sequence("first", "last")).alias("day")).select(F.unix_micros(F.col("day").cast("timestamp")).alias("minute"))
+    none = F.lit(0).cast("bigint")
+    counts = counts.unionByName(midnights.select("minute", none.alias("net"), none.alias("begun")))
+    counts = counts.groupBy("minute").agg(F.sum("net").alias("net"), F.sum("begun").alias("begun")).withColumn("day", day)
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    left = counts.groupBy("day").agg(F.sum("net").alias("net")).select("day", F.coalesce(F.sum("net").over(earlier), F.lit(0)).alias("left"))
+    after = F.sum("net").over(Window.partitionBy("day").orderBy("minute")) + F.col("left")
+    running = counts.join(left, "day").withColumn("after", after).withColumn("before", F.col("after") - F.col("net"))
+    reached = running.withColumn("reached", F.max("after").over(Window.partitionBy("day")))
+    return reached.where(F.col("before") + F.col("begun") >= F.col("reached")).select("day", "minute", "before")
+
+
 def peak_concurrent_views(spark: SparkSession, root: str, bounds=BOUNDS) -> DataFrame:
     """Per day, the most views that run at one moment and the first such moment.
 
-    Starts and ends are summed per instant, then run up within each day on top of what earlier days left running.
+    Starts and ends are summed per minute first. Only minutes that may hold their day's peak are then looked at moment by moment.
     """
     views = rows_between(tables.interactions(spark, root), *bounds).where(F.col("duration") > 0)
-    end = F.timestamp_micros(F.unix_micros("firstEvent") + F.col("duration") * MICROS)
-    steps = views.select(F.inline(F.array(F.struct(F.col("firstEvent").alias("at"), F.lit(1).alias("step")), F.struct(end.alias("at"), F.lit(-1).alias("step")))))
-    instants = steps.groupBy("at").agg(F.sum("step").alias("step"))
-    ends = instants.agg(F.min(F.to_date("at")).alias("first"), F.max(F.to_date("at")).alias("last")).where("first is not null")
-    midnights = ends.select(F.explode(F.sequence("first", "last")).alias("at")).select(F.col("at").cast("timestamp"), F.lit(0).cast("bigint").alias("step"))
-    instants = instants.unionByName(midnights).groupBy("at").agg(F.sum("step").alias("step")).withColumn("day", F.to_date("at"))
-    before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    left = instants.groupBy("day").agg(F.sum("step").alias("net")).select("day", F.coalesce(F.sum("net").over(before), F.lit(0)).alias("left"))
-    running = F.sum("step").over(Window.partitionBy("day").orderBy("at")) + F.col("left")
-    best = instants.join(left, "day").withColumn("views", running).groupBy("day").agg(F.max(F.struct("views", (-F.unix_micros("at")).alias("at"))).alias("best"))
+    begin = F.unix_micros("firstEvent")
+    step = lambda at, by: F.struct(at.alias("at"), F.lit(by).alias("step"))
+    steps = views.select(F.inline(F.array(step(begin, 1), step(begin + F.col("duration") * MICROS, -1))))
+    steps = steps.withColumn("minute", F.col("at") - F.pmod("at", F.lit(60 * MICROS)))
+    likely = settled(peak_minutes(steps))
+    # There are no more of these than minutes in the calendar.
+    moments = steps.join(F.broadcast(likely.select("minute")), "minute", "left_semi").select("minute", "at", "step")
+    # Views from the day before may run at midnight, when none starts or ends.
+    midnights = likely.where(F.col("minute") == F.unix_micros(F.col("day").cast("timestamp"))).select("minute", F.col("minute").alias("at"), F.lit(0).alias("step"))
+    moments = moments.unionByName(midnights).groupBy("minute", "at").agg(F.sum("step").alias("step"))
+    running = F.sum("step").over(Window.partitionBy("minute").orderBy("at")) + F.col("before")
+    best = moments.join(likely, "minute").withColumn("views", running).groupBy("day").agg(F.max(F.struct("views", (-F.col("at")).alias("at"))).alias("best"))
     return best.where("best.views > 0").select("day", F.col("best.views").cast("bigint").alias("peak_views"), F.timestamp_micros(-F.col("best.at")).alias("peak_at"))
 
 
