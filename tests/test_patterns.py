@@ -6,6 +6,7 @@ import pytest
 
 from tests.builders import views
 from tests.oracle import duckdb_rows
+from viewlens.operators import paths
 from viewlens.plans import patterns
 
 LOG = """
@@ -64,6 +65,15 @@ def test_long_and_interrupted_paths(spark, scratch_dir):
     assert "pq" not in found and "qp" not in found and "ba" not in found and len(found) == 2**5 - 6 + 1
 
 
+def test_sittings_of_one_title_are_left_out_early(spark):
+    hour = 3600 * 10**6
+    rows = [("1", "a", 0), ("1", "a", hour), ("1", "a", 10 * hour), ("1", "b", 11 * hour), ("2", None, 0), ("2", "c", 23 * hour), ("2", "d", 25 * hour)]
+    spans = spark.createDataFrame([(*r, r[2] + 1) for r in rows], "userID string, title string, start long, end long")
+    kept = paths.shared_sittings(spans, 3 * hour).collect()
+    assert sorted((r.userID, r.title, r.start // hour) for r in kept) == [("1", "a", 10), ("1", "b", 11), ("2", "c", 23), ("2", "d", 25)]
+    assert len({(r.userID, r.sitting) for r in kept}) == 2
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

@@ -12,11 +12,12 @@ from viewlens.sources.staging import settled
 SITTING = ["userID", "sitting"]
 
 
-def with_sittings(views: DataFrame, pause: int) -> DataFrame:
-    """Views (userID, title, start, end, in microseconds) with the number of their sitting.
+def shared_sittings(views: DataFrame, pause: int) -> DataFrame:
+    """Views (userID, title, start, end, in microseconds) with the number of their sitting, without most sittings of a single title.
 
-    A new one begins where a view starts more than ``pause`` after all earlier ends. Views are parted within each
+    A new sitting begins where a view starts more than ``pause`` after all earlier ends. Views are parted within each
     day first, and only the parts are then joined across days, so a viewer with very many views is spread over as many tasks as days.
+    A sitting that is one part with one title holds no path, so its views are left out before they are shuffled again.
     """
 
     def parted(rows: DataFrame, by: list[str], begin: str, name: str) -> DataFrame:
@@ -25,10 +26,15 @@ def with_sittings(views: DataFrame, pause: int) -> DataFrame:
         return rows.withColumn("_fresh", F.coalesce(fresh, F.lit(False)).cast("int")).withColumn(name, F.sum("_fresh").over(earlier.rowsBetween(Window.unboundedPreceding, 0))).drop("_fresh")
 
     day = F.to_date(F.timestamp_micros("start"))
-    in_days = parted(views.withColumn("day", day), ["userID", "day"], "start", "part")
-    parts = in_days.groupBy("userID", "day", "part").agg(F.min("start").alias("begin"), F.max("end").alias("end"))
-    numbers = parted(parts, ["userID"], "begin", "sitting").select("userID", "day", "part", "sitting")
-    return in_days.join(numbers, ["userID", "day", "part"]).select(*SITTING, "title", "start")
+    in_days = parted(views.withColumn("day", day).repartition("userID", "day"), ["userID", "day"], "start", "part")
+    parts = in_days.groupBy("userID", "day", "part").agg(
+        F.min("start").alias("begin"), F.max("start").alias("last"), F.max("end").alias("end"), F.coalesce(F.min("title") < F.max("title"), F.lit(False)).alias("several")
+    )
+    whole = Window.partitionBy(*SITTING)
+    numbers = parted(parts.drop("part"), ["userID"], "begin", "sitting").withColumn("shared", F.max("several").over(whole) | (F.count("*").over(whole) > 1))
+    numbers = numbers.where("shared").select("userID", "day", "begin", "last", "sitting")
+    # Parts of a day don't overlap. Compared by time, they meet the views where these lie already.
+    return in_days.join(numbers, ["userID", "day"]).where(F.col("start").between(F.col("begin"), F.col("last"))).select(*SITTING, "title", "start")
 
 
 def _frequent(found: DataFrame, least: float) -> DataFrame:

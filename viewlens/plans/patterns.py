@@ -25,10 +25,9 @@ def viewing_paths(spark: SparkSession, root: str, pause_hours: float = 3, least_
     views = rows_between(tables.interactions(spark, root), *bounds).where(F.col("userID").isNotNull())
     start = F.unix_micros("firstEvent")
     end = start + F.greatest(F.coalesce("duration", F.lit(0)), F.lit(0)) * MICROS
-    spans = views.groupBy("userID", "title", start.alias("start")).agg(F.max(end).alias("end"))
-    tagged = settled(paths.with_sittings(spans, int(pause_hours * 3600 * MICROS)))
-    viewers = tagged.select("userID").distinct().count()
-    return paths.frequent_paths(tagged, max(2, least_share * viewers))
+    spans = views.select("userID", "title", start.alias("start"), end.alias("end"))
+    viewers = views.select("userID").distinct().count()
+    return paths.frequent_paths(paths.shared_sittings(spans, int(pause_hours * 3600 * MICROS)), max(2, least_share * viewers))
 
 
 def _pieces(titles: DataFrame, bound: Decimal) -> DataFrame:
