@@ -5,8 +5,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from tests.builders import views
 from viewlens.operators.dimensions import channel_map
-from viewlens.sources import export, tables, text
+from viewlens.sources import export, ingest, tables, text
 
 
 def _rows(df):
@@ -81,3 +82,19 @@ def test_registered_views_answer_sql(spark, small):
     ).first()
     direct = tables.interactions(spark, small).join(tables.channels(spark, small).select("channelID").distinct(), "channelID")
     assert row.n == direct.count()
+
+
+def test_months_are_written_without_sorting(spark, scratch_dir):
+    rows = [{"userID": str(n), "firstEvent": f"{2026 + n % 15 // 12}-{n % 15 % 12 + 1:02}-05 10:00:00"} for n in range(60)]
+    log = ingest.with_month(views(spark, rows).coalesce(1), "2026-01-01", "2028-01-01")
+    # More months than files stay open at once.
+    assert log.select("month").distinct().count() > ingest.OPEN_MONTHS
+    ingest.write_months(log, f"{scratch_dir}/log")
+    assert _rows(ingest.read_months(spark, f"{scratch_dir}/log")) == _rows(log)
+    spark.sql(f"CREATE TABLE months_written (userID STRING, month STRING) USING parquet PARTITIONED BY (month) LOCATION '{scratch_dir}/table'")
+    log.createOrReplaceTempView("months_to_write")
+    plan = lambda: spark.sql("EXPLAIN INSERT INTO months_written SELECT userID, month FROM months_to_write").first()[0]
+    assert "Sort" in plan()
+    with ingest.months_side_by_side(spark):
+        assert "Sort" not in plan()
+    assert "Sort" in plan()

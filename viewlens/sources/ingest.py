@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from viewlens import defaults
 from viewlens.functions.periods import in_open_range, month_text, rows_between
 from viewlens.sources.schemas import INTERACTIONS
 
+# More than the months of the default bounds. Rows of further months are sorted.
+OPEN_MONTHS = 12
 PARTITIONED_INTERACTIONS = StructType(INTERACTIONS.fields + [StructField("month", StringType(), True)])
 
 
@@ -21,14 +24,25 @@ def with_month(views: DataFrame, start=defaults.DATASET_START, end=defaults.DATA
     return views.where(in_open_range("firstEvent", start, end)).withColumn("month", month_text())
 
 
-def write_months(rows: DataFrame, target: str) -> None:
-    """Write rows partitioned by month; a rerun replaces only the months present in ``rows``."""
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(target)
-    )
+@contextmanager
+def months_side_by_side(spark: SparkSession):
+    """Within this, a task that writes months keeps a file open for each, up to ``OPEN_MONTHS``.
+
+    Otherwise Spark sorts all rows of the task by month first, which takes memory and disk in proportion to them.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, OPEN_MONTHS)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def write_months(rows: DataFrame, target: str, replaced: str = "dynamic") -> None:
+    """Write rows partitioned by month; a rerun replaces only the months present in ``rows``, or all if ``replaced`` is "static"."""
+    with months_side_by_side(rows.sparkSession):
+        rows.write.mode("overwrite").option("partitionOverwriteMode", replaced).partitionBy("month").parquet(target)
 
 
 def read_months(spark: SparkSession, target: str) -> DataFrame:

@@ -35,7 +35,8 @@ def start_ingest(
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with ingest.months_side_by_side(spark):
+        return writer.start()
 
 
 def ingest_table(spark: SparkSession, target: str) -> DataFrame:
