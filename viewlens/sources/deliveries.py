@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from viewlens.sources import schemas, store
+from viewlens.sources import ingest, schemas, store
 from viewlens.sources.tables import use_utc
 
 # How documents write times: to the microsecond, with their zone.
@@ -57,7 +57,7 @@ def load(spark: SparkSession, folder: str, target: str) -> DataFrame:
         table = store.replace(spark, rows.where("record is not null").select("record.*"), f"{target}/{DOCUMENTS.get(source, source)}")
         loaded.append(table.select(F.lit(source).alias("source"), F.lit("all").alias("part"), F.col(table.columns[0]).alias("key")))
     path = f"{target}/interactions"
-    monthly_views(spark, f"{folder}/views").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(path)
-    views = spark.read.schema(StructType([*schemas.INTERACTIONS.fields, StructField("month", StringType())])).parquet(path)
+    ingest.write_months(monthly_views(spark, f"{folder}/views"), path, replaced="static")
+    views = ingest.read_months(spark, path)
     loaded.append(views.select(F.lit("views").alias("source"), F.col("month").alias("part"), F.col("userID").alias("key")))
     return reduce(DataFrame.unionByName, loaded).groupBy("source", "part").agg(F.count("*").alias("records"), F.count_distinct("key").alias("keys"))
