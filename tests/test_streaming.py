@@ -56,3 +56,14 @@ def test_a_long_backlog_takes_few_batches(spark, small, scratch_dir):
     found = hibernation.run_hibernation(spark, incoming, scratch_dir, dt.timedelta(days=7), name="pauses")
     assert 1 < len([f for f in os.listdir(os.path.join(scratch_dir, "pauses")) if f.startswith("batch_id=")]) <= 6
     assert_matches_sql(found, small, streams.LIVE_HIBERNATION_SQL)
+
+
+def test_hourly_counts_keep_only_what_they_need(spark, small, scratch_dir):
+    incoming = os.path.join(scratch_dir, "incoming")
+    os.makedirs(incoming)
+    _split(os.path.join(small, "interactions.parquet"), incoming, 60)
+    hourly = counts.run_hourly_channel_views(spark, incoming, scratch_dir)
+    partials = spark.read.parquet(os.path.join(scratch_dir, "hourly_channel_views"))
+    assert set(partials.columns) == {"channelID", "hour_start", "userID", "views", "batch_id"}
+    assert partials.select("batch_id").distinct().count() == 3
+    assert_matches_sql(hourly, small, streams.STREAM_HOURLY_CHANNEL_VIEWS_SQL)

@@ -26,6 +26,9 @@ from viewlens.sources import store
 from viewlens.streaming.source import checkpoint_path, view_stream
 
 
+PARTIAL_COLUMNS = ("views", "seconds", "known_durations", "complete_views", "views_with_runtime")
+
+
 def _partials(rows: DataFrame, keys) -> DataFrame:
     return rows.groupBy(*keys, "userID").agg(
         F.count(F.lit(1)).alias("views"),
@@ -36,15 +39,15 @@ def _partials(rows: DataFrame, keys) -> DataFrame:
     )
 
 
-def _partials_writer(table: str, keys):
+def _partials_writer(table: str, keys, columns):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark, folder = batch.sparkSession, f"{table}/batch_id={batch_id}"
-        _partials(batch, keys).write.mode("overwrite").parquet(folder)
+        _partials(batch, keys).select(*keys, "userID", *columns).write.mode("overwrite").parquet(folder)
         changed = spark.read.parquet(folder).select(*keys).distinct()
-        rows = combine(read_partials(spark, table).join(changed, keys, "left_semi"), keys)
+        rows = combine(read_partials(spark, table).join(changed, keys, "left_semi"), keys, columns)
         store.upsert(spark, rows, result_table(table), keys)
         if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-            compact(spark, table, keys)
+            compact(spark, table, keys, lambda partials, by: _per_user(partials, by, columns))
 
     return write
 
@@ -56,17 +59,16 @@ def start_partials(
     table: str,
     checkpoint: str,
     available_now: bool = True,
+    columns=PARTIAL_COLUMNS,
 ):
-    writer = rows.writeStream.foreachBatch(_partials_writer(table, keys)).option(
+    """Start the counting stream. Partials and results hold only the given ``columns`` besides keys and viewers."""
+    writer = rows.writeStream.foreachBatch(_partials_writer(table, keys, columns)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-PARTIAL_COLUMNS = ("views", "seconds", "known_durations", "complete_views", "views_with_runtime")
-
-
 COMPACT_EVERY = 16
 
 
@@ -88,11 +90,11 @@ def read_partials(spark: SparkSession, table: str, upto_batch: int | None = None
         return batches.drop("batch_id")
     upto = snapshot.agg(F.max("upto_batch")).first()[0]
     newer = batches.where(F.col("batch_id") > F.lit(upto)).drop("batch_id")
-    return snapshot.drop("upto_batch").unionByName(newer)
+    return snapshot.drop("upto_batch").unionByName(newer, allowMissingColumns=True)
 
 
-def _per_user(partials: DataFrame, keys) -> DataFrame:
-    return partials.groupBy(*keys, "userID").agg(*[F.sum(c).alias(c) for c in PARTIAL_COLUMNS])
+def _per_user(partials: DataFrame, keys, columns=PARTIAL_COLUMNS) -> DataFrame:
+    return partials.groupBy(*keys, "userID").agg(*[F.sum(c).alias(c) for c in columns])
 
 
 def compact(spark: SparkSession, table: str, keys, fold=_per_user) -> DataFrame:
@@ -103,16 +105,10 @@ def compact(spark: SparkSession, table: str, keys, fold=_per_user) -> DataFrame:
     return store.replace(spark, merged, _snapshot_table(table))
 
 
-def combine(partials: DataFrame, keys) -> DataFrame:
-    """Per key: views, viewers (NULL user one viewer), seconds, complete views, views with runtime."""
-    per_user = _per_user(partials, keys)
-    return per_user.groupBy(*keys).agg(
-        F.sum("views").cast("bigint").alias("views"),
-        F.count(F.lit(1)).cast("bigint").alias("viewers"),
-        F.coalesce(F.sum("seconds"), F.lit(0)).cast("bigint").alias("seconds"),
-        F.sum("complete_views").cast("bigint").alias("complete_views"),
-        F.sum("views_with_runtime").cast("bigint").alias("views_with_runtime"),
-    )
+def combine(partials: DataFrame, keys, columns=PARTIAL_COLUMNS) -> DataFrame:
+    """Per key: viewers (NULL user one viewer) and, of views, seconds, complete views and views with runtime, those in ``columns``."""
+    totals = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in columns if c != "known_durations"]
+    return _per_user(partials, keys, columns).groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("viewers"), *totals)
 
 
 def daily_rows(stream: DataFrame) -> DataFrame:
@@ -142,7 +138,7 @@ def run_hourly_channel_views(
     table = f"{base.rstrip('/')}/{name}"
     keys = ["channelID", "hour_start"]
     q = start_partials(
-        spark, hourly_channel_rows(view_stream(spark, source)), keys, table, checkpoint_path(base, name), **kw
+        spark, hourly_channel_rows(view_stream(spark, source)), keys, table, checkpoint_path(base, name), columns=["views"], **kw
     )
     q.awaitTermination()
     return store.read_report(spark, result_table(table)).select("channelID", "hour_start", "views", "viewers")

@@ -10,7 +10,7 @@ from viewlens.sources.tables import use_utc
 
 # A batch reads this many files, or more where a backlog would otherwise take more than CATCH_UP_BATCHES batches.
 FILES_PER_BATCH = 16
-CATCH_UP_BATCHES = 6
+CATCH_UP_BATCHES = 3
 
 
 def view_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
