@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import subscriptions, users, views
 from tests.oracle import duckdb_rows
 from viewlens.plans import approx, risk
 from viewlens.sources import tables
@@ -86,3 +87,11 @@ def test_risk_scores_one_row_per_last_week_viewer(spark, root):
         SELECT count(DISTINCT userID) + max(CASE WHEN userID IS NULL THEN 1 ELSE 0 END) FROM interactions
         WHERE firstEvent > TIMESTAMP '2026-07-20 00:00:00' AND firstEvent < TIMESTAMP '2026-07-27 00:00:00'""")
     assert scores.count() == viewers[0][0]
+
+
+def test_active_days_need_no_grouping_by_day(spark):
+    times = ["2026-03-02 08:00:00", "2026-03-02 20:00:00", "2026-03-05 10:00:00", "2026-03-08 23:00:00", "2026-03-09 10:00:00"]
+    log = views(spark, [{"userID": "1", "firstEvent": t} for t in times])
+    weeks = risk.user_weeks(log, users(spark, []), subscriptions(spark, []), "2026-03-08", "2026-03-15")
+    assert {str(r.week_end): r.active_days for r in weeks.collect()} == {"2026-03-08": 3, "2026-03-15": 1}
+    assert "distinct" not in weeks._jdf.queryExecution().executedPlan().toString()

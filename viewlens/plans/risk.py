@@ -48,7 +48,8 @@ def user_weeks(
     weekly = keyed.groupBy("week_end", "userID").agg(
         F.count(F.lit(1)).alias("views"),
         (F.coalesce(F.sum("duration"), F.lit(0)) / 60.0).alias("minutes"),
-        F.count_distinct(F.to_date("firstEvent")).alias("active_days"),
+        # A bit per weekday: counting distinct days would first group all views by viewer and day.
+        F.bit_count(F.bit_or(F.expr("shiftleft(1, weekday(firstEvent))"))).alias("active_days"),
         safe_ratio(F.count_if(is_complete()), F.count("runtime")).alias("completion"),
         safe_ratio(F.count_if(F.lower(F.trim("actionType")) == "live"), F.count(F.lit(1))).alias("live_share"),
     )
