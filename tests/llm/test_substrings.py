@@ -1,7 +1,9 @@
 from collections import Counter
 
+import numpy as np
+
 from tests.llm.conftest import prose
-from viewlens.llm.substrings import without_repeats
+from viewlens.llm.substrings import repeated_anchors, without_repeats
 
 
 def brute_force(texts, width):
@@ -35,3 +37,9 @@ def test_repeated_rows_null_ids_and_empty_tables(documents):
     rows = without_repeats(documents([prose(1, 40)] * 2 + [prose(2, 40), None], [None, None, None, 3])).collect()
     assert sorted(r.n_removed for r in rows) == [0, 0, 40, 40]
     assert without_repeats(documents([])).count() == 0
+
+
+def test_marks_of_repeated_anchors_spread_over_the_whole_table(documents):
+    table = repeated_anchors(documents([prose(i, 60) for i in range(200)] * 2), "text", 35)
+    lower, upper = (int(np.bitwise_count(half).sum()) for half in np.split(table, 2))
+    assert lower + upper > 200 and 0.4 < lower / (lower + upper) < 0.6

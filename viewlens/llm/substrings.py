@@ -43,7 +43,8 @@ def repeated_anchors(docs: DataFrame, text_col: str, width: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts.astype(np.int64))], names=["anchor", "n"])
 
     counted = docs.select(text_col).mapInArrow(run, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
-    slot = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
+    # An anchor is the least of many hashes, so its high bits are mostly zero. Its low bits spread over the whole table.
+    slot = F.col("anchor").bitwiseAND((1 << FILTER_BITS) - 1)
     marks = counted.select((slot.bitwiseAND(63)).cast("int").alias("bit"), F.shiftright(slot, 6).alias("at")).groupBy("at").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow()
     table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
     table[marks["at"].to_numpy()] = marks["bits"].to_numpy().view(np.uint64)
@@ -52,7 +53,7 @@ def repeated_anchors(docs: DataFrame, text_col: str, width: int) -> np.ndarray:
 
 def marked(least: np.ndarray, table: np.ndarray) -> np.ndarray:
     """The windows whose anchor is marked in the table."""
-    slots = least >> np.uint64(64 - FILTER_BITS)
+    slots = least & np.uint64((1 << FILTER_BITS) - 1)
     return np.flatnonzero(table[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1))
 
 
