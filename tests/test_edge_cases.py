@@ -1,11 +1,13 @@
 """Hand-built rows for the boundary rules: completion, period bounds, NULL users,
 churn, time units, buckets, thresholds, late night, engagement, packages and slugs."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from tests.builders import subscriptions, users, views
 from viewlens.functions.columns import completed_views_bucket, tag_slug, viewtime_bucket
-from viewlens.operators import audience, distributions, metrics, packages, rankings
+from viewlens.operators import audience, distributions, entities, metrics, packages, rankings
 from viewlens.operators.periods import days_rows, week_grid_rows, week_rows
 from viewlens.plans.reports import tag_kpis
 from viewlens.sources.scans import scan_day, scan_range
@@ -175,3 +177,14 @@ def test_weekday_profile_is_zero_filled(spark):
     rows = distributions.views_by_weekday(df).collect()
     assert [r.weekday_name for r in rows][:2] == ["Monday", "Tuesday"]
     assert [r.views for r in rows] == [1, 0, 0, 0, 0, 0, 0]
+
+
+def test_weekly_viewers_are_told_apart_without_carrying_totals(spark):
+    log = views(spark, [
+        {"title": "A", "userID": u, "firstEvent": t, "duration": 60}
+        for u, t in [("1", "2026-03-02 08:00:00"), ("1", "2026-03-03 08:00:00"), (None, "2026-03-03 09:00:00"), (None, "2026-03-04 09:00:00"), ("1", "2026-03-10 08:00:00")]
+    ])
+    weeks = entities.weekly_entity_metrics(week_grid_rows(log, "2026-03-08", "2026-03-15"), "title")
+    assert {str(r.week_end): (r.started_views, r.active_users, r.seconds) for r in weeks.collect()} == {"2026-03-08": (4, 2, 240), "2026-03-15": (1, 1, 60)}
+    plan = weeks._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"keys=\[[^\]]*userID", plan)

@@ -34,14 +34,22 @@ def in_catalogue(rows: DataFrame, catalogue: DataFrame, key: str) -> DataFrame:
 
 
 def weekly_entity_metrics(keyed: DataFrame, key: str) -> DataFrame:
-    """Per (week_end, key): views, viewers, seconds, complete views and views with runtime."""
-    return keyed.groupBy("week_end", key).agg(
+    """Per (week_end, key): views, viewers, seconds, complete views and views with runtime.
+
+    Most viewers see an entity once a week, so a task that tells viewers apart holds nearly all of its rows. It
+    therefore holds two 64-bit hashes a row, of the week's entity and of the viewer, and no totals. NULL is one viewer.
+    """
+    entity = F.xxhash64("week_end", key).alias("_entity")
+    viewers = keyed.select(entity, F.xxhash64("userID").alias("_viewer")).distinct().groupBy("_entity").agg(view_count().alias("active_users"))
+    totals = keyed.groupBy("week_end", key).agg(
         view_count().alias("started_views"),
-        distinct_viewers().alias("active_users"),
         seconds_watched().alias("seconds"),
         completed_views().alias("complete_views"),
         views_with_runtime().alias("views_with_runtime"),
     )
+    return totals.withColumn("_entity", entity).join(viewers, "_entity").select(
+        "week_end", key, "started_views", "active_users", "seconds", "complete_views", "views_with_runtime"
+    )
 
 
 def with_weekly_ratios(df: DataFrame) -> DataFrame:
